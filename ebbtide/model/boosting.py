@@ -58,6 +58,11 @@ class Booster:
         """The trees in use."""
         return read_trees(SparkSession.active(), self.ensemble)[: self.rounds]
 
+    def thresholds(self, feature: str) -> list[float]:
+        """The ascending values at which any tree splits a feature; none if no tree uses it."""
+        position = self.features.index(feature)
+        return sorted(set().union(*(tree.thresholds(position) for tree in self.trees)))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk_score``, the probability of churn."""
         if self.rounds == self.ensemble.getNumTrees:

@@ -40,7 +40,7 @@ def permutation_importance(
     so it needs no variant.
     """
     features = booster.features
-    used = sorted(set().union(*(tree.features_used for tree in booster.trees)))
+    used = [number for number, name in enumerate(features) if booster.thresholds(name)]
     variant = F.col("variant")
     variants = (
         with_donors(labelled, features, seed, series)

@@ -37,10 +37,9 @@ class Tree(NamedTuple):
         """The tree's output when no feature is known."""
         return float(self.log_odds @ self.share.prod(axis=1))
 
-    @property
-    def features_used(self) -> set[int]:
-        """The positions of the features that the tree splits on."""
-        return set(self.feature[np.isfinite(self.upper)].tolist())
+    def thresholds(self, feature: int) -> set[float]:
+        """The values at which the tree splits the feature in that position."""
+        return set(self.upper[(self.feature == feature) & np.isfinite(self.upper)].tolist())
 
 
 class _Condition(NamedTuple):

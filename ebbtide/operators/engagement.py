@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.dates import GRAINS, each_period, period_start
+from ebbtide.functions.columns import emit_rows
+from ebbtide.functions.dates import DAYS_PER_WEEK, GRAINS, each_day, each_period, period_start
 from ebbtide.operators.ordering import order_report
 from ebbtide.operators.series import VIEWS, Series, last_date
 from ebbtide.sources.scratch import stored
@@ -119,19 +120,53 @@ def rolling_active_keys(
     sketches = stored(
         daily.groupBy(series.date).agg(F.hll_sketch_agg(active_key, SKETCH_BITS).alias("_sketch"))
     )
-    calendar = sketches.select(
-        F.explode(F.sequence(F.min(series.date), F.max(series.date))).alias(series.date)
-    )
+    calendar = sketches.select(each_day(F.min(series.date), F.max(series.date)).alias(series.date))
     ages = F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))
     reached = (
         sketches.withColumn("_age", F.explode(ages))
         .withColumn(series.date, F.date_add(series.date, "_age"))
         .where(F.col(series.date) <= last_date(sketches, series))
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_age") < days, F.col("_sketch")), True))
-        .alias(name)
-        for name, days in windows.items()
+
+    def estimate(days: int) -> Column:
+        in_window = F.when(F.col("_age") < days, F.col("_sketch"))
+        return F.hll_sketch_estimate(F.hll_union_agg(in_window, allowDifferentLgConfigK=True))
+
+    return (
+        reached.unionByName(calendar, allowMissingColumns=True)
+        .groupBy(series.date)
+        .agg(*(estimate(days).alias(name) for name, days in windows.items()))
+    )
+
+
+def growth_accounting(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
+    """Explain each week's change in active keys.
+
+    An active key is ``new``, ``retained`` from the week before, or ``returned`` after a pause. A
+    key has ``lapsed`` if it was active the week before and is not now. Weeks with none of these
+    have no row.
+    """
+    week = period_start(series.date, "week")
+    active = daily.where(F.col(series.value) > 0).select(
+        week.alias("week"),
+        F.datediff(week, F.lag(week).over(series.timeline)).alias("since"),
+        F.datediff(F.lead(week).over(series.timeline), week).alias("until"),
+    )
+    since, until = F.col("since"), F.col("until")
+    arrival = (
+        F.when(since.isNull(), "new")
+        .when(since == DAYS_PER_WEEK, "retained")
+        .when(since > DAYS_PER_WEEK, "returned")
+    )
+    departure = F.when(until.isNull() | (until > DAYS_PER_WEEK), "lapsed")
+    moves = [
+        {"week_start": F.col("week"), "move": arrival},
+        {"week_start": F.date_add("week", DAYS_PER_WEEK), "move": departure},
     ]
-    every_day = reached.unionByName(calendar, allowMissingColumns=True)
-    return every_day.groupBy(series.date).agg(*estimates)
+    kinds, move = ("new", "retained", "returned", "lapsed"), F.col("move")
+    return (
+        active.select(emit_rows(moves))
+        .where(move.isNotNull() & (F.col("week_start") <= last_date(daily, series)))
+        .groupBy("week_start")
+        .agg(*(F.count_if(move == kind).alias(f"{kind}_domains") for kind in kinds))
+    )

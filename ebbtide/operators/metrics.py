@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import ratio_or, sum_or_zero
+from ebbtide.functions.columns import floor_div, ratio_or, sum_or_zero
 from ebbtide.operators.ordering import GlobalOrder
 from ebbtide.operators.predictions import DEFAULT_THRESHOLD
 
@@ -116,6 +116,33 @@ def roc_curve(scored: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     )
 
 
+def cumulative_gains(scored: DataFrame, step_percent: int = 10) -> DataFrame:
+    """How much churn is caught by flagging the ``top_percent`` highest scores, in equal steps.
+
+    Rows that tie with the last flagged one are flagged too. ``lift`` is their churn rate over the
+    overall one.
+    """
+    flagged, total = F.col("tp") + F.col("fp"), F.col("total_pos") + F.col("total_neg")
+
+    def steps_filled(rows: Column) -> Column:
+        return floor_div(100 * rows, step_percent * total).cast("int")
+
+    before, after = steps_filled(flagged - F.col("pos") - F.col("neg")), steps_filled(flagged)
+    recall = F.try_divide("tp", "total_pos")
+    return (
+        curve_table(scored)
+        .withColumn("step", F.explode(F.when(after > before, F.sequence(before + 1, after))))
+        .select(
+            (F.col("step") * step_percent).alias("top_percent"),
+            "threshold",
+            flagged.alias("flagged_rows"),
+            F.col("tp").alias("churn_rows"),
+            recall.alias("recall"),
+            (recall * total / flagged).alias("lift"),
+        )
+    )
+
+
 def evaluation_report(scored: DataFrame) -> DataFrame:
     """One row with the best F1, the suggested threshold, its confusion counts and both areas.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import emit_rows
@@ -69,6 +69,29 @@ def churn_funnel(
     )
 
 
+def survival_curve(labelled: DataFrame, series: Series = VIEWS) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of keys without churn, by days since joining.
+
+    Unlike the funnel, it also learns from keys that were observed only briefly: they are at risk
+    until their last day and are ``censored`` there.
+    """
+    exits = (
+        tenures(labelled, series)
+        .groupBy(F.coalesce("days_to_churn", "days_observed").alias("tenure_days"))
+        .agg(F.count("*").alias("exits"), F.count("days_to_churn").alias("churned"))
+    )
+    # One row per day of tenure is left, so these windows need no partitions.
+    at_risk = F.sum("exits").over(Window.orderBy(F.desc("tenure_days")))
+    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.orderBy("tenure_days"))
+    return exits.withColumn("at_risk", at_risk).select(
+        "tenure_days",
+        "at_risk",
+        "churned",
+        (F.col("exits") - F.col("churned")).alias("censored"),
+        survival.alias("survival"),
+    )
+
+
 def cohort_matrix(retention: DataFrame, series: Series = VIEWS) -> DataFrame:
     """Keys per joining week and age, and the share of them without a churn day at that age."""
     age = (F.datediff(series.date, "join_date") / DAYS_PER_WEEK).cast("int")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import labels, retention
 from ebbtide.operators.leakage import leakage_report
-from ebbtide.operators.series import VIEWS, fill_gaps, last_date
+from ebbtide.operators.series import VIEWS, consecutive_runs, fill_gaps, last_date
 from ebbtide.plans.inputs import clean_hourly, daily_counts, labelled_days
 
 NEXT_MONTH = labels.ChurnRule(horizon=30)
@@ -20,6 +20,17 @@ def churn_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.churn_funnel(labelled_days(spark, data_dir))
 
 
+def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of domains that have not churned yet, for each day since joining."""
+    return retention.survival_curve(labelled_days(spark, data_dir))
+
+
+def churn_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge consecutive churn days into episodes, since one slump flags up to seven days."""
+    days = labelled_days(spark, data_dir)
+    return consecutive_runs(days.where(days.churn == 1))
+
+
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of domains without churn by joining week and age, for a heatmap."""
     return retention.cohort_matrix(retention.retention_base(labelled_days(spark, data_dir)))

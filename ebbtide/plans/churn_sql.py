@@ -31,6 +31,28 @@ LEFT JOIN (
     FROM ({retention(DAILY)})) ON age = stage_days
 GROUP BY stage_days"""
 
+SURVIVAL_CURVE = f"""
+WITH exposed AS (
+    SELECT (event_date - join_date)::INT AS tenure_days, churn,
+        lead(churn) OVER days IS NULL AS is_last
+    FROM ({retention(DAILY)})
+    WINDOW days AS (PARTITION BY domain_code ORDER BY event_date)
+    QUALIFY sum(churn) OVER days = churn),
+steps AS (
+    SELECT tenure_days, count(*) AS at_risk, count(*) FILTER (churn = 1) AS churned,
+        count(*) FILTER (is_last AND churn = 0) AS censored
+    FROM exposed GROUP BY tenure_days)
+SELECT *, product(1 - churned / at_risk) OVER (ORDER BY tenure_days) AS survival
+FROM steps WHERE churned + censored > 0"""
+
+CHURN_EPISODES = f"""
+SELECT domain_code, min(event_date) AS start_date, max(event_date) AS end_date,
+    count(*)::INT AS length_days, sum(count_views)::BIGINT AS views
+FROM (
+    SELECT *, sum(1 - churn) OVER (PARTITION BY domain_code ORDER BY event_date) AS calm_days
+    FROM ({LABELLED_DAYS}))
+WHERE churn = 1 GROUP BY domain_code, calm_days"""
+
 COHORT_MATRIX = f"""
 SELECT date_trunc('week', join_date)::DATE AS cohort_week,
     ((event_date - join_date) // 7)::INT AS age_weeks,

@@ -28,6 +28,11 @@ def approx_rolling_active_domains(spark: SparkSession, data_dir: str) -> DataFra
     return engagement.rolling_active_keys(daily_counts(spark, data_dir))
 
 
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each week's new, retained, returned and lapsed domains."""
+    return engagement.growth_accounting(daily_counts(spark, data_dir))
+
+
 def domain_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated each day's views are on few domains."""
     return engagement.diversity(daily_counts(spark, data_dir))
@@ -48,6 +53,11 @@ def streak_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.streak_length(daily_counts(spark, data_dir))
 
 
+def calendar_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every day of a domain's span the number of active calendar days that end on it."""
+    return streaks.streak_length(daily_counts(spark, data_dir), consecutive=True)
+
+
 def streak_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's mean and median streak."""
     return streaks.streak_stats(streak_lengths(spark, data_dir))

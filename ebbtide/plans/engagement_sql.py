@@ -15,6 +15,20 @@ SELECT grain, date_trunc(grain, event_date)::DATE AS period_start,
     count(DISTINCT domain_code) FILTER (count_views > 0) AS domains
 FROM (SELECT *, {_EACH_GRAIN} FROM ({CLEAN_HOURLY})) GROUP BY ALL"""
 
+WEEKLY_GROWTH_ACCOUNTING = """
+WITH active AS (
+    SELECT DISTINCT domain_code, date_trunc('week', event_date)::DATE AS week_start,
+        min(date_trunc('week', event_date)::DATE) OVER (PARTITION BY domain_code) AS first_week
+    FROM daily_counts WHERE count_views > 0),
+week_before AS (SELECT domain_code, week_start + 7 AS week_start, true AS was_active FROM active)
+SELECT week_start, count(*) FILTER (first_week = week_start) AS new_domains,
+    count(first_week) FILTER (was_active) AS retained_domains,
+    count(*) FILTER (first_week < week_start AND was_active IS NULL) AS returned_domains,
+    count(*) FILTER (first_week IS NULL) AS lapsed_domains
+FROM active FULL JOIN week_before USING (domain_code, week_start)
+WHERE week_start <= (SELECT max(event_date) FROM daily_counts)
+GROUP BY week_start"""
+
 DAILY_SHARE = """
 SELECT *, (sum(count_views) OVER (PARTITION BY event_date))::BIGINT AS total_views,
     count_views / nullif(total_views, 0) AS p_d
@@ -38,6 +52,15 @@ FROM (
             AS streak_group
     FROM daily_counts)"""
 
+CALENDAR_STREAKS = f"""
+SELECT *, (sum(is_active) OVER (
+    PARTITION BY domain_code, streak_group ORDER BY event_date))::INT AS streak_len
+FROM (
+    SELECT * EXCLUDE (is_missing), (count_views > 0)::INT AS is_active,
+        count(*) FILTER (count_views <= 0) OVER (PARTITION BY domain_code ORDER BY event_date)
+            AS streak_group
+    FROM ({patched(DAILY)}))"""
+
 STREAK_STATS = f"""
 SELECT event_date, avg(streak_len) AS avg_streak,
     list_sort(list(streak_len))[(count(*) + 1) // 2] AS median_streak

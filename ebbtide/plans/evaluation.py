@@ -1,9 +1,11 @@
 """Queries that evaluate and publish scored days."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.functions.dates import period_start
 from ebbtide.operators import binned_metrics, classification, metrics, predictions
+from ebbtide.operators.ordering import preview
 from ebbtide.plans.inputs import output_root, valid_scored_days
 from ebbtide.sources.tables import publish_table, read_input, replace_table
 
@@ -40,6 +42,22 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned_metrics.score_histogram(valid_scored_days(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the mean score with the actual churn rate in ten equal bins."""
+    return binned_metrics.calibration(valid_scored_days(spark, data_dir))
+
+
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much churn a campaign reaches with each further tenth of the riskiest days."""
+    return metrics.cumulative_gains(valid_scored_days(spark, data_dir))
+
+
+def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the ten highest-scored days, for a first look at a model's output."""
+    scored = valid_scored_days(spark, data_dir).drop("scored_at")
+    return preview(scored, by=[F.desc("risk_score"), *scored.columns])
+
+
 def confusion_matrix(
     spark: SparkSession, data_dir: str, threshold: float = predictions.DEFAULT_THRESHOLD
 ) -> DataFrame:

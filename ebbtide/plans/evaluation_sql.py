@@ -69,6 +69,26 @@ FROM (
 LEFT JOIN ({VALID_SCORES}) ON risk_score >= lo AND (risk_score < hi OR bin = 49)
 GROUP BY ALL"""
 
+SCORE_CALIBRATION = f"""
+SELECT bin, lo, hi, count(risk_score) AS n, avg(risk_score) AS mean_score, avg(churn) AS churn_rate
+FROM (
+    SELECT range::INT AS bin, bin * 0.1::DOUBLE AS lo, (bin + 1) * 0.1::DOUBLE AS hi
+    FROM range(10))
+LEFT JOIN ({VALID_SCORES}) ON risk_score >= lo AND (risk_score < hi OR bin = 9)
+GROUP BY ALL"""
+
+SCORE_GAINS = f"""
+SELECT DISTINCT ON (top_percent) top_percent, threshold, tp + fp AS flagged_rows, tp AS churn_rows,
+    tp / nullif(all_pos, 0) AS recall,
+    (tp / (tp + fp)) / nullif(all_pos / (all_pos + all_neg), 0) AS lift
+FROM (SELECT range::INT AS top_percent FROM range(10, 101, 10))
+JOIN ({_CURVE}) ON 100 * (tp + fp) >= top_percent * (all_pos + all_neg)
+ORDER BY top_percent, threshold DESC"""
+
+SCORE_PREVIEW = f"""
+SELECT * EXCLUDE (scored_at) FROM ({VALID_SCORES})
+ORDER BY risk_score DESC, domain_id, event_date, count_views, churn LIMIT 10"""
+
 CONFUSION_MATRIX = f"""
 SELECT actual, predicted, count(risk_score) AS n
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (actual, predicted)

@@ -26,9 +26,14 @@ def labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_days(daily_counts(spark, data_dir))
 
 
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines as typed rows, valid or not."""
+    return parse_bronze(archived_lines(read_input(spark, data_dir, "landed_lines")))
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that parse into valid rows."""
-    return keep_valid(parse_bronze(archived_lines(read_input(spark, data_dir, "landed_lines"))))
+    return keep_valid(parsed_lines(spark, data_dir))
 
 
 def clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,15 @@ def shapley_importance(
     return explain.shap_importance(explain.shap_values(booster, data.matrix), booster.features)
 
 
+def shapley_summary(
+    spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Show in which direction, and from which values on, each feature moves the risk."""
+    data = _training_set(spark, data_dir)
+    booster = data.fit(params).booster
+    return explain.shap_summary(booster, explain.shap_values(booster, data.matrix))
+
+
 def risk_reasons(
     spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS
 ) -> DataFrame:

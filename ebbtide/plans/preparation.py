@@ -17,6 +17,12 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.label_dictionary(read_input(spark, data_dir, "hourly_counts"))
 
 
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace every text value of the hourly rows by its number in the dictionary."""
+    encoded, _ = encoding.encode_labels(read_input(spark, data_dir, "hourly_counts"))
+    return encoded
+
+
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled day its ten features, with domain ids from a stored dictionary."""
     dictionary = encoding.domain_dictionary(labelled_keys(daily_counts(spark, data_dir)))

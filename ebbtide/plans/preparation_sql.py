@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``plans.preparation``."""
 
-from ebbtide.plans.inputs_sql import LABELLED_DAYS
+from ebbtide.plans.inputs_sql import HOURLY, LABELLED_DAYS
 
 LABEL_DICTIONARY = """
 SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS label_id
@@ -9,6 +9,13 @@ FROM (
         unnest([coalesce(text, 'None') FOR text IN [domain_code, file_path, run_id]]) AS label
     FROM hourly_counts)"""
 
+ENCODE_LABELS = f"""
+SELECT * REPLACE (
+    dense_rank() OVER (ORDER BY coalesce(domain_code, 'None')) - 1 AS domain_code,
+    dense_rank() OVER (ORDER BY file_path) - 1 AS file_path,
+    dense_rank() OVER (ORDER BY run_id) - 1 AS run_id)
+FROM ({HOURLY})"""
+
 MODEL_INPUT_MATRIX = f"""
 SELECT domain_code, event_date, dense_rank() OVER (ORDER BY domain_code) - 1 AS domain_id,
     count_views, avg_views_past_3d, threshold,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators import anomalies, deliveries, quality
-from ebbtide.plans.inputs import clean_hourly, clean_lines, output_root
+from ebbtide.plans.inputs import clean_hourly, clean_lines, output_root, parsed_lines
 from ebbtide.sources.tables import materialize, read_input
 
 NATURAL_KEYS = {
@@ -17,6 +17,11 @@ NATURAL_KEYS = {
 }
 
 
+def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landed lines and show where a load would send each, without storing anything."""
+    return quality.route_rows(parsed_lines(spark, data_dir))
+
+
 def route_parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every hourly row whether it is clean, quarantined or neither, and why."""
     return quality.route_rows(read_input(spark, data_dir, "hourly_counts")).select(
