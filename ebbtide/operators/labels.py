@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import emit_rows, sum_or_zero
@@ -122,15 +122,24 @@ def label_changes(
     The series before and after are labelled side by side in the task that holds their key, so
     comparing them takes no join.
     """
+    kept = daily.select(*series.columns, F.lit(False).alias("_is_added"))
+    added = daily_rollup(arrivals, series).withColumn("_is_added", F.lit(True))
+    # An arrival can change labels back to a horizon before its key's previous row. Rows that are
+    # not even in the baseline of those need no labelling, nor do keys without arrivals.
+    reach = series.timeline.rowsBetween(
+        Window.unboundedPreceding, rule.horizon + rule.baseline_days + 1
+    )
+    versions = F.when(F.col("_is_added"), F.lit([True])).otherwise(F.lit([False, True]))
+    both = (
+        kept.unionByName(added)
+        .withColumn("_matters", F.max("_is_added").over(reach))
+        .where("_matters")
+        .withColumn("_is_new", F.explode(versions))
+    )
     versioned = replace(series, keys=(*series.keys, "_is_new"))
-    is_new = F.col("_is_new")
-    kept = daily.select(*series.columns, F.array(F.lit(False), F.lit(True)).alias("_versions"))
-    added = daily_rollup(arrivals, series).withColumn("_versions", F.array(F.lit(True)))
-    both = kept.unionByName(added).repartition(*series.keys)
-    counts = daily_rollup(both.withColumn("_is_new", F.explode("_versions")), versioned)
-    old, new = F.col("old_churn"), F.col("new_churn")
+    is_new, old, new = F.col("_is_new"), F.col("old_churn"), F.col("new_churn")
     return (
-        label_days(counts, rule, versioned)
+        label_days(daily_rollup(both, versioned), rule, versioned)
         .groupBy(series.identity)
         .agg(
             F.max(F.when(~is_new, F.col("churn"))).alias("old_churn"),

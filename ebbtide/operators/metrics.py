@@ -28,10 +28,14 @@ def class_counts() -> list[Column]:
     return [F.count_if(churn == 1).alias("pos"), F.count_if(churn == 0).alias("neg")]
 
 
+def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pos`` and ``neg`` per group and distinct score, which is named ``threshold``."""
+    return scored.groupBy(*by, F.col("risk_score").alias("threshold")).agg(*class_counts())
+
+
 def curve_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score; see :func:`accumulate_counts` for the columns."""
-    counts = scored.groupBy(*by, F.col("risk_score").alias("threshold")).agg(*class_counts())
-    return accumulate_counts(counts, by)
+    return accumulate_counts(score_counts(scored, by), by)
 
 
 def accumulate_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ with a header row that carries what it needs to know about the other slices.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import constant_array
 from ebbtide.sources.scratch import stored_with
 
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 32
 MAX_SLICES = 2**15
-SAMPLES_PER_SLICE = 8
+SAMPLES_PER_SLICE = 4
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,9 @@ class GlobalOrder:
     ) -> Self:
         """A random order that only depends on ``seed`` and the columns that identify a row."""
         bits = (_slice_count(df.sparkSession) - 1).bit_length()
-        rows = df.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
-        return cls(rows.withColumn("_slice", F.shiftright("_draw", 64 - bits)), "_draw", identity, by)
+        drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
+        sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - bits))
+        return cls(sliced, "_draw", identity, by)
 
     def accumulate(self, sums: Sequence[str], peek: Sequence[str] = ()) -> DataFrame:
         """Add running figures to every row, within its group.
@@ -68,7 +69,7 @@ class GlobalOrder:
         ``total_<name>``. A column in ``peek`` gives ``next_<name>``, its value in the following
         row; this needs an order without ties and a column without nulls.
         """
-        in_slice = Window.partitionBy(*self.by, "_slice").orderBy(
+        in_slice = Window.partitionBy("_slice", *self.by).orderBy(
             F.desc("_is_header"), self._directed(self.column), *self.ties
         )
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,11 +90,9 @@ class GlobalOrder:
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's position within its group, from 0."""
-        counted = GlobalOrder(
-            self.rows.withColumn("_one", F.lit(1)), self.column, self.ties, self.by, self.descending
-        )
         return (
-            counted.accumulate(["_one"])
+            replace(self, rows=self.rows.withColumn("_one", F.lit(1)))
+            .accumulate(["_one"])
             .withColumn(name, F.col("running__one") - 1)
             .drop("_one", "running__one", "total__one")
         )

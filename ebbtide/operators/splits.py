@@ -25,7 +25,8 @@ def stratified_folds(
 ) -> DataFrame:
     """Add a ``fold`` from 0 to ``k - 1``.
 
-    Each class is shuffled and dealt out in turn, so its fold sizes differ by at most one.
+    Each class is shuffled and dealt out in turn, so its fold sizes differ by at most one. The rows
+    are read twice, so pass a stored table.
     """
     shuffled = GlobalOrder.shuffled(labelled, series.identity, seed, by=["churn"])
     return shuffled.numbered("fold").withColumn("fold", (F.col("fold") % k).cast("int"))

@@ -9,6 +9,7 @@ from ebbtide.operators.features import model_input
 from ebbtide.operators.labels import labelled_keys
 from ebbtide.operators.series import VIEWS
 from ebbtide.plans.inputs import daily_counts, labelled_days
+from ebbtide.sources.scratch import stored
 from ebbtide.sources.tables import read_input
 
 
@@ -36,7 +37,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the labelled days to five shuffled folds that keep the class ratio."""
-    return splits.stratified_folds(labelled_days(spark, data_dir).select(*VIEWS.identity, "churn"))
+    days = labelled_days(spark, data_dir).select(*VIEWS.identity, "churn")
+    return splits.stratified_folds(stored(days))
 
 
 def time_split(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None) -> DataFrame:

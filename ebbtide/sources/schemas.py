@@ -7,6 +7,7 @@ CLEAN = (
     "event_timestamp timestamp, event_date date, run_id string"
 )
 QUARANTINE = f"{CLEAN}, dq_reason string"
+LABEL_REVISIONS = f"{DAILY}, min_views_future bigint, threshold double, churn int, revision int"
 RULE_COUNTS = "run_id string, batch_id bigint, rule string, passed bigint, failed bigint"
 DAILY_RULE_COUNTS = "ingest_date date, rule string, passed bigint, failed bigint"
 

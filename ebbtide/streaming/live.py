@@ -1,31 +1,26 @@
-"""Daily counts, KPIs, churn labels and rule counts that follow a stream of parsed rows.
+"""Daily counts, KPIs and rule counts that follow a stream of parsed rows.
 
 Counts per domain and day live in the daily table, not in Spark's state store: with no row too
 late, that state could never be evicted and would grow to the size of the whole history.
 """
 
-import datetime as dt
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.functions.dates import period_start, utc_date
+from ebbtide.functions.dates import utc_date
 from ebbtide.operators import quality
 from ebbtide.operators.engagement import daily_kpis
-from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule, label_days
 from ebbtide.operators.parsing import with_event_date
 from ebbtide.sources import schemas, tables
 from ebbtide.sources.scratch import scratch_scope
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
 from ebbtide.streaming.sinks import for_each_batch
 
-WEEK_PARTITION = "event_week"
-
 
 class DerivedTable(Protocol):
     """A table that is computed from the daily table."""
@@ -52,61 +47,6 @@ class KpiTable:
         return tables.scan_if_present(spark, self.path, schema)
 
 
-@dataclass(frozen=True)
-class LabelTable:
-    """Churn labels, partitioned by week because a new count changes a week or more of them."""
-
-    daily: DailyTable
-    path: str
-    rule: ChurnRule = DEFAULT_RULE
-
-    def rebuild(self) -> None:
-        """Label the whole daily table. Do this once if it holds history before the stream starts."""
-        tables.replace_table(self._labels(self.daily.read()), self.path, [WEEK_PARTITION])
-
-    def refresh(self, batch: DailyBatch) -> None:
-        """Relabel the weeks that the batch can affect, and leave the earlier ones alone."""
-        daily, day = self.daily.read(), F.col("event_date")
-        since = self._first_affected_week(daily, batch)
-        needed_from = since - dt.timedelta(self.rule.baseline_days)
-        # Of a domain's older rows it only matters that there are any, so one row stands for them.
-        older = (
-            daily.where(day < needed_from)
-            .select("domain_code", F.date_sub(F.lit(needed_from), 1), F.lit(0))
-            .distinct()
-        )
-        labels = self._labels(daily.where(day >= needed_from).union(older))
-        tables.replace_partitions(labels.where(day >= since), self.path, WEEK_PARTITION)
-
-    def read(self) -> DataFrame:
-        """The current labels."""
-        spark = self.daily.spark
-        schema = self._labels(tables.empty_table(spark, schemas.DAILY)).schema
-        return tables.scan_if_present(spark, self.path, schema).drop(WEEK_PARTITION)
-
-    def _labels(self, daily: DataFrame) -> DataFrame:
-        week = period_start("event_date", "week").alias(WEEK_PARTITION)
-        labelled = label_days(daily, self.rule)
-        return labelled.select(*daily.columns, "min_views_future", "threshold", "churn", week)
-
-    def _first_affected_week(self, daily: DataFrame, batch: DailyBatch) -> dt.date:
-        """The Monday before which no label changes.
-
-        A domain that returns turns its whole absence into zero days, so the effect reaches back
-        to its previous row, and from there by the horizon.
-        """
-        earliest = batch.dates[0]
-        previous = (
-            daily.where(F.col("event_date") < earliest)
-            .groupBy("domain_code")
-            .agg(F.max("event_date").alias("last_seen"))
-            .join(batch.sums, "domain_code", "left_semi")
-            .agg(F.min("last_seen"))
-        )
-        first = (previous.first()[0] or earliest) - dt.timedelta(self.rule.horizon)
-        return first - dt.timedelta(first.weekday())
-
-
 def upsert_daily(
     rows: DataFrame,
     daily: DailyTable,

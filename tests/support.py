@@ -51,6 +51,23 @@ def daily_table(spark, views_by_domain):
     return table(spark, daily_rows(views_by_domain), schemas.DAILY)
 
 
+def random_histories(draw, domains):
+    """Series of every length that start on different days, with dips and the odd absent day."""
+    views = [None, 0, 3, 4, 30, *[10] * 25]
+    return {
+        f"d{n}": [None] * draw.randrange(20) + draw.choices(views, k=draw.randrange(1, 40))
+        for n in range(domains)
+    }
+
+
+def random_arrivals(draw, domains):
+    """Daily rows that fall before, within and after the spans of ``random_histories``."""
+    return [
+        (f"d{draw.randrange(domains)}", day(draw.randrange(-5, 65)), draw.choice([0, 10, 200]))
+        for _ in range(domains)
+    ]
+
+
 def rows(df, *columns):
     """All rows as sorted tuples, with timestamps in UTC."""
     data = (df.select(*columns) if columns else df).toArrow()

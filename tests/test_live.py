@@ -11,8 +11,18 @@ from ebbtide.operators.labels import label_days
 from ebbtide.sources import files, schemas, tables
 from ebbtide.streaming import live
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
+from ebbtide.streaming.label_table import LabelTable
 from ebbtide.streaming.sinks import finish
-from tests.support import assert_same_rows, daily_table, data_files, day, rows, table
+from tests.support import (
+    assert_same_rows,
+    daily_table,
+    data_files,
+    day,
+    random_arrivals,
+    random_histories,
+    rows,
+    table,
+)
 
 HOURLY = schemas.INPUTS["hourly_counts"]
 
@@ -108,29 +118,31 @@ def test_a_stream_that_fails_after_its_merge_resumes_without_counting_twice(
     assert_same_rows(rows(kpis.read()), rows(daily_kpis(daily.read())))
 
 
-def test_refreshed_labels_equal_labels_from_scratch(spark, tmp_path):
+def test_refreshed_labels_equal_labels_from_scratch(spark, daily, tmp_path):
     draw = random.Random(6)
-    history = {name: draw.choices([None, 2, 10, 10, 10, 10, 12], k=50) for name in "abcd"}
-    history |= {"paused": [10] * 15, "recent": [*[None] * 45, 10, 10, 10]}
-    daily = DailyTable(spark, str(tmp_path / "daily"))
-    labels = live.LabelTable(daily, str(tmp_path / "labels"))
-    daily.replace(daily_table(spark, history))
-    labels.rebuild()
-    first_week = {name for name in data_files(labels.path) if "2024-12-30" in name}
-
-    arrivals = {
-        "the next day": [("a", 51, 1), ("new", 51, 5)],
-        "a return after a long pause": [("paused", 52, 10), ("new", 53, 5)],
-        "late rows within a span": [("b", 20, 500), ("c", 33, 500)],
-        "a row before a span": [("recent", 25, 10)],
-    }
-    for name, counts in arrivals.items():
-        batch = batch_of(spark, *counts)
-        daily.merge(batch, name)
+    labels = LabelTable(daily, str(tmp_path / "labels"), max_revisions=2)
+    daily.replace(daily_table(spark, random_histories(draw, domains=200)))
+    for number, revisions in enumerate([1, 2, 3, 1]):
+        batch = DailyBatch.of(table(spark, random_arrivals(draw, domains=220), schemas.DAILY))
+        daily.merge(batch, str(number))
         labels.refresh(batch)
         current = labels.read()
-        assert rows(current) == rows(label_days(daily.read()), *current.columns), name
-    assert first_week and first_week <= data_files(labels.path)
+        assert rows(current) == rows(label_days(daily.read()), *current.columns)
+        assert len(files.matching_names(spark, labels.path, "revision=*")) == revisions
+
+
+def test_a_late_row_revises_only_the_days_around_it(spark, daily, tmp_path):
+    labels = LabelTable(daily, str(tmp_path / "labels"))
+    daily.replace(daily_table(spark, {"aa": [10] * 60, "bb": [10] * 60}))
+    labels.rebuild()
+    batch = batch_of(spark, ("aa", 30, 1000))
+    daily.merge(batch, "late")
+    for _ in range(2):
+        labels.refresh(batch)
+        churn_days = rows(labels.read().where("churn = 1"), "domain_code", "event_date")
+        assert churn_days == [("aa", day(number)) for number in (31, 32, 33)]
+    revised = tables.scan_table(spark, labels.path).where("revision = 1")
+    assert rows(revised, "domain_code", "event_date") == [("aa", day(n)) for n in range(22, 35)]
 
 
 def test_the_quality_monitor_resumes_its_counts(spark, inbox, tmp_path):

@@ -7,7 +7,18 @@ from pyspark.sql import Observation
 
 from ebbtide.operators import anomalies, engagement, labels, retention, series, streaks
 from ebbtide.plans.engagement import approx_rolling_active_domains
-from tests.support import assert_same_rows, daily_table, day, rows, run_sql, shuffle_count, table
+from ebbtide.sources import schemas
+from tests.support import (
+    assert_same_rows,
+    daily_table,
+    day,
+    random_arrivals,
+    random_histories,
+    rows,
+    run_sql,
+    shuffle_count,
+    table,
+)
 
 VIEWS = {
     "aa": [100] * 9 + [10],
@@ -87,6 +98,22 @@ def test_labels_match_brute_force(spark, rule):
     assert rows(labelled, "domain_code", "event_date", "churn") == sorted(brute_labels(views, rule))
 
 
+@pytest.mark.parametrize("rule", [labels.DEFAULT_RULE, labels.ChurnRule(4, 2, 0.9)])
+def test_label_changes_match_labelling_both_tables(spark, rule):
+    draw = random.Random(8)
+    daily = daily_table(spark, random_histories(draw, domains=1000))
+    arrivals = table(spark, random_arrivals(draw, domains=1100), schemas.DAILY)
+    old, new = (
+        {(code, date): churn for code, date, *_, churn in rows(labels.label_days(counts, rule))}
+        for counts in (daily, series.daily_rollup(daily.union(arrivals)))
+    )
+    assert rows(labels.label_changes(daily, arrivals, rule)) == [
+        (*key, old.get(key), churn, "flipped" if key in old else "added")
+        for key, churn in new.items()
+        if old.get(key) != churn
+    ]
+
+
 def test_a_rule_needs_days_on_both_sides():
     with pytest.raises(ValueError, match="at least 1"):
         labels.ChurnRule(horizon=0)
