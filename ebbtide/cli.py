@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from ebbtide.jobs import end_to_end, modelling
+from ebbtide.jobs import end_to_end, gold, modelling
+from ebbtide.jobs.dashboard import write_dashboard
 from ebbtide.jobs.exploration import explore
 from ebbtide.jobs.lakehouse import Lakehouse
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
@@ -33,6 +34,11 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     explore(Lakehouse(spark, args.root).daily.read(), f"{args.root}/exploration")
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the churn rates, funnel, survival curve and cohort matrix."""
+    write_dashboard(Lakehouse(spark, args.root).read_gold(gold.RETENTION), f"{args.root}/dashboard")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save the churn model, and publish its predictions."""
     house, params = Lakehouse(spark, args.root), BoostingParams(rounds=args.rounds)
@@ -63,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbtide", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_update, _refresh, _explore, _train, _score, _query):
+    for run in (_update, _refresh, _explore, _dashboard, _train, _score, _query):
         command = subparsers.add_parser(
             run.__name__.lstrip("_"),
             help=run.__doc__,

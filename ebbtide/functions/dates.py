@@ -79,7 +79,9 @@ def period_start(date: str, grain: str) -> Column:
 
 def each_period(date: str, grains: Sequence[str] = GRAINS) -> Column:
     """A generator of ``(grain, period_start)`` for every period that holds a date."""
-    return emit_rows({"grain": grain, "period_start": period_start(date, grain)} for grain in grains)
+    return emit_rows(
+        {"grain": grain, "period_start": period_start(date, grain)} for grain in grains
+    )
 
 
 def each_day(first: Column | str, last: Column | str) -> Column:

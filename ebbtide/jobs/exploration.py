@@ -29,7 +29,8 @@ def explore(daily: DataFrame, root: str) -> DataFrame:
     write("missing_dates", missing_summary(daily))
 
     overview = (
-        totals.withColumns({grain: period_start("event_date", grain) for grain in ("week", "month")})
+        totals.withColumn("week", period_start("event_date", "week"))
+        .withColumn("month", period_start("event_date", "month"))
         .withColumn("is_spike", anomalies.is_spike(totals))
         .join(weeks, "week")
         .join(months, "month")

@@ -51,6 +51,20 @@ class Lakehouse:
         """One of the tables that ``jobs.gold`` writes."""
         return tables.scan_table(self.spark, f"{self.gold_root}/{name}")
 
+    def create_views(self) -> None:
+        """Let this session's SQL refer to the tables, as they are now, by name."""
+        views = {
+            "bronze_lines": self.bronze.read(),
+            "silver_clean": self.silver.clean(),
+            "silver_quarantine": self.silver.quarantine(),
+            "silver_rule_counts": self.silver.rule_counts(),
+            "gold_daily": self.daily.read(),
+        }
+        for name in (gold.PATCHED, gold.FEATURES, gold.RETENTION):
+            views[f"gold_{name}"] = self.read_gold(name)
+        for name, table in views.items():
+            table.createOrReplaceTempView(name)
+
     def update(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """Load the new files, bring every table up to date, and return the retention table."""
         self.incremental_load(landing, files_per_batch)

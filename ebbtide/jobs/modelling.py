@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +34,15 @@ class TrainingSet:
     rule: ChurnRule = DEFAULT_RULE
 
     @classmethod
-    def from_features(cls, features: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> "TrainingSet":
+    def from_features(cls, features: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> Self:
         """Prepare a stored feature table that was labelled with ``rule``."""
-        dictionary = domain_dictionary(features)
+        dictionary = stored(domain_dictionary(features))
         return cls(stored(model_input(features, dictionary, rule)), dictionary, rule)
 
     @classmethod
-    def from_daily(cls, daily: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> "TrainingSet":
+    def from_daily(cls, daily: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> Self:
         """Label a daily table and prepare the result."""
-        dictionary = domain_dictionary(labelled_keys(daily))
+        dictionary = stored(domain_dictionary(labelled_keys(daily)))
         return cls(stored(model_input(label_days(daily, rule), dictionary, rule)), dictionary, rule)
 
     def folded(self, k: int = splits.DEFAULT_FOLDS) -> DataFrame:

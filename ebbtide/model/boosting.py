@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import constant_array
+from ebbtide.model.condensing import condense, quantile_bands
 from ebbtide.model.trees import Tree, read_trees
 from ebbtide.operators.features import feature_names
 from ebbtide.operators.labels import looks_ahead
 from ebbtide.operators.splits import DEFAULT_SEED, class_balance
-from ebbtide.sources.scratch import ensure_checkpoint_dir
+from ebbtide.sources.scratch import scratch_scope, stored_with
 
 # Every tree level is one pass with one task per partition, so tiny partitions only add overhead.
 MIN_ROWS_PER_TASK = 10_000
@@ -25,7 +26,11 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """What a fit sees and how its trees grow. Features are drawn per node, rows per tree."""
+    """What a fit sees and how its trees grow. Features are drawn per node, rows per tree.
+
+    From ``condense_from`` rows on, those that no tree could tell apart are merged and are then
+    drawn together. Smaller tables have too few of them to repay the extra pass.
+    """
 
     learning_rate: float = 0.1
     max_depth: int = 4
@@ -36,6 +41,7 @@ class BoostingParams:
     max_bins: int = 64
     seed: int = DEFAULT_SEED
     features: tuple[str, ...] = feature_names()
+    condense_from: int = 10_000_000
 
     def __post_init__(self) -> None:
         if leaks := [name for name in self.features if looks_ahead(name) or name == "churn"]:
@@ -75,14 +81,14 @@ class Booster:
 
     def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_outputs``, the array of what each tree adds to the row's log-odds."""
-        leaf_values = constant_array([tree.log_odds.tolist() for tree in self.trees], "array<double>")
+        log_odds = constant_array([tree.log_odds.tolist() for tree in self.trees], "array<double>")
         routed = self.ensemble.transform(
             _assemble(rows, self.features), {self.ensemble.leafCol: "_leaves"}
         )
         leaves = F.slice(vector_to_array(F.col("_leaves")), 1, self.rounds)
 
         def output(leaf: Column, tree: Column) -> Column:
-            return leaf_values[tree][leaf.cast("int")]
+            return log_odds[tree][leaf.cast("int")]
 
         return routed.select(*rows.columns, F.transform(leaves, output).alias("tree_outputs"))
 
@@ -99,26 +105,47 @@ def train_gbt(
     others weigh 1. ``concurrent_fits`` says how many fits share the cluster. The rows are read
     twice, so pass a stored table.
     """
-    spark = labelled.sparkSession
-    # MLlib then checkpoints every ten trees, so a lost executor costs no more than those.
-    ensure_checkpoint_dir(spark)
     balance = class_balance(labelled).first()
-    if balance.pos + balance.neg == 0:
+    row_count = balance.pos + balance.neg
+    if row_count == 0:
         raise ValueError("there are no labelled rows to train on")
     if churn_weight is None:
         churn_weight = balance.scale_pos_weight
     # With churn rows only, the balancing weight is 0 and would leave nothing to fit.
-    weight = F.when(F.col("churn") == 1, churn_weight or 1.0).otherwise(1.0)
-
-    # MLlib pairs rows with their residuals and samples by position. A fixed order keeps those
-    # right when a lost partition is computed again, and makes the fit repeatable.
-    tasks = _task_count(spark, balance.pos + balance.neg, concurrent_fits)
-    ordered = (
-        labelled.select(*params.features, "churn")
-        .repartition(tasks, *params.features)
-        .sortWithinPartitions(*params.features, "churn")
-    )
-    estimator = GBTClassifier(
+    class_weight = F.when(F.col("churn") == 1, churn_weight or 1.0).otherwise(1.0)
+
+    # The scope also sets the checkpoint folder, so a lost executor costs ten trees at most.
+    with scratch_scope(labelled.sparkSession):
+        examples, example_count = _examples(labelled, row_count, params)
+        # MLlib pairs rows with their residuals and samples by position. A fixed order keeps those
+        # right when a lost partition is computed again, and makes the fit repeatable.
+        tasks = _task_count(labelled.sparkSession, example_count, concurrent_fits)
+        ordered = (
+            examples.repartition(tasks, *params.features)
+            .sortWithinPartitions(examples.columns)
+            .withColumn("_weight", F.col("rows") * class_weight)
+        )
+        ensemble = _estimator(params).fit(_assemble(ordered, params.features))
+    return Booster(ensemble, params.features, ensemble.getNumTrees)
+
+
+def _examples(labelled: DataFrame, row_count: int, params: BoostingParams) -> tuple[DataFrame, int]:
+    """Training examples, each with the number of ``rows`` it stands for, and how many there are.
+
+    In a large table, the rows of one cell share no more examples than a leaf needs rows. A leaf
+    then has enough examples exactly if it has enough rows, and every row keeps its full weight.
+    """
+    if row_count < params.condense_from:
+        return labelled.select(*params.features, "churn", F.lit(1.0).alias("rows")), row_count
+    bands = quantile_bands(labelled, row_count, params.features, params.max_bins, params.seed)
+    copies = F.least("rows", F.lit(params.min_rows_per_leaf)).cast("int")
+    cells, example_count = stored_with(condense(labelled, bands), F.sum(copies))
+    shares = F.array_repeat(F.col("rows") / copies, copies)
+    return cells.withColumn("rows", F.explode(shares)), example_count
+
+
+def _estimator(params: BoostingParams) -> GBTClassifier:
+    return GBTClassifier(
         featuresCol="_features",
         labelCol="churn",
         weightCol="_weight",
@@ -131,8 +158,6 @@ def train_gbt(
         maxBins=params.max_bins,
         seed=params.seed,
     )
-    ensemble = estimator.fit(_assemble(ordered, params.features).withColumn("_weight", weight))
-    return Booster(ensemble, params.features, ensemble.getNumTrees)
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:

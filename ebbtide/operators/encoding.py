@@ -48,9 +48,9 @@ def encode_labels(
 
 
 def domain_dictionary(df: DataFrame) -> DataFrame:
-    """A stored table of each distinct ``domain_code`` and its ``domain_id``."""
+    """The ``domain_id`` of each distinct ``domain_code``. Store it before joining with it."""
     dictionary = label_dictionary(df, ["domain_code"])
-    return stored(dictionary.select("label_id", "label").toDF("domain_id", "domain_code"))
+    return dictionary.select("label_id", "label").toDF("domain_id", "domain_code")
 
 
 def decode_labels(df: DataFrame, dictionary: DataFrame, name: str = "domain_code") -> DataFrame:

@@ -35,7 +35,9 @@ def calendar_features(df: DataFrame, dates: Sequence[str] = (VIEWS.date,)) -> Da
     return df
 
 
-def model_input(days: DataFrame, dictionary: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
+def model_input(
+    days: DataFrame, dictionary: DataFrame, rule: ChurnRule = DEFAULT_RULE
+) -> DataFrame:
     """Each day's code and date, its ten features and, if it is labelled, its ``churn``.
 
     Domains that ``dictionary`` lacks have no id and are left out.

@@ -103,7 +103,9 @@ def churn_label(
     )
 
 
-def label_days(daily: DataFrame, rule: ChurnRule = DEFAULT_RULE, series: Series = VIEWS) -> DataFrame:
+def label_days(
+    daily: DataFrame, rule: ChurnRule = DEFAULT_RULE, series: Series = VIEWS
+) -> DataFrame:
     """The feature table straight from a series with gaps, in one shuffle."""
     return churn_label(fill_gaps(daily, series=series), rule, series=series)
 

@@ -1,4 +1,4 @@
-"""Data quality: one list of rules decides what is clean, what is quarantined and what is counted."""
+"""Data quality: one list of rules decides what is clean, quarantined and counted."""
 
 import datetime as dt
 import operator

@@ -82,7 +82,8 @@ def survival_curve(labelled: DataFrame, series: Series = VIEWS) -> DataFrame:
     )
     # One row per day of tenure is left, so these windows need no partitions.
     at_risk = F.sum("exits").over(Window.orderBy(F.desc("tenure_days")))
-    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.orderBy("tenure_days"))
+    hazard = F.col("churned") / F.col("at_risk")
+    survival = F.product(1 - hazard).over(Window.orderBy("tenure_days"))
     return exits.withColumn("at_risk", at_risk).select(
         "tenure_days",
         "at_risk",

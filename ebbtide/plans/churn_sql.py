@@ -62,7 +62,8 @@ SELECT date_trunc('week', join_date)::DATE AS cohort_week,
 FROM ({retention(DAILY)}) GROUP BY cohort_week, age_weeks"""
 
 CHURN_LABELS_NEXT_MONTH = f"""
-SELECT *, avg_views_past_3d * 0.3::DOUBLE AS threshold, (min_views_future <= threshold)::INT AS churn
+SELECT *, avg_views_past_3d * 0.3::DOUBLE AS threshold,
+    (min_views_future <= threshold)::INT AS churn
 FROM (
     SELECT domain_code, event_date, count_views, {_PAST_MEAN} AS avg_views_past_3d,
         min(count_views) OVER (days ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING) AS min_views_future

@@ -34,7 +34,9 @@ def silver_clean_load(spark: SparkSession, data_dir: str, root: str | None = Non
     return silver.clean().drop("run_id")
 
 
-def silver_quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_quarantine_load(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream the lines that break a rule into quarantine; the same ``root`` resumes the load."""
     silver = _lakehouse(spark, root).silver
     silver.load_quarantine(_bronze_stream(spark, data_dir), new_run_id())

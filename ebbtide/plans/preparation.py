@@ -8,9 +8,9 @@ from ebbtide.operators import encoding, splits
 from ebbtide.operators.features import model_input
 from ebbtide.operators.labels import labelled_keys
 from ebbtide.operators.series import VIEWS
-from ebbtide.plans.inputs import daily_counts, labelled_days
+from ebbtide.plans.inputs import daily_counts, labelled_days, output_root
 from ebbtide.sources.scratch import stored
-from ebbtide.sources.tables import read_input
+from ebbtide.sources.tables import materialize, read_input
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,10 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded
 
 
-def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled day its ten features, with domain ids from a stored dictionary."""
-    dictionary = encoding.domain_dictionary(labelled_keys(daily_counts(spark, data_dir)))
+def model_input_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give each labelled day its ten features, and store the dictionary of the domain ids."""
+    ids = encoding.domain_dictionary(labelled_keys(daily_counts(spark, data_dir)))
+    dictionary = materialize(ids, f"{output_root(spark, root)}/domain_dictionary")
     return model_input(labelled_days(spark, data_dir), dictionary)
 
 

@@ -27,7 +27,9 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: Schema
+) -> DataFrame:
     """A handful of summary rows as a table."""
     schema = _struct(schema)
     if not rows:

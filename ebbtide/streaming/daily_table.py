@@ -59,8 +59,9 @@ class DailyTable:
         self._finish_pending()
         batch = DailyBatch.of(clean.where(F.col("event_date").between(first, last)))
         tables.replace_partitions(batch.sums, self.path)
-        in_range = {day for day in tables.stored_dates(self.spark, self.path) if first <= day <= last}
-        tables.empty_dates(self.spark, self.path, schemas.DAILY, in_range.difference(batch.dates))
+        untouched = set(tables.stored_dates(self.spark, self.path)).difference(batch.dates)
+        outdated = [date for date in untouched if first <= date <= last]
+        tables.empty_dates(self.spark, self.path, schemas.DAILY, outdated)
 
     def merge(self, batch: DailyBatch, batch_id: str) -> None:
         """Add a batch to the stored counts, exactly once per ``batch_id``.
@@ -89,5 +90,6 @@ class DailyTable:
         for name in files.matching_names(self.spark, self._notes, f"*{_PENDING}"):
             note = f"{self._notes}/{name.removesuffix(_PENDING)}"
             aside = files.read_text(self.spark, note + _PENDING)
-            tables.replace_partitions(tables.scan_table(self.spark, aside, schemas.DAILY), self.path)
+            merged = tables.scan_table(self.spark, aside, schemas.DAILY)
+            tables.replace_partitions(merged, self.path)
             files.rename(self.spark, note + _PENDING, note + _DONE)

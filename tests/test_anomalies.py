@@ -20,7 +20,7 @@ def brute_peeling(counts, sigmas):
         mean = Fraction(sum(remaining.values()), len(remaining))
         variance = sum((count - mean) ** 2 for count in remaining.values()) / (len(remaining) - 1)
         reach = Fraction(sigmas) ** 2 * variance
-        spikes = [n for n, count in remaining.items() if count > mean and (count - mean) ** 2 > reach]
+        spikes = [n for n, count in remaining.items() if max(count - mean, 0) ** 2 > reach]
         if not spikes:
             return
         for number in spikes:

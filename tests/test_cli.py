@@ -17,10 +17,12 @@ def test_from_files_to_current_risk(spark, tmp_path):
     main(["update", root, landing])
     main(["refresh", root])
     main(["explore", root])
+    main(["dashboard", root])
     main(["train", root, "--rounds", "2"])
     main(["score", root])
 
     assert spark.read.parquet(f"{root}/exploration/overview").count() == 28
+    assert rows(spark.read.parquet(f"{root}/dashboard/churn_funnel"))[1] == (7, 4, 2, 0.5)
     assert spark.read.parquet(f"{root}/model/predictions").count() == 4 * 26
     current = spark.read.parquet(f"{root}/model/current_risk")
     assert rows(current.where("predicted_churn = 1"), "domain_code") == [("quiet",), ("quiet.m",)]

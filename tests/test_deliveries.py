@@ -42,7 +42,7 @@ def test_delay_quantiles_are_close_in_rank(spark):
         NOON: [int(draw.paretovariate(1) * 1e9) - 2 * 10**9 for _ in range(30_000)],
         NOON + dt.timedelta(1): [-1],
     }
-    data = [(at, at + dt.timedelta(microseconds=n)) for at, delays in micros.items() for n in delays]
+    data = [(at, at + dt.timedelta(microseconds=delay)) for at in micros for delay in micros[at]]
     clean = with_event_date(table(spark, data, TIMES).repartition(7))
     found = rows(deliveries.delay_quantiles(clean))
     for (_, count, *quantiles, longest), delays in zip(found, micros.values(), strict=True):

@@ -49,8 +49,10 @@ def test_an_update_in_small_batches_writes_every_table(spark, house, landing):
     retention = house.update(landing, files_per_batch=1)
     assert rows(retention) == [("aa", day(7), 0, 0, day(7))]
     assert house.read_gold(gold.PATCHED).count() == 3
-    assert house.read_gold(gold.FEATURES).first().threshold == 1.5
-    assert tables.scan_table(spark, house.silver.path("quality_report")).first().total_valid_rows == 2
+    house.create_views()
+    assert rows(spark.sql("SELECT threshold FROM gold_churn_features")) == [(1.5,)]
+    report = tables.scan_table(spark, house.silver.path("quality_report"))
+    assert rows(report, "total_valid_rows") == [(2,)]
     counts = house.silver.rule_counts()
     assert rows(counts.select("batch_id").distinct()) == [(0,), (1,)]
     assert rows(counts.groupBy("rule").sum("passed", "failed")) == [

@@ -49,7 +49,11 @@ def test_roc_curve_drops_only_points_between_equal_steps(spark):
 
 def test_curves_without_churn_rows(spark):
     scored = scores(spark, [(0.2, 0), (0.7, 0)])
-    assert rows(metrics.pr_curve(scored)) == [(0.2, 0, 2, 0, 1), (0.7, 0, 1, 0, 1), (None, 0, 0, 1, 0)]
+    assert rows(metrics.pr_curve(scored)) == [
+        (0.2, 0, 2, 0, 1),
+        (0.7, 0, 1, 0, 1),
+        (None, 0, 0, 1, 0),
+    ]
     assert rows(metrics.roc_curve(scored), "fpr", "tpr") == [(0, None), (0.5, None), (1, None)]
     assert rows(metrics.evaluation_report(scored)) == [(2, 0, 0.2, 0.2, 0, 2, 0, 0, None, None)]
 
@@ -66,9 +70,8 @@ def test_areas_match_brute_force(spark, pairs):
 
 def test_areas_survive_billions_of_rows(spark):
     many = 10**10
-    counts = table(
-        spark, [(0.9, 3 * many, many), (0.1, many, 3 * many)], "threshold double, pos long, neg long"
-    )
+    data = [(0.9, 3 * many, many), (0.1, many, 3 * many)]
+    counts = table(spark, data, "threshold double, pos bigint, neg bigint")
     measures = metrics.accumulate_counts(counts).agg(*metrics.ranking_measures())
     assert rows(measures) == [(8 * many, 4 * many, 0.75, 0.6875)]
 

@@ -28,7 +28,9 @@ def daily(spark):
     draw = random.Random(7)
 
     def history(level, dropout):
-        return [None if draw.random() < dropout else level + draw.randrange(level) for _ in range(30)]
+        return [
+            None if draw.random() < dropout else level + draw.randrange(level) for _ in range(30)
+        ]
 
     views = {f"quiet{n}": history(4, 0.3) for n in range(8)}
     views |= {f"busy{n}": history(500, 0.005) for n in range(22)}
@@ -77,6 +79,24 @@ def test_a_fit_does_not_depend_on_how_its_input_is_laid_out(model, data):
     assert rows(refitted.score(data.matrix)) == rows(model.booster.score(data.matrix))
 
 
+def test_condensed_rows_give_the_same_trees(spark):
+    draw = random.Random(9)
+    cells = [(int(draw.expovariate(0.7)), draw.randrange(4)) for _ in range(6000)]
+    data = [(a, b, 7, int(draw.random() < (1 + a + b % 2) / 12)) for a, b in cells]
+    labelled = table(spark, data, "a int, b int, constant int, churn int")
+    params = replace(SMALL, features=("a", "b", "constant"), row_fraction=1.0, max_depth=4)
+    plain, condensed = (
+        train_gbt(labelled, replace(params, condense_from=limit)) for limit in (10_000, 0)
+    )
+    assert_same_rows(rows(condensed.score(labelled)), rows(plain.score(labelled)))
+
+
+def test_a_condensed_fit_finds_the_signal_in_continuous_features(folded):
+    training, held_out = tuning.hold_out(folded, 0)
+    booster = train_gbt(training, replace(SMALL, max_bins=8, condense_from=0))
+    assert brute_auc(pairs(booster.score(held_out))) > 0.9
+
+
 def test_a_higher_churn_weight_raises_the_scores(data):
     light, heavy = (train_gbt(data.matrix, SMALL, weight).score(data.matrix) for weight in (1, 20))
     assert fmean(risk for risk, _ in pairs(light)) < fmean(risk for risk, _ in pairs(heavy))
@@ -196,7 +216,8 @@ def test_reasons_are_the_highest_contributions(explained):
 
 def test_permutation_importance_matches_scoring_each_shuffle(model, data):
     booster = model.booster
-    found = {row.feature: row for row in permutation.permutation_importance(booster, data.matrix).collect()}
+    importance = permutation.permutation_importance(booster, data.matrix)
+    found = {row.feature: row for row in importance.collect()}
     donors = permutation.with_donors(data.matrix, FEATURES)
     baseline = brute_ap(pairs(booster.score(data.matrix)))
     for name in ("domain_id", "count_views", "event_date_year"):

@@ -65,7 +65,7 @@ def test_four_candidates_meet_all_five_folds(spark, sample_dir, labels, query):
     scores = query(spark, sample_dir, BoostingParams(rounds=1)).collect()
     settings = [(0.05, 4), (0.05, 6), (0.1, 4), (0.1, 6)]
     assert [row[:4] for row in scores] == [
-        (candidate, fold, *setting) for candidate, setting in enumerate(settings) for fold in range(5)
+        (candidate, fold, *settings[candidate]) for candidate in range(4) for fold in range(5)
     ]
     assert sum(row.fold_rows for row in scores if row.is_best) == len(labels)
 

@@ -37,8 +37,8 @@ def test_running_figures_match_a_sorted_list(spark, descending):
 
 def test_slices_stay_even_when_values_crowd_together(spark):
     crowded = spark.range(60_000).select(F.expr("if(id < 50000, 1 - id * 1e-15, 1 / id) AS x"))
-    sizes = [size for _, size in rows(GlobalOrder.by_value(crowded, "x").rows.groupBy("_slice").count())]
-    assert max(sizes) < 60_000 / 15
+    slices = GlobalOrder.by_value(crowded, "x").rows.groupBy("_slice").count()
+    assert max(size for _, size in rows(slices)) < 60_000 / 15
 
 
 def test_thousands_of_slices(spark):
@@ -52,7 +52,8 @@ def test_encoding_round_trip(spark):
     df = table(spark, list(enumerate(codes)), "row int, domain_code string")
     encoded, _ = encoding.encode_labels(df)
     assert rows(encoded) == [(n, sorted(set(codes)).index(code)) for n, code in enumerate(codes)]
-    decoded = encoding.decode_labels(encoded.toDF("row", "domain_id"), encoding.domain_dictionary(df))
+    dictionary = encoding.domain_dictionary(df)
+    decoded = encoding.decode_labels(encoded.toDF("row", "domain_id"), dictionary)
     assert rows(decoded, "row", "domain_code") == rows(df)
 
 

@@ -46,7 +46,8 @@ in_any_session = pytest.mark.parametrize("settings", [{}, FOREIGN_SETTINGS], ids
 
 @pytest.fixture
 def bronze(spark):
-    return table(spark, [(line, path, utc("2025-01-07")) for line, path, _ in ROUTES], schemas.BRONZE)
+    lines = [(line, path, utc("2025-01-07")) for line, path, _ in ROUTES]
+    return table(spark, lines, schemas.BRONZE)
 
 
 @in_any_session
@@ -74,8 +75,9 @@ def test_stamps_agree_with_the_calendar(spark, settings):
 
     dates = product((0, 1900, 1969, 2000, 2024, 2025), range(14), (0, 1, 9, 28, 29, 30, 31, 32))
     clocks = [(0, 0, 0), (2, 30, 0), (23, 59, 59), (24, 0, 0), (0, 60, 0), (0, 0, 60)]
+    name = "projectviews-{:04}{:02}{:02}-{:02}{:02}{:02}"
     cases = [
-        ("projectviews-{:04}{:02}{:02}-{:02}{:02}{:02}".format(*date, *clock), expected(date, clock))
+        (name.format(*date, *clock), expected(date, clock))
         for date, clock in product(dates, clocks)
     ]
     with session_settings(spark, settings):

@@ -174,8 +174,8 @@ def test_a_trend_is_in_date_order(daily):
 def test_rolling_active_domains_match_exact_counts_when_few(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, daily = run_sql("SELECT * FROM daily_counts", data_dir)
-    ordinals = [date.toordinal() for _, date, _ in daily]
-    calendar = map(day(1).fromordinal, range(min(ordinals, default=1), max(ordinals, default=0) + 1))
+    numbers = [(date - day(0)).days for _, date, _ in daily]
+    calendar = map(day, range(min(numbers, default=1), max(numbers, default=0) + 1))
 
     def active(end, days):
         return len({code for code, date, views in daily if views and 0 <= (end - date).days < days})

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbtide.plans.engagement import domain_trend, engagement_kpis
 from ebbtide.plans.evaluation import risk_watchlist
@@ -28,7 +27,8 @@ def test_a_table_or_only_some_partitions_are_replaced(spark, tmp_path):
     tables.replace_partitions(table(spark, [("b", 2)], schema), path, "part")
     assert rows(tables.scan_table(spark, path, schema)) == [("a", 1), ("b", 2)]
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        assert rows(tables.materialize(table(spark, [("c", 3)], schema), path, ["part"])) == [("c", 3)]
+        replaced = tables.materialize(table(spark, [("c", 3)], schema), path, ["part"])
+    assert rows(replaced) == [("c", 3)]
 
 
 def test_lineage_is_relative_to_the_landing_folder(spark, tmp_path):
@@ -56,7 +56,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_lookup_is_broadcast_only_if_small_and_hot_keys_are_split_otherwise(spark):
-    facts = spark.range(300_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
+    facts = spark.range(300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = facts.groupBy("key").count()
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
