@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from ebbtide.jobs import end_to_end, gold, modelling
 from ebbtide.jobs.dashboard import write_dashboard
 from ebbtide.jobs.exploration import explore
+from ebbtide.jobs.following import LiveTables
 from ebbtide.jobs.lakehouse import Lakehouse
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
 from ebbtide.model.tuning import standard_grid
@@ -29,6 +30,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     house.rebuild_labels()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge already parsed rows into daily counts, KPIs, labels and rule counts."""
+    LiveTables(spark, f"{args.root}/live").follow(args.inbox, args.every)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the exploratory analysis of the daily table."""
     explore(Lakehouse(spark, args.root).daily.read(), f"{args.root}/exploration")
@@ -69,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbtide", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (_update, _refresh, _explore, _dashboard, _train, _score, _query):
+    for run in (_update, _refresh, _follow, _explore, _dashboard, _train, _score, _query):
         command = subparsers.add_parser(
             run.__name__.lstrip("_"),
             help=run.__doc__,
@@ -81,9 +87,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("root", help="folder of the lakehouse")
         commands[run] = command
 
-    update, train, query = commands[_update], commands[_train], commands[_query]
+    update, follow, train, query = (commands[run] for run in (_update, _follow, _train, _query))
     update.add_argument("landing", help="folder in which the text files arrive")
     update.add_argument("--files-per-batch", type=int, help="save progress after this many files")
+    follow.add_argument("inbox", help="folder in which Parquet files of hourly rows arrive")
+    follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     train.add_argument("--tune", action="store_true", help="also tune, evaluate and explain")
     train.add_argument("--rounds", type=int, default=DEFAULT_PARAMS.rounds, help="number of trees")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

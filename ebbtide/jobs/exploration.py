@@ -19,11 +19,10 @@ def explore(daily: DataFrame, root: str) -> DataFrame:
         return materialize(df, f"{root}/{name}")
 
     log.info("the daily table has %d rows", daily.count())
-    totals = write("daily_views", engagement.daily_views(daily))
+    totals = write("daily_views_and_diversity", engagement.daily_kpis(daily))
     weeks = write("weekly_views", engagement.weekly_views(totals, anomalies.TOTALS))
     months = write("monthly_views", engagement.monthly_views(totals, anomalies.TOTALS))
     streak_stats = write("streak_stats", streaks.streak_stats(streaks.streak_length(daily)))
-    diversity = write("diversity", engagement.diversity(daily))
     write("quirks", anomalies.quirk_report(totals))
     write("weekday_profile", engagement.weekday_profile(daily))
     write("missing_dates", missing_summary(daily))
@@ -34,7 +33,6 @@ def explore(daily: DataFrame, root: str) -> DataFrame:
         .withColumn("is_spike", anomalies.is_spike(totals))
         .join(weeks, "week")
         .join(months, "month")
-        .join(diversity, "event_date")
         .join(streak_stats, "event_date")
         .select(
             "event_date",

@@ -11,7 +11,7 @@ from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule
 from ebbtide.operators.parsing import new_run_id
 from ebbtide.operators.quality import RULES, Rule
 from ebbtide.operators.series import daily_rollup
-from ebbtide.sources import files, schemas, tables
+from ebbtide.sources import tables
 from ebbtide.streaming.bronze import Bronze
 from ebbtide.streaming.daily_table import DailyTable
 from ebbtide.streaming.silver import Silver
@@ -97,14 +97,22 @@ class Lakehouse:
         return run_id
 
     def _refresh_daily(self, silver: Silver) -> None:
-        """Recompute the dates that have new clean rows, however long ago they are."""
-        progress = silver.path("progress/daily")
-        if not files.exists(self.spark, progress):
-            self.daily.replace(tables.empty_table(self.spark, schemas.DAILY))
+        """Recompute the dates that have new clean rows, however long ago they are.
 
-        def recompute(arrivals: DataFrame, _: int) -> None:
-            dates = [row.event_date for row in arrivals.distinct().collect()]
-            clean = silver.clean().where(F.col("event_date").isin(dates))
-            tables.replace_partitions(daily_rollup(clean), self.daily.path)
-
-        finish(for_each_batch(silver.clean_stream().select("event_date"), recompute, progress))
+        A generation begins by replacing the whole table, so no date of an earlier one survives.
+        """
+        rollup = daily_rollup(silver.clean())
+
+        def recompute(arrivals: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                self.daily.replace(rollup)
+            else:
+                dates = [row.event_date for row in arrivals.distinct().collect()]
+                changed = rollup.where(F.col("event_date").isin(dates))
+                tables.replace_partitions(changed, self.daily.path)
+
+        if silver.clean().isEmpty():
+            self.daily.replace(rollup)
+        else:
+            arrivals = silver.clean_stream().select("event_date")
+            finish(for_each_batch(arrivals, recompute, silver.path("progress/daily")))

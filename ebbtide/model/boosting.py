@@ -19,8 +19,8 @@ from ebbtide.operators.labels import looks_ahead
 from ebbtide.operators.splits import DEFAULT_SEED, class_balance
 from ebbtide.sources.scratch import scratch_scope, stored_with
 
-# Every tree level is one pass with one task per partition, so tiny partitions only add overhead.
-MIN_ROWS_PER_TASK = 10_000
+# Every tree level is one pass over the rows. Scheduling a task costs about as much as this many.
+TASK_OVERHEAD_ROWS = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -165,5 +165,7 @@ def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _task_count(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
+    """As many tasks as shorten a pass: past the square root, scheduling outweighs the gain."""
     cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    return max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+    worthwhile = math.isqrt(rows // TASK_OVERHEAD_ROWS)
+    return max(min(cores, worthwhile), math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -22,7 +22,7 @@ def zero_days(totals: DataFrame, series: Series = TOTALS) -> DataFrame:
 
 def missing_days(totals: DataFrame, series: Series = TOTALS) -> DataFrame:
     """The days between the first and the last that have no row."""
-    calendar = date_spine(key_span(totals, series), series)
+    calendar = date_spine(key_span(totals, series), series=series)
     return calendar.join(totals, series.identity, "left_anti")
 
 

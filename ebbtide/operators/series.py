@@ -80,9 +80,21 @@ def key_span(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
     return spans.withColumn("missing_days", calendar_days - F.col("observed_days"))
 
 
-def date_spine(spans: DataFrame, series: Series = VIEWS) -> DataFrame:
-    """One row per key and day from its ``start_date`` to its ``end_date``."""
-    return spans.select(*series.keys, each_day("start_date", "end_date").alias(series.date))
+def date_spine(spans: DataFrame, max_days: int | None = None, series: Series = VIEWS) -> DataFrame:
+    """One row per key and day from its ``start_date`` to its ``end_date``.
+
+    One wild date inflates a key's calendar. With ``max_days``, dates further apart fail the job.
+    """
+    days = _checked(F.datediff("end_date", "start_date"), max_days, series)
+    calendar = each_day("start_date", F.date_add("start_date", days))
+    return spans.select(*series.keys, calendar.alias(series.date))
+
+
+def _checked(days: Column, max_days: int | None, series: Series) -> Column:
+    if max_days is None:
+        return days
+    message = F.concat_ws(" ", F.lit(f"dates more than {max_days} days apart for"), *series.keys)
+    return F.when(days > max_days, F.raise_error(message)).otherwise(days)
 
 
 def find_gaps(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
@@ -98,6 +110,7 @@ def fill_gaps(
     fill: int = 0,
     through: Column | dt.date | None = None,
     gaps: Observation | None = None,
+    max_days: int | None = None,
     series: Series = VIEWS,
 ) -> DataFrame:
     """Give every key a row for each day of its span; ``is_missing`` marks the filled ones.
@@ -106,14 +119,16 @@ def fill_gaps(
     leaves the rows partitioned by key for the windows that follow.
 
     ``through`` extends every span to that date, so that a vanished key ends in filled days.
-    ``gaps`` receives ``gap_count`` when the result is first computed.
+    ``gaps`` receives ``gap_count`` when the result is first computed. With ``max_days``, a longer
+    step between two rows fails the job instead of being filled.
     """
     day, value = F.col(series.date), F.col(series.value)
     rows = daily.withColumn("_next", F.lead(day).over(series.timeline))
     if gaps is not None:
         rows = rows.observe(gaps, F.count_if(F.datediff("_next", day) > 1).alias("gap_count"))
     until = F.coalesce(F.date_sub("_next", 1), F.lit(through).cast("date"))
-    offsets = F.sequence(F.lit(0), F.greatest(F.datediff(until, day), F.lit(0)))
+    step = _checked(F.datediff(until, day) + 1, max_days, series)
+    offsets = F.sequence(F.lit(0), F.greatest(step - 1, F.lit(0)))
     is_missing = (F.col("_offset") > 0) | value.isNull()
     return rows.withColumn("_offset", F.explode(offsets)).select(
         *series.keys,

@@ -4,8 +4,8 @@ Counts per domain and day live in the daily table, not in Spark's state store: w
 late, that state could never be evicted and would grow to the size of the whole history.
 """
 
-import hashlib
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -56,17 +56,20 @@ def upsert_daily(
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each batch's valid rows to ``daily`` exactly once, then refresh the derived tables."""
-    stream_id = hashlib.sha256(progress.encode()).hexdigest()[:16]
+    # A stream keeps its id across restarts, but the id is only known once it has started.
+    stream_id: Future[str] = Future()
 
     def apply(clean: DataFrame, batch_id: int) -> None:
         with scratch_scope(daily.spark):
             batch = DailyBatch.of(clean)
             if batch.dates:
-                daily.merge(batch, f"{stream_id}-{batch_id}")
+                daily.merge(batch, f"{stream_id.result()}-{batch_id}")
                 for table in derived:
                     table.refresh(batch)
 
-    return for_each_batch(with_event_date(quality.keep_valid(rows, rules)), apply, progress, every)
+    query = for_each_batch(with_event_date(quality.keep_valid(rows, rules)), apply, progress, every)
+    stream_id.set_result(query.id)
+    return query
 
 
 def monitor_quality(

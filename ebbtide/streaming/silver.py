@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.operators import quality
 from ebbtide.operators.parsing import parse_bronze, stamp_run
 from ebbtide.sources import files, schemas, tables
-from ebbtide.streaming.sinks import append_stream, finish, running
+from ebbtide.streaming.sinks import POLL_SECONDS, append_stream, finish, running
 
 log = logging.getLogger(__name__)
 
 CLEAN_TABLE = "clean"
 _GENERATION = "generation-"
-_POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -106,7 +105,7 @@ class Silver:
         """
         last_batch, has_ended = -1, False
         while not has_ended:
-            has_ended = query.awaitTermination(_POLL_SECONDS)
+            has_ended = query.awaitTermination(POLL_SECONDS)
             batches = {
                 progress.batchId: progress.observedMetrics["rules"]
                 for progress in query.recentProgress

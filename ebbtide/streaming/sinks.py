@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+POLL_SECONDS = 5
+
 
 def append_stream(
     stream: DataFrame,
@@ -44,10 +46,15 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for a stream to end, and stop it if the wait is interrupted."""
-    with running(query):
-        pass
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for streams to end. If one fails or the wait is interrupted, all are stopped."""
+    waiting = list(queries)
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _writer(stream: DataFrame, progress: str, every: str | None) -> DataStreamWriter:

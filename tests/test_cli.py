@@ -3,7 +3,10 @@
 import pytest
 
 from ebbtide.cli import main
+from ebbtide.jobs.following import LiveTables
 from ebbtide.plans.engagement_sql import DOMAIN_SPANS
+from ebbtide.plans.inputs_sql import CLEAN_HOURLY, daily_sums
+from ebbtide.sources.tables import read_input
 from tests.support import assert_matches_sql, land, rows
 
 
@@ -28,6 +31,19 @@ def test_from_files_to_current_risk(spark, tmp_path):
     assert rows(current.where("predicted_churn = 1"), "domain_code") == [("quiet",), ("quiet.m",)]
 
 
+def test_following_parsed_rows(spark, odd_dir, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "house")
+    read_input(spark, odd_dir, "hourly_counts").write.parquet(inbox)
+    for _ in range(2):
+        main(["follow", root, inbox])
+
+    live = LiveTables(spark, f"{root}/live")
+    assert_matches_sql(live.daily.read(), daily_sums(CLEAN_HOURLY), odd_dir)
+    assert live.kpis.read().count() == 5
+    assert live.labels.read().isEmpty(), "no domain spans three days"
+    assert live.rule_counts().where("rule = 'not_null_domain' AND failed > 0").first().failed == 3
+
+
 def test_a_query_is_printed_or_stored(spark, odd_dir, tmp_path, capsys):
     main(["query", "domain_spans", odd_dir])
     assert "observed_days" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from ebbtide.jobs.lakehouse import Lakehouse
 from ebbtide.operators.quality import RULES, Rule
 from ebbtide.plans.loads import gold_daily_rollup, silver_clean_load, silver_quarantine_load
 from ebbtide.sources import tables
+from ebbtide.streaming.daily_table import DailyTable
 from tests.support import data_files, day, land, rows
 
 
@@ -72,11 +73,17 @@ def test_a_failed_daily_step_is_made_up_for_by_the_next_run(house, landing, monk
     def fail(*_):
         raise OSError("made-up outage")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(tables, "replace_partitions", fail)
+    def load_after_a_failure_of(owner, name):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(owner, name, fail)
+            house.incremental_load(landing)
         house.incremental_load(landing)
-    house.incremental_load(landing)
+
+    load_after_a_failure_of(DailyTable, "replace")
     assert rows(house.daily.read()) == [("aa", day(6), 5), ("aa", day(8), 50)]
+    land(landing, "projectviews-20250108-010000", "aa - 1 0")
+    load_after_a_failure_of(tables, "replace_partitions")
+    assert rows(house.daily.read()) == [("aa", day(6), 5), ("aa", day(8), 51)]
 
 
 def test_a_full_refresh_applies_new_rules_and_leaves_bronze_alone(house, landing):

@@ -8,10 +8,11 @@ from itertools import product
 import pytest
 
 from ebbtide.operators import parsing, quality
+from ebbtide.plans.inputs import clean_lines
 from ebbtide.plans.loads import silver_quality_report
 from ebbtide.plans.loads_sql import SILVER_CLEAN_LOAD
 from ebbtide.sources import schemas
-from tests.support import FOREIGN_SETTINGS, rows, run_sql, session_settings, table, utc
+from tests.support import FOREIGN_SETTINGS, plan_of, rows, run_sql, session_settings, table, utc
 
 STAMPED, UNSTAMPED = "projectviews-20250106-000000", "notes.txt"
 ROUTES = [
@@ -86,6 +87,11 @@ def test_stamps_agree_with_the_calendar(spark, settings):
     assert found == sorted((path, time, time and time.date()) for path, time in cases)
 
 
+def test_filters_do_not_repeat_the_parsing(spark, odd_dir):
+    plan = plan_of(clean_lines(spark, odd_dir))
+    assert (plan.count("split("), plan.count("regexp_extract(")) == (1, 1)
+
+
 def test_another_log_format(spark):
     lines = table(
         spark,

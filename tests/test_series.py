@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Observation
 
 from ebbtide.operators import anomalies, engagement, labels, retention, series, streaks
@@ -67,6 +68,14 @@ def test_spans_can_be_extended_but_are_never_cut(daily):
     assert values_of(dense, "aa", "count_views") == VIEWS["aa"]
 
 
+def test_a_limit_on_dates_fails_loudly_instead_of_dropping_rows(daily):
+    assert series.fill_gaps(daily, max_days=3).count() == 28
+    with pytest.raises(SparkRuntimeException, match="more than 2 days apart for gg"):
+        series.fill_gaps(daily, max_days=2).count()
+    with pytest.raises(SparkRuntimeException, match="more than 8 days apart for aa"):
+        series.date_spine(series.key_span(daily), max_days=8).count()
+
+
 @pytest.mark.parametrize(
     ("domain", "flags"),
     [
