@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 
 from ebbtide.operators import retention
-from ebbtide.sources.tables import replace_table
+from ebbtide.sources.tables import materialize_all
 
-PANELS = {
-    "churn_rate": retention.churn_rate,
-    "churn_funnel": retention.churn_funnel,
-    "survival_curve": retention.survival_curve,
-    "cohort_matrix": retention.cohort_matrix,
-}
 
-
-def write_dashboard(retention_table: DataFrame, root: str) -> None:
-    """Replace one table per panel below ``root``."""
-    for name, summarize in PANELS.items():
-        replace_table(summarize(retention_table), f"{root}/{name}")
+def write_dashboard(retention_table: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Replace one table per panel below ``root``, and return them by name."""
+    return materialize_all(
+        root,
+        churn_rate=retention.churn_rate(retention_table),
+        churn_funnel=retention.churn_funnel(retention_table),
+        survival_curve=retention.survival_curve(retention_table),
+        cohort_matrix=retention.cohort_matrix(retention_table),
+    )

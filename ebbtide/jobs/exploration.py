@@ -7,41 +7,44 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.dates import period_start
 from ebbtide.operators import anomalies, engagement, streaks
 from ebbtide.operators.series import missing_summary
-from ebbtide.sources.tables import materialize
+from ebbtide.sources.tables import materialize, materialize_all
 
 log = logging.getLogger(__name__)
 
+OVERVIEW_COLUMNS = (
+    "event_date",
+    "dau_views",
+    "wau_views",
+    "mau_views",
+    "diversity",
+    "is_spike",
+    "avg_streak",
+)
+
 
 def explore(daily: DataFrame, root: str) -> DataFrame:
     """Replace every exploration table below ``root``, and return the day-by-day overview."""
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, f"{root}/{name}")
-
     log.info("the daily table has %d rows", daily.count())
-    totals = write("daily_views_and_diversity", engagement.daily_kpis(daily))
-    weeks = write("weekly_views", engagement.weekly_views(totals, anomalies.TOTALS))
-    months = write("monthly_views", engagement.monthly_views(totals, anomalies.TOTALS))
-    streak_stats = write("streak_stats", streaks.streak_stats(streaks.streak_length(daily)))
-    write("quirks", anomalies.quirk_report(totals))
-    write("weekday_profile", engagement.weekday_profile(daily))
-    write("missing_dates", missing_summary(daily))
-
+    from_domains = materialize_all(
+        root,
+        daily_views_and_diversity=engagement.daily_kpis(daily),
+        streak_stats=streaks.streak_stats(streaks.streak_length(daily)),
+        weekday_profile=engagement.weekday_profile(daily),
+        missing_dates=missing_summary(daily),
+    )
+    totals = from_domains["daily_views_and_diversity"]
+    from_totals = materialize_all(
+        root,
+        weekly_views=engagement.weekly_views(totals, anomalies.TOTALS),
+        monthly_views=engagement.monthly_views(totals, anomalies.TOTALS),
+        quirks=anomalies.quirk_report(totals),
+    )
     overview = (
         totals.withColumn("week", period_start("event_date", "week"))
         .withColumn("month", period_start("event_date", "month"))
         .withColumn("is_spike", anomalies.is_spike(totals))
-        .join(weeks, "week")
-        .join(months, "month")
-        .join(streak_stats, "event_date")
-        .select(
-            "event_date",
-            "dau_views",
-            "wau_views",
-            "mau_views",
-            "diversity",
-            "is_spike",
-            "avg_streak",
-        )
+        .join(from_totals["weekly_views"], "week")
+        .join(from_totals["monthly_views"], "month")
+        .join(from_domains["streak_stats"], "event_date")
     )
-    return write("overview", overview)
+    return materialize(overview.select(*OVERVIEW_COLUMNS), f"{root}/overview")

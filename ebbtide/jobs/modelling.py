@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.model import explain, tuning
-from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams, train_gbt
+from ebbtide.model.boosting import DEFAULT_PARAMS, Booster, BoostingParams, train_gbt
 from ebbtide.model.churn_model import ChurnModel
 from ebbtide.operators import binned_metrics, classification, metrics, splits
 from ebbtide.operators.encoding import domain_dictionary
@@ -20,7 +20,7 @@ from ebbtide.operators.quality import key_uniqueness
 from ebbtide.operators.series import VIEWS
 from ebbtide.sources import files
 from ebbtide.sources.scratch import stored
-from ebbtide.sources.tables import materialize, publish_table
+from ebbtide.sources.tables import materialize, materialize_all, publish_table
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,9 @@ class ModelStore:
             raise FileNotFoundError(f"no model has been saved below {self.root}")
         return ChurnModel.load(self.spark, f"{self.root}/versions/{versions[-1]}")
 
-    def report(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace one report table."""
-        return materialize(df, f"{self.root}/reports/{name}")
+    def report(self, **reports: DataFrame) -> dict[str, DataFrame]:
+        """Replace report tables, and return them by name."""
+        return materialize_all(f"{self.root}/reports", **reports)
 
     def publish(self, model: ChurnModel, matrix: DataFrame) -> DataFrame:
         """Replace the rows of the prediction table by the model's scores for ``matrix``."""
@@ -114,13 +114,12 @@ def run_model(
     _summarize(store, "key_uniqueness", key_uniqueness(data.matrix, VIEWS.identity))
     _summarize(store, "class_balance", splits.class_balance(data.matrix))
     search = tuning.grid_search_ap(data.folded(k), [data.adapt(params) for params in grid], k)
-    store.report("cross_validation", search.scores)
+    store.report(cross_validation=search.scores)
 
-    predictions = train_and_publish(data, store, search.best)
-    _evaluate(store, metrics.valid_scores(predictions))
-    booster = store.load().booster
-    explained = explain.shap_values(booster, data.matrix)
-    store.report("shapley_importance", explain.shap_importance(explained, booster.features))
+    model = data.fit(search.best)
+    store.save(model)
+    predictions = store.publish(model, data.matrix)
+    _evaluate(store, model.booster, data.matrix, metrics.valid_scores(predictions))
     return predictions
 
 
@@ -133,16 +132,20 @@ def score_current(daily: DataFrame, store: ModelStore) -> DataFrame:
     return materialize(scores, f"{store.root}/current_risk")
 
 
-def _evaluate(store: ModelStore, scored: DataFrame) -> None:
+def _evaluate(store: ModelStore, booster: Booster, matrix: DataFrame, scored: DataFrame) -> None:
     outcomes = _summarize(store, "evaluation", metrics.evaluation_report(scored))
-    store.report("confusion_matrix", classification.confusion_cells(outcomes))
-    store.report("classification", classification.class_measures(outcomes))
-    store.report("score_histogram", binned_metrics.score_histogram(scored))
-    store.report("roc_curve", metrics.roc_curve(scored))
-    store.report("pr_curve", metrics.pr_curve(scored))
+    explained = explain.shap_values(booster, matrix)
+    store.report(
+        confusion_matrix=classification.confusion_cells(outcomes),
+        classification=classification.class_measures(outcomes),
+        score_histogram=binned_metrics.score_histogram(scored),
+        roc_curve=metrics.roc_curve(scored),
+        pr_curve=metrics.pr_curve(scored),
+        shapley_importance=explain.shap_importance(explained, booster.features),
+    )
 
 
 def _summarize(store: ModelStore, name: str, one_row: DataFrame) -> DataFrame:
-    report = store.report(name, one_row)
+    report = store.report(**{name: one_row})[name]
     log.info("%s: %s", name, report.first().asDict())
     return report

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.text import percent_decode
 from ebbtide.sources import files
+from ebbtide.sources.tables import file_stream
 
 
 def ingest_text(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -13,10 +14,7 @@ def ingest_text(spark: SparkSession, landing: str, files_per_batch: int | None =
     Spark skips names that start with a dot or an underscore, so a producer can write under such
     a name and rename the file once it is complete.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(landing)
+    return file_stream(spark, files_per_batch).option("recursiveFileLookup", True).text(landing)
 
 
 def read_text(spark: SparkSession, landing: str) -> DataFrame:

@@ -3,14 +3,17 @@
 import datetime as dt
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ebbtide.concurrency import side_by_side
 from ebbtide.sources import files, schemas
 
 Schema = StructType | str
@@ -62,18 +65,25 @@ def scan_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     return empty_table(spark, schema)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every new file, however old its modification time is.
+
+    By default Spark silently skips files that are a week older than the newest one it has seen,
+    which a late file is if it was moved or copied with its time stamp.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def scan_stream(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows appended to a table, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is written as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def stored_dates(spark: SparkSession, path: str) -> list[dt.date]:
@@ -105,6 +115,13 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return scan_table(df.sparkSession, path, df.schema)
 
 
+def materialize_all(root: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace independent tables below ``root`` side by side, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(materialize, df, f"{root}/{name}") for name, df in tables.items()]
+    return dict(zip(tables, side_by_side(spark, writes), strict=True))
+
+
 def replace_partitions(df: DataFrame, path: str, partition: str = DATE_PARTITION) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others untouched."""
     _overwriter(df, [partition], "dynamic").parquet(path)

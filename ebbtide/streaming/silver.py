@@ -1,11 +1,13 @@
 """The silver tables: parsed lines, divided into clean and quarantined ones."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.operators import quality
@@ -99,31 +101,38 @@ class Silver:
         return append_stream(rows, self.path("quarantine"), self.path("progress/quarantine"))
 
     def _record_rule_counts(self, query: StreamingQuery, run_id: str) -> None:
-        """Store the counts of finished batches until the stream ends.
+        """Store the counts of finished batches until the stream ends or fails.
 
-        Spark remembers only the latest batches, so a long load cannot leave this to the end.
+        Spark remembers only the latest batches, so a long load cannot leave this to the end. If
+        the application is killed, the counts of its last few seconds are lost, but no rows are.
         """
-        last_batch, has_ended = -1, False
-        while not has_ended:
-            has_ended = query.awaitTermination(POLL_SECONDS)
-            batches = {
+        last_batch, is_active = -1, True
+        while is_active:
+            # A failure is raised again when the caller waits for the stream.
+            with suppress(StreamingQueryException):
+                query.awaitTermination(POLL_SECONDS)
+            is_active = query.isActive
+            finished = {
                 progress.batchId: progress.observedMetrics["rules"]
                 for progress in query.recentProgress
                 if progress.batchId > last_batch and "rules" in progress.observedMetrics
             }
-            rows = [
-                {
-                    "run_id": run_id,
-                    "batch_id": batch_id,
-                    "rule": rule.name,
-                    "passed": counts[rule.name],
-                    "failed": counts["row_count"] - counts[rule.name],
-                }
-                for batch_id, counts in batches.items()
-                for rule in self.rules
-            ]
-            if rows:
-                log.info("rows that passed each rule, by batch: %s", batches)
-                table = tables.small_table(self.spark, rows, schemas.RULE_COUNTS)
-                table.coalesce(1).write.mode("append").parquet(self.path("rule_counts"))
-                last_batch = max(batches)
+            if finished:
+                self._append_rule_counts(run_id, finished)
+                last_batch = max(finished)
+
+    def _append_rule_counts(self, run_id: str, counts_by_batch: Mapping[int, Row]) -> None:
+        log.info("rows that passed each rule, by batch: %s", counts_by_batch)
+        rows = [
+            {
+                "run_id": run_id,
+                "batch_id": batch_id,
+                "rule": rule.name,
+                "passed": counts[rule.name],
+                "failed": counts["row_count"] - counts[rule.name],
+            }
+            for batch_id, counts in counts_by_batch.items()
+            for rule in self.rules
+        ]
+        table = tables.small_table(self.spark, rows, schemas.RULE_COUNTS)
+        table.coalesce(1).write.mode("append").parquet(self.path("rule_counts"))

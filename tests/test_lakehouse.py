@@ -1,5 +1,6 @@
 """Loading text files through all layers. The log lines are made up for these tests."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,7 @@ from ebbtide.operators.quality import RULES, Rule
 from ebbtide.plans.loads import gold_daily_rollup, silver_clean_load, silver_quarantine_load
 from ebbtide.sources import tables
 from ebbtide.streaming.daily_table import DailyTable
-from tests.support import data_files, day, land, rows
+from tests.support import data_files, day, land, rows, utc
 
 
 @pytest.fixture
@@ -46,6 +47,30 @@ def test_only_new_files_are_loaded_and_a_late_one_corrects_its_own_day(house, la
     ]
 
 
+def test_a_late_file_that_kept_its_old_modification_time_is_loaded(house, landing):
+    house.bronze.load(landing)
+    land(landing, "projectviews-20240106-000000", "aa - 7 0")
+    long_ago = utc("2024-01-06").timestamp()
+    os.utime(f"{landing}/projectviews-20240106-000000", (long_ago, long_ago))
+    house.bronze.load(landing)
+    assert rows(house.bronze.read(), "value").count(("aa - 7 0",)) == 1
+
+
+def test_a_clean_load_that_fails_midway_keeps_its_counts_and_resumes(house, landing):
+    house.bronze.load(landing)
+    land(landing, "projectviews-20250109-000000", "aa - 666 0")
+    house.bronze.load(landing)
+    bronze = house.bronze.stream(files_per_batch=1)
+    trap = Rule("trap", "trapped", "if(count_views = 666, raise_error('made-up outage'), true)")
+    with pytest.raises(StreamingQueryException, match="outage"):
+        replace(house.silver, rules=(*RULES, trap)).load_clean(bronze, "first")
+    house.silver.load_clean(bronze, "second")
+    loaded = rows(house.silver.clean(), "count_views", "run_id")
+    assert loaded == [(5, "first"), (50, "first"), (666, "second")]
+    counts = house.silver.rule_counts().where("rule = 'not_null_domain'")
+    assert rows(counts.groupBy("run_id").sum("passed")) == [("first", 4), ("second", 1)]
+
+
 def test_an_update_in_small_batches_writes_every_table(spark, house, landing):
     retention = house.update(landing, files_per_batch=1)
     assert rows(retention) == [("aa", day(7), 0, 0, day(7))]
