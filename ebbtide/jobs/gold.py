@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule, churn_label
 from ebbtide.operators.retention import retention_base
@@ -16,9 +16,8 @@ DAILY, PATCHED, FEATURES, RETENTION = "daily", "daily_patched", "churn_features"
 
 def write_patched(daily: DataFrame, root: str) -> DataFrame:
     """Replace the daily table without gaps, and log how many gaps were filled."""
-    gaps = Observation()
-    patched = materialize(fill_gaps(daily, gaps=gaps), f"{root}/{PATCHED}")
-    log.info("filled %d gaps", gaps.get["gap_count"])
+    patched = materialize(fill_gaps(daily), f"{root}/{PATCHED}")
+    log.info("filled %d gaps", patched.where(patched.days_absent == 1).count())
     return patched
 
 

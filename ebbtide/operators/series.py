@@ -7,7 +7,7 @@ key are therefore bounded here, which they would not be on hourly rows.
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.functions.dates import each_day
@@ -109,32 +109,30 @@ def fill_gaps(
     daily: DataFrame,
     fill: int = 0,
     through: Column | dt.date | None = None,
-    gaps: Observation | None = None,
     max_days: int | None = None,
     series: Series = VIEWS,
 ) -> DataFrame:
-    """Give every key a row for each day of its span; ``is_missing`` marks the filled ones.
+    """Give every key a row for each day of its span.
 
+    ``is_missing`` marks the filled rows, and ``days_absent`` numbers the days of each gap from 1.
     Each row emits itself and the absent days after it. That takes one shuffle and no join, and
     leaves the rows partitioned by key for the windows that follow.
 
     ``through`` extends every span to that date, so that a vanished key ends in filled days.
-    ``gaps`` receives ``gap_count`` when the result is first computed. With ``max_days``, a longer
-    step between two rows fails the job instead of being filled.
+    With ``max_days``, a longer step between two rows fails the job instead of being filled.
     """
     day, value = F.col(series.date), F.col(series.value)
     rows = daily.withColumn("_next", F.lead(day).over(series.timeline))
-    if gaps is not None:
-        rows = rows.observe(gaps, F.count_if(F.datediff("_next", day) > 1).alias("gap_count"))
     until = F.coalesce(F.date_sub("_next", 1), F.lit(through).cast("date"))
     step = _checked(F.datediff(until, day) + 1, max_days, series)
     offsets = F.sequence(F.lit(0), F.greatest(step - 1, F.lit(0)))
-    is_missing = (F.col("_offset") > 0) | value.isNull()
-    return rows.withColumn("_offset", F.explode(offsets)).select(
+    is_missing = (F.col("days_absent") > 0) | value.isNull()
+    return rows.withColumn("days_absent", F.explode(offsets)).select(
         *series.keys,
-        F.date_add(day, "_offset").alias(series.date),
+        F.date_add(day, "days_absent").alias(series.date),
         F.when(is_missing, fill).otherwise(value).alias(series.value),
         is_missing.alias("is_missing"),
+        "days_absent",
     )
 
 

@@ -22,7 +22,7 @@ def streak_length(daily: DataFrame, consecutive: bool = False, series: Series =
     days are filled in as inactive.
     """
     if consecutive:
-        daily = fill_gaps(daily, series=series).drop("is_missing")
+        daily = fill_gaps(daily, series=series).select(series.columns)
     position, is_active = F.col("_position"), F.col("is_active") == 1
     last_inactive = F.max(F.when(~is_active, position)).over(series.to_date)
     uncounted = F.coalesce(last_inactive if consecutive else last_inactive - 1, F.lit(0))

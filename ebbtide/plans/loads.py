@@ -77,7 +77,8 @@ def gold_daily_rollup(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def gold_daily_patched(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the gap-free daily table, in which absent days have 0 views and a flag."""
-    return gold.write_patched(daily_counts(spark, data_dir), _lakehouse(spark, root).gold_root)
+    patched = gold.write_patched(daily_counts(spark, data_dir), _lakehouse(spark, root).gold_root)
+    return patched.drop("days_absent")
 
 
 def gold_churn_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -72,10 +72,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def stored_with(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`stored`, and evaluate one aggregate during the same pass."""
-    observation = Observation()
-    table = stored(df.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
+    """Like :func:`stored`, and also return the value of one aggregate over the stored rows.
+
+    An ``Observation`` would spare this scan, but it waits forever if a busy listener bus drops
+    its event.
+    """
+    table = stored(df)
+    return table, table.agg(measure).first()[0]
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -4,8 +4,8 @@ import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Observation
 
+from ebbtide.jobs.gold import write_patched
 from ebbtide.operators import anomalies, engagement, labels, retention, series, streaks
 from ebbtide.plans.engagement import approx_rolling_active_domains
 from ebbtide.sources import schemas
@@ -51,11 +51,12 @@ def brute_labels(views_by_domain, rule):
             yield domain, day(present[0] + today + 1), int(is_churn)
 
 
-def test_gaps_are_found_counted_and_filled(daily):
-    gaps = Observation()
-    dense = rows(series.fill_gaps(daily, gaps=gaps))
-    assert gaps.get == {"gap_count": 1}
-    assert [row for row in dense if row[3]] == [("gg", day(4), 0, True), ("gg", day(5), 0, True)]
+def test_gaps_are_found_counted_and_filled(daily, tmp_path, caplog):
+    with caplog.at_level("INFO", "ebbtide"):
+        dense = rows(write_patched(daily, str(tmp_path)))
+    assert caplog.messages == ["filled 1 gaps"]
+    filled = [row for row in dense if row[3]]
+    assert filled == [("gg", day(4), 0, True, 1), ("gg", day(5), 0, True, 2)]
     assert [row[:3] for row in dense if not row[3]] == rows(daily)
     assert [row[:2] for row in dense] == rows(series.date_spine(series.key_span(daily)))
     assert rows(series.find_gaps(daily)) == [("gg", day(6), 5, day(3), 3)]
