@@ -71,7 +71,7 @@ def diversity(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
 def daily_share(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
     """Add the day's ``total_views`` and the row's share of it, ``p_d``; null if the total is 0."""
     totals = daily_views(daily, series).withColumnRenamed("dau_views", "total_views")
-    # Twelve bytes per calendar day, however many keys there are: under 1 MB for two centuries.
+    # Twelve bytes per day, however many keys there are: 4 KB a year, 44 MB for years 1 to 9999.
     return daily.join(F.broadcast(totals), series.date, "left").select(
         *daily.columns, "total_views", F.try_divide(series.value, "total_views").alias("p_d")
     )

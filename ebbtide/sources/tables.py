@@ -2,12 +2,13 @@
 
 import datetime as dt
 import posixpath
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -18,6 +19,9 @@ from ebbtide.sources import files, schemas
 
 Schema = StructType | str
 DATE_PARTITION = "event_date"
+# Apart from hidden names, a table's folder holds only data files or partition folders.
+_VISIBLE = "[!_.]*"
+_TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*")
 
 
 def _struct(schema: Schema) -> StructType:
@@ -104,9 +108,17 @@ def scan_dates(
     return reader.parquet(*(_date_folder(path, date) for date in present)).select(schema.names)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
-    _overwriter(df, partition_by, "static").parquet(path)
+def replace_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
+    """Replace a whole table.
+
+    Rebalancing gives a small partition one file and spreads a hot one over several tasks. It
+    costs a shuffle, which is wasted if all rows belong to one partition.
+    """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
+    _overwrite(df, path, partition_by, "static")
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -124,14 +136,14 @@ def materialize_all(root: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def replace_partitions(df: DataFrame, path: str, partition: str = DATE_PARTITION) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others untouched."""
-    _overwriter(df, [partition], "dynamic").parquet(path)
+    _overwrite(df.hint("rebalance", partition), path, [partition], "dynamic")
 
 
 def empty_dates(spark: SparkSession, path: str, schema: Schema, dates: Iterable[dt.date]) -> None:
     """Replace the given dates of a date-partitioned table by partitions without rows."""
     no_rows = empty_table(spark, schema).drop(DATE_PARTITION)
     for date in dates:
-        _overwriter(no_rows, (), "static").parquet(_date_folder(path, date))
+        replace_table(no_rows, _date_folder(path, date))
 
 
 def publish_table(df: DataFrame, path: str, merge_schema: bool = True) -> DataFrame:
@@ -141,7 +153,7 @@ def publish_table(df: DataFrame, path: str, merge_schema: bool = True) -> DataFr
     had stay as nulls, so that existing dashboards keep working.
     """
     spark = df.sparkSession
-    if merge_schema and files.matching_names(spark, path, "[!_.]*"):
+    if merge_schema and files.matching_names(spark, path, _VISIBLE):
         old_columns = empty_table(spark, scan_table(spark, path).schema)
         df = old_columns.unionByName(df, allowMissingColumns=True)
     return materialize(df, path)
@@ -151,9 +163,10 @@ def _date_folder(path: str, date: dt.date) -> str:
     return f"{path}/{DATE_PARTITION}={date.isoformat()}"
 
 
-def _overwriter(df: DataFrame, partition_by: Sequence[str], extent: str) -> DataFrameWriter:
-    if not partition_by:
-        return df.write.mode("overwrite")
-    # Rebalancing gives a small partition one file and spreads a hot one over several tasks.
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", extent)
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], extent: str) -> None:
+    """Overwrite a table, but nothing else that a mistaken path may point at."""
+    names = files.matching_names(df.sparkSession, path, _VISIBLE)
+    if others := [name for name in names if not _TABLE_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not a Parquet table: it holds {others[0]}")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", extent)
+    writer.partitionBy(*partition_by).parquet(path)

@@ -14,6 +14,10 @@ from ebbtide.streaming.daily_table import DailyBatch, DailyTable
 _COLUMNS = [*VIEWS.columns, FUTURE_MIN, "threshold", "churn"]
 
 
+def _as_revision(labels: DataFrame, revision: int) -> DataFrame:
+    return labels.select(*_COLUMNS, F.lit(revision).alias("revision"))
+
+
 @dataclass(frozen=True)
 class LabelTable:
     """A complete set of labels, and one appended ``revision`` of some of them per batch.
@@ -38,7 +42,7 @@ class LabelTable:
     def rebuild(self) -> None:
         """Label the whole daily table afresh."""
         labels = label_days(self.daily.read(), self.rule)
-        self._write(labels, revision=0, mode="overwrite")
+        tables.replace_table(_as_revision(labels, 0), self.path, ["revision"], rebalance=False)
 
     def refresh(self, batch: DailyBatch) -> None:
         """Revise the labels that a merged batch can affect."""
@@ -46,14 +50,11 @@ class LabelTable:
         revision = len(files.matching_names(spark, self.path, "revision=*"))
         is_complete = files.exists(spark, f"{self.path}/_SUCCESS")
         if is_complete and revision <= self.max_revisions:
-            self._write(self._affected_labels(batch), revision, mode="append")
+            revised = _as_revision(self._affected_labels(batch), revision)
+            revised.write.mode("append").partitionBy("revision").parquet(self.path)
         else:
             self.rebuild()
 
-    def _write(self, labels: DataFrame, revision: int, mode: str) -> None:
-        writer = labels.select(*_COLUMNS, F.lit(revision).alias("revision")).write.mode(mode)
-        writer.option("partitionOverwriteMode", "static").partitionBy("revision").parquet(self.path)
-
     def _affected_labels(self, batch: DailyBatch) -> DataFrame:
         daily, day = self.daily.read(), F.col(VIEWS.date)
         ranges = broadcast_if_small(self._affected_ranges(daily, batch))

@@ -31,6 +31,14 @@ def test_a_table_or_only_some_partitions_are_replaced(spark, tmp_path):
     assert rows(replaced) == [("c", 3)]
 
 
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
+    land(tmp_path, "notes.txt", "keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match=r"notes\.txt"):
+            tables.replace_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
 def test_lineage_is_relative_to_the_landing_folder(spark, tmp_path):
     root, name = tmp_path / "landing zone", "a+b/100%20 sure/key=1/file #1"
     land(root, name, "line")
