@@ -19,7 +19,9 @@ from ebbtide.operators.parsing import with_event_date
 from ebbtide.sources import schemas, tables
 from ebbtide.sources.scratch import scratch_scope
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
-from ebbtide.streaming.sinks import for_each_batch
+from ebbtide.streaming.sinks import for_each_batch, state_partitions
+
+MONITOR_STATE_PARTITIONS = 4
 
 
 class DerivedTable(Protocol):
@@ -89,4 +91,5 @@ def monitor_quality(
     def store(current: DataFrame, _: int) -> None:
         tables.replace_table(current, path)
 
-    return for_each_batch(counts, store, progress, every, output_mode="complete")
+    with state_partitions(rows.sparkSession, MONITOR_STATE_PARTITIONS):
+        return for_each_batch(counts, store, progress, every, output_mode="complete")

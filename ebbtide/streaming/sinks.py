@@ -7,10 +7,11 @@ available and stops; with an interval in ``every``, such as ``"5 minutes"``, it
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 POLL_SECONDS = 5
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def append_stream(
@@ -36,6 +37,20 @@ def for_each_batch(
     return _writer(stream, progress, every).outputMode(output_mode).foreachBatch(handle).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that start in the block this many state stores.
+
+    A stream otherwise keeps one store per shuffle partition, and commits each on every batch.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Wait for a stream at the end of the block, or stop it if the block fails."""

@@ -156,6 +156,9 @@ def test_the_quality_monitor_resumes_its_counts(spark, inbox, tmp_path):
         (day(1), "valid_domain", 2, 1),
         (day(2), "positive_views", 0, 1),
     ]
+    stores = files.matching_names(spark, f"{inbox.progress}/state/0", "[0-9]*")
+    assert len(stores) == live.MONITOR_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_stream_with_an_interval_keeps_running(daily, inbox):
