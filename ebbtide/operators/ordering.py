@@ -49,7 +49,7 @@ class GlobalOrder:
         once, now, and a bounded sample of it places the cuts.
         """
         table, size = stored_with(df, F.count("*"))
-        sliced = _with_slice(table, column, _sampled_cuts(table, column, size))
+        sliced = with_slice(table, column, _sampled_cuts(table, column, size))
         return cls(sliced, column, ties, by, descending)
 
     @classmethod
@@ -130,6 +130,17 @@ def preview(df: DataFrame, by: Sequence[Column | str], n: int = 10) -> DataFrame
     return order_report(df, by).limit(n)
 
 
+def with_slice(table: DataFrame, column: str, cuts: list) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or below the row's value, by binary search."""
+    sorted_cuts = constant_array(cuts, table.schema[column].dataType.simpleString())
+    sliced, found = table.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = found + 2**bit
+        is_passed = F.get(sorted_cuts, further - 1) <= F.col(column)
+        sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(found))
+    return sliced
+
+
 def _slice_count(spark: SparkSession) -> int:
     """Several slices per shuffle task, so that hashing them to tasks comes out even."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -141,18 +152,7 @@ def _sampled_cuts(table: DataFrame, column: str, size: int) -> list:
     """Ascending values that cut a table of ``size`` rows into slices of about equal size."""
     slices = _slice_count(table.sparkSession)
     fraction = min(1.0, SAMPLES_PER_SLICE * slices / max(size, 1))
-    sample = table.select(column).sample(fraction, seed=0).toArrow()[column].sort().to_pylist()
+    sample = sorted(value for (value,) in table.select(column).sample(fraction, seed=0).collect())
     if not sample:
         return []
     return list(dict.fromkeys(sample[i * len(sample) // slices] for i in range(1, slices)))
-
-
-def _with_slice(table: DataFrame, column: str, cuts: list) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or below the row's value, by binary search."""
-    sorted_cuts = constant_array(cuts, table.schema[column].dataType.simpleString())
-    sliced, found = table.withColumn("_slice", F.lit(0)), F.col("_slice")
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = found + 2**bit
-        is_passed = F.get(sorted_cuts, further - 1) <= F.col(column)
-        sliced = sliced.withColumn("_slice", F.when(is_passed, further).otherwise(found))
-    return sliced
