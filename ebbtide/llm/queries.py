@@ -6,8 +6,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import language_model, quality_rules, substring_dedup
-from ebbtide.llm.corpus import read_corpus, single_spaced
+from ebbtide.llm import (
+    cotraining,
+    jaccard_join,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    sharding,
+    substring_dedup,
+)
+from ebbtide.llm.corpus import or_empty, read_corpus, single_spaced
+from ebbtide.llm.shingles import Similarity
+from ebbtide.llm.tokenizing import token_pieces
+
+CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
+SHARDS = 40
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +40,34 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.ablations(quality_rules.build_ledger(read_corpus(spark, data_dir)))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where those that share 85% of their 4-word shingles link."""
+    return jaccard_join.similarity_groups(read_corpus(spark, data_dir), CLOSE_COPIES)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes, with a checksum of its text."""
+    manifest = read_corpus(spark, data_dir).select(
+        "doc_id",
+        sharding.record_size().alias("size"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    sharded = sharding.assign_shards(manifest, SHARDS, F.col("text_hash"), F.col("size"))
+    return sharded.select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, when sources weigh 1, 2 and 3 in turn."""
+    docs = read_corpus(spark, data_dir)
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).ledger()
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that stay."""
     cut = substring_dedup.find_repeats(read_corpus(spark, data_dir))
@@ -36,3 +78,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     return language_model.score_against_rest(read_corpus(spark, data_dir))
+
+
+def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, by its text and its metadata together."""
+    views = cotraining.extract_views(read_corpus(spark, data_dir))
+    model = cotraining.co_train(views, read_corpus(spark, data_dir, "labels"))
+    return cotraining.score_views(views, model)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    pieces = token_pieces(read_corpus(spark, data_dir))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

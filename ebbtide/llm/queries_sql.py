@@ -1,8 +1,10 @@
 """The results of ``queries`` stated again in plain DuckDB SQL, on words instead of hashes."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _SPLIT = f"""split AS (
-    SELECT doc_id, source, coalesce(text, '') AS text,
+    SELECT doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
     FROM documents)"""
 _PLACED = """placed AS (
@@ -33,6 +35,28 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN copies USING (doc_id)"""
 
+JACCARD_COMPONENTS = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD}) AS words
+    FROM documents),
+{_PLACED},
+shingles AS (
+    SELECT doc_id, gram FROM {_windows(4)}
+    UNION SELECT doc_id, array_to_string(words, ' ') FROM split WHERE len(words) BETWEEN 1 AND 3),
+sizes AS (SELECT doc_id, count(gram) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (gram) GROUP BY ALL),
+links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM split
+    UNION SELECT doc_id, links.other FROM reach JOIN links ON links.one = reach.other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM reach JOIN sizes USING (doc_id) GROUP BY ALL"""
+
 REPEATED_PASSAGES = f"""
 WITH {_SPLIT}, {_PLACED},
 later AS (FROM {_windows(13)} QUALIFY doc_id > min(doc_id) OVER (PARTITION BY gram)),
