@@ -91,20 +91,17 @@ def format_conversations(
     row = F.struct(turn, or_empty("role").alias("role"), or_empty("text").alias("text"))
     rows = turns.select("conv_id", floor_div(turn, max_turns).alias("band"), row.alias("said"))
     place = F.row_number().over(Window.partitionBy("conv_id", "band").orderBy("said")) - 1
-    messages = F.transform(
-        F.sort_array(F.collect_list("said")),
-        lambda said: F.struct(
-            escape(said["role"], controls).alias("role"),
-            escape(said["text"], controls).alias("content"),
-        ),
+    message = F.struct(
+        escape("said.role", controls).alias("role"), escape("said.text", controls).alias("content")
     )
+    messages = F.sort_array(F.collect_list(F.struct("place", message.alias("message"))))["message"]
     loss_spans = F.transform(
         F.filter("turns", lambda span: span["role"].isin(*loss_roles)),
         lambda span: F.struct(span["text_start"].alias("start"), span["text_end"].alias("end")),
     )
     return (
-        rows.withColumn("run", floor_div(place, max_turns))
-        .groupBy("conv_id", "band", "run")
+        rows.withColumn("place", place)
+        .groupBy("conv_id", "band", floor_div(F.col("place"), max_turns).alias("run"))
         .agg(messages.alias("messages"))
         .select("conv_id", F.struct("band", "run").alias("part"), render("messages").alias("out"))
         .select("conv_id", "part", "out.*")
