@@ -11,7 +11,7 @@ from itertools import accumulate, count, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import constant_array, sum_or_zero
+from ebbtide.functions.columns import constant_array, evaluate_once, sum_or_zero
 from ebbtide.llm.corpus import or_empty, uniform
 from ebbtide.operators.ordering import with_slice
 from ebbtide.sources.scratch import stored
@@ -89,7 +89,8 @@ def _measured_ranges(
         if not any(overfull):
             return splitters, sizes, rows
         sample = (
-            sliced.where(F.get(constant_array(overfull, "boolean"), "_slice"))
+            evaluate_once(sliced, overfull=F.get(constant_array(overfull, "boolean"), "_slice"))
+            .where("overfull")
             .where(uniform(seed, F.lit(attempt), "key") * spacing < F.col("size"))
             .select("key.*", F.greatest("size", F.lit(spacing)).alias("weight"))
             .collect()
@@ -106,7 +107,7 @@ def _quantiles(sample: list[Row], step: float, group_limit: float) -> list[dict]
     """Splitters about ``step`` apart. They lie before a group, unless it outweighs the limit."""
     splitters, filled = [], 0
     for group, members in groupby(sample, key=lambda row: row.group):
-        parts = [(row.id, row.weight) for row in members]
+        parts = [(row.id if place else None, row.weight) for place, row in enumerate(members)]
         group_weight = sum(weight for _, weight in parts)
         for doc_id, weight in parts if group_weight > group_limit else [(None, group_weight)]:
             if filled and filled + weight > step:
