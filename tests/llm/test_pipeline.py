@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 import corpus_pipeline
 from ebbtide.sources.scratch import stored
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, corpus, prose, with_clashing_columns
@@ -31,8 +29,8 @@ def test_every_decision_takes_effect(spark):
     remaining = [*enumerate(clean), (34, texts[34]), (35, prose(9, 50))]
     assert rows(cut, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in remaining]
     assert set(rows(mixed)) <= set(rows(cut))
-    taken = Counter(source for (source,) in rows(mixed, "source"))
-    assert taken["small"] == pytest.approx(2 * taken["large"], abs=2)
+    # Two thirds of 3,160 words are more than three times the small source's 650.
+    assert Counter(source for (source,) in rows(mixed, "source")) == {"small": 3 * 7, "large": 12}
     assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
     assert max(row[1] for row in rows(packed.groupBy("sequence_id").sum("length"))) <= 2048
 
