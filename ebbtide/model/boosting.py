@@ -1,9 +1,11 @@
 """Fitting boosted trees, and scoring with them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -12,25 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import constant_array
-from ebbtide.model.condensing import condense, quantile_bands
 from ebbtide.model.trees import Tree, read_trees
 from ebbtide.operators.features import feature_names
 from ebbtide.operators.labels import looks_ahead
 from ebbtide.operators.splits import DEFAULT_SEED, class_balance
-from ebbtide.sources.scratch import scratch_scope, stored_with
+from ebbtide.sources.scratch import ensure_checkpoint_dir
 
 # Every tree level is one pass over the rows. Scheduling a task costs about as much as this many.
 TASK_OVERHEAD_ROWS = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
+MAX_TASKS_FOR_FEW_ROWS = 6
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """What a fit sees and how its trees grow. Features are drawn per node, rows per tree.
-
-    From ``condense_from`` rows on, those that no tree could tell apart are merged and are then
-    drawn together. Smaller tables have too few of them to repay the extra pass.
-    """
+    """What a fit sees and how its trees grow. Features are drawn per node, rows per tree."""
 
     learning_rate: float = 0.1
     max_depth: int = 4
@@ -41,7 +39,6 @@ class BoostingParams:
     max_bins: int = 64
     seed: int = DEFAULT_SEED
     features: tuple[str, ...] = feature_names()
-    condense_from: int = 10_000_000
 
     def __post_init__(self) -> None:
         if leaks := [name for name in self.features if looks_ahead(name) or name == "churn"]:
@@ -93,55 +90,65 @@ class Booster:
         return routed.select(*rows.columns, F.transform(leaves, output).alias("tree_outputs"))
 
 
-def train_gbt(
-    labelled: DataFrame,
-    params: BoostingParams = DEFAULT_PARAMS,
-    churn_weight: float | None = None,
-    concurrent_fits: int = 1,
-) -> Booster:
-    """Fit binary boosted trees to ``churn``.
+@dataclass(frozen=True)
+class Examples:
+    """Every labelled row, unaltered, as ``_features`` and ``churn``, for any number of fits."""
 
-    Churn rows weigh ``churn_weight``, by default the weight that balances the classes, and the
-    others weigh 1. ``concurrent_fits`` says how many fits share the cluster. The rows are read
-    twice, so pass a stored table.
+    rows: DataFrame
+    features: tuple[str, ...]
+    balancing_weight: float
+
+    def fit(self, params: BoostingParams, churn_weight: float | None = None) -> Booster:
+        """Fit binary boosted trees; see :func:`train_gbt`."""
+        if params.features != self.features:
+            raise ValueError(f"these examples hold the features {self.features}")
+        weight = self.balancing_weight if churn_weight is None else churn_weight
+        # With churn rows only, the balancing weight is 0 and would leave nothing to fit.
+        class_weight = F.when(F.col("churn") == 1, weight or 1.0).otherwise(1.0)
+        # With a checkpoint folder, a lost executor costs ten trees at most.
+        ensure_checkpoint_dir(self.rows.sparkSession)
+        ensemble = _estimator(params).fit(self.rows.withColumn("_weight", class_weight))
+        return Booster(ensemble, self.features, ensemble.getNumTrees)
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """Keep the rows on the executors while several fits read them."""
+        try:
+            self.rows.persist().count()
+            yield self
+        finally:
+            self.rows.unpersist()
+
+
+def prepare_examples(labelled: DataFrame, features: Sequence[str]) -> Examples:
+    """Count the classes and lay the rows out. They are read twice, so pass a stored table.
+
+    MLlib samples rows by their place in a partition. Partition and place therefore follow from the
+    rows alone, never from the cores or from other fits. So one seed gives one model on any cluster,
+    and a lost partition comes back the same.
     """
     balance = class_balance(labelled).first()
     row_count = balance.pos + balance.neg
     if row_count == 0:
         raise ValueError("there are no labelled rows to train on")
-    if churn_weight is None:
-        churn_weight = balance.scale_pos_weight
-    # With churn rows only, the balancing weight is 0 and would leave nothing to fit.
-    class_weight = F.when(F.col("churn") == 1, churn_weight or 1.0).otherwise(1.0)
-
-    # The scope also sets the checkpoint folder, so a lost executor costs ten trees at most.
-    with scratch_scope(labelled.sparkSession):
-        examples, example_count = _examples(labelled, row_count, params)
-        # MLlib pairs rows with their residuals and samples by position. A fixed order keeps those
-        # right when a lost partition is computed again, and makes the fit repeatable.
-        tasks = _task_count(labelled.sparkSession, example_count, concurrent_fits)
-        ordered = (
-            examples.repartition(tasks, *params.features)
-            .sortWithinPartitions(examples.columns)
-            .withColumn("_weight", F.col("rows") * class_weight)
-        )
-        ensemble = _estimator(params).fit(_assemble(ordered, params.features))
-    return Booster(ensemble, params.features, ensemble.getNumTrees)
+    ordered = (
+        labelled.select(*features, "churn")
+        .repartition(_task_count(row_count), *features)
+        .sortWithinPartitions(*features, "churn")
+    )
+    rows = _assemble(ordered, features).select("_features", "churn")
+    return Examples(rows, tuple(features), balance.scale_pos_weight)
 
 
-def _examples(labelled: DataFrame, row_count: int, params: BoostingParams) -> tuple[DataFrame, int]:
-    """Training examples, each with the number of ``rows`` it stands for, and how many there are.
+def train_gbt(
+    labelled: DataFrame, params: BoostingParams = DEFAULT_PARAMS, churn_weight: float | None = None
+) -> Booster:
+    """Fit binary boosted trees to ``churn``, on all rows and by the same method at every size.
 
-    In a large table, the rows of one cell share no more examples than a leaf needs rows. A leaf
-    then has enough examples exactly if it has enough rows, and every row keeps its full weight.
+    Churn rows weigh ``churn_weight``, by default the weight that balances the classes, and the
+    others weigh 1.
     """
-    if row_count < params.condense_from:
-        return labelled.select(*params.features, "churn", F.lit(1.0).alias("rows")), row_count
-    bands = quantile_bands(labelled, row_count, params.features, params.max_bins, params.seed)
-    copies = F.least("rows", F.lit(params.min_rows_per_leaf)).cast("int")
-    cells, example_count = stored_with(condense(labelled, bands), F.sum(copies))
-    shares = F.array_repeat(F.col("rows") / copies, copies)
-    return cells.withColumn("rows", F.explode(shares)), example_count
+    return prepare_examples(labelled, params.features).fit(params, churn_weight)
 
 
 def _estimator(params: BoostingParams) -> GBTClassifier:
@@ -164,8 +171,7 @@ def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
 
 
-def _task_count(spark: SparkSession, rows: int, concurrent_fits: int) -> int:
+def _task_count(rows: int) -> int:
     """As many tasks as shorten a pass: past the square root, scheduling outweighs the gain."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    worthwhile = math.isqrt(rows // TASK_OVERHEAD_ROWS)
-    return max(min(cores, worthwhile), math.ceil(rows / MAX_ROWS_PER_TASK))
+    worthwhile = min(math.isqrt(rows // TASK_OVERHEAD_ROWS), MAX_TASKS_FOR_FEW_ROWS)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -7,6 +7,9 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 
 from ebbtide.jobs.modelling import ModelStore, TrainingSet, score_current
 from ebbtide.model import early_stopping, explain, permutation, tuning
@@ -15,9 +18,11 @@ from ebbtide.model.early_stopping import RoundScore
 from ebbtide.operators.features import calendar_features, feature_names
 from ebbtide.operators.labels import ChurnRule
 from ebbtide.operators.predictions import prediction_table
+from ebbtide.sources.scratch import stored
 from tests.support import assert_same_rows, brute_ap, brute_auc, daily_table, day, rows, table
 
 SMALL = BoostingParams(rounds=5, max_depth=3)
+TWO_FEATURES = replace(SMALL, features=("a", "b"), rounds=3)
 FEATURES = feature_names()
 SHAPLEY_COLUMNS = [explain.shapley_column(feature) for feature in FEATURES]
 
@@ -47,6 +52,13 @@ def folded(data):
     return data.folded(k=3)
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """Enough rows for several partitions, with many more distinct values than a tree has bins."""
+    columns = "id AS a", "sin(id) AS b", "int(id % 2) AS fold"
+    return stored(spark.range(40_000).selectExpr(*columns, "int(sin(id) > cos(id * id)) AS churn"))
+
+
 @pytest.fixture(scope="module")
 def model(data):
     return data.fit(SMALL)
@@ -79,22 +91,40 @@ def test_a_fit_does_not_depend_on_how_its_input_is_laid_out(model, data):
     assert rows(refitted.score(data.matrix)) == rows(model.booster.score(data.matrix))
 
 
-def test_condensed_rows_give_the_same_trees(spark):
-    draw = random.Random(9)
-    cells = [(int(draw.expovariate(0.7)), draw.randrange(4)) for _ in range(6000)]
-    data = [(a, b, 7, int(draw.random() < (1 + a + b % 2) / 12)) for a, b in cells]
-    labelled = table(spark, data, "a int, b int, constant int, churn int")
-    params = replace(SMALL, features=("a", "b", "constant"), row_fraction=1.0, max_depth=4)
-    plain, condensed = (
-        train_gbt(labelled, replace(params, condense_from=limit)) for limit in (10_000, 0)
-    )
-    assert_same_rows(rows(condensed.score(labelled)), rows(plain.score(labelled)))
+def test_the_estimator_gets_every_row_unaltered(many_rows, monkeypatch):
+    given, fit = [], GBTClassifier.fit
 
+    def watching(estimator, examples):
+        given.extend(rows(examples, vector_to_array(examples["_features"]), "churn", "_weight"))
+        return fit(estimator, examples)
 
-def test_a_condensed_fit_finds_the_signal_in_continuous_features(folded):
-    training, held_out = tuning.hold_out(folded, 0)
-    booster = train_gbt(training, replace(SMALL, max_bins=8, condense_from=0))
-    assert brute_auc(pairs(booster.score(held_out))) > 0.9
+    monkeypatch.setattr(GBTClassifier, "fit", watching)
+    train_gbt(many_rows, TWO_FEATURES, churn_weight=3)
+    assert given == [([a, b], churn, 1 + 2 * churn) for a, b, _, churn in rows(many_rows)]
+
+
+def test_a_fit_does_not_depend_on_the_cores(many_rows, monkeypatch):
+    def scores_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return rows(train_gbt(many_rows, TWO_FEATURES).score(many_rows))
+
+    assert_same_rows(scores_with(1), scores_with(64))
+
+
+def test_a_search_prepares_each_fold_once_and_does_not_depend_on_parallelism(
+    many_rows, monkeypatch
+):
+    prepared, prepare = [], tuning.prepare_examples
+    monkeypatch.setattr(tuning, "prepare_examples", lambda *a: prepared.append(a) or prepare(*a))
+    grid = tuning.parameter_grid(TWO_FEATURES, max_depth=(2, 3))
+    alone, together = (tuning.grid_search_auc(many_rows, grid, 2, fits).scores for fits in (1, 4))
+    assert_same_rows(rows(alone), rows(together))
+    assert len(prepared) == 2 + 2
+
+
+def test_fits_run_one_by_one_if_their_rows_fill_the_cache(many_rows, monkeypatch):
+    monkeypatch.setattr(tuning, "CACHED_ROWS_PER_CORE", 1)
+    assert tuning._affordable_fits(many_rows) == 1
 
 
 def test_a_higher_churn_weight_raises_the_scores(data):
