@@ -17,6 +17,8 @@ from ebbtide.streaming.daily_table import DailyTable
 from ebbtide.streaming.silver import Silver
 from ebbtide.streaming.sinks import finish, for_each_batch
 
+REFRESH_FILES_PER_BATCH = 5_000
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -75,13 +77,20 @@ class Lakehouse:
         self.bronze.load(landing, files_per_batch)
         return self._load(self.silver, self.bronze.stream(files_per_batch))
 
-    def full_refresh(self, bronze: DataFrame | None = None) -> str:
+    def full_refresh(
+        self, bronze: DataFrame | None = None, files_per_batch: int = REFRESH_FILES_PER_BATCH
+    ) -> str:
         """Rebuild the silver and daily tables from all of bronze, and return the run's id.
 
-        Use it after the quality rules change. ``bronze`` is a stream to read in place of this
+        Use it after the quality rules change. Readers see the old tables until it ends, and after
+        a failure it resumes at its last batch. ``bronze`` is a stream to read in place of this
         lakehouse's own bronze table, which is never modified.
         """
-        return self._load(self.silver.reset(), self.bronze.stream() if bronze is None else bronze)
+        rebuilt = self.silver.successor()
+        lines = self.bronze.stream(files_per_batch) if bronze is None else bronze
+        run_id = self._load(rebuilt, lines)
+        rebuilt.activate()
+        return run_id
 
     def rebuild_labels(self) -> DataFrame:
         """Replace the patched, feature and retention tables, and return the last."""

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,6 +50,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a new name, and remove it again if the block succeeds."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    yield folder
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, location = locate(spark, path)

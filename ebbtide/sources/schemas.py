@@ -8,6 +8,7 @@ CLEAN = (
 )
 QUARANTINE = f"{CLEAN}, dq_reason string"
 LABEL_REVISIONS = f"{DAILY}, min_views_future bigint, threshold double, churn int, revision int"
+SPANS = "domain_code string, start_date date, end_date date"
 RULE_COUNTS = "run_id string, batch_id bigint, rule string, passed bigint, failed bigint"
 DAILY_RULE_COUNTS = "ingest_date date, rule string, passed bigint, failed bigint"
 

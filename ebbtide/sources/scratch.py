@@ -33,7 +33,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = f"file:{tempfile.mkdtemp(prefix='ebbtide-')}"
     if not context.getCheckpointDir():
@@ -50,18 +50,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's scratch tables in one new folder, and remove it if the block succeeds.
 
-    DataFrames that read those tables must not be used afterwards. After a failure the folder
-    stays, because an interrupted merge is completed from it.
+    DataFrames that read those tables must not be used afterwards.
     """
-    folder = new_folder(spark, "scope")
-    files.make_folder(spark, folder)
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-    file_system, location = files.locate(spark, folder)
-    file_system.delete(location, True)
+    parent = _scope.get() or ensure_checkpoint_dir(spark)
+    with files.working_folder(spark, parent, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -56,6 +56,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """A snapshot of a table. With a schema, partition columns keep their declared place."""
+    path = _current(spark, path)
     if schema is None:
         return spark.read.parquet(path)
     schema = _struct(schema)
@@ -64,7 +65,7 @@ def scan_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
 
 def scan_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A snapshot of a table that counts as empty until it is first written."""
-    if files.exists(spark, path):
+    if files.exists(spark, _current(spark, path)):
         return scan_table(spark, path, schema)
     return empty_table(spark, schema)
 
@@ -92,7 +93,7 @@ def scan_stream(
 
 def stored_dates(spark: SparkSession, path: str) -> list[dt.date]:
     """The dates that a date-partitioned table has folders for."""
-    names = files.matching_names(spark, path, f"{DATE_PARTITION}=*")
+    names = files.matching_names(spark, _current(spark, path), f"{DATE_PARTITION}=*")
     return [dt.date.fromisoformat(name.partition("=")[2]) for name in names]
 
 
@@ -100,7 +101,7 @@ def scan_dates(
     spark: SparkSession, path: str, schema: Schema, dates: Iterable[dt.date]
 ) -> DataFrame:
     """Some dates of a date-partitioned table, without listing the files of the others."""
-    schema = _struct(schema)
+    schema, path = _struct(schema), _current(spark, path)
     present = sorted(set(dates).intersection(stored_dates(spark, path)))
     if not present:
         return empty_table(spark, schema)
@@ -111,14 +112,34 @@ def scan_dates(
 def replace_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
 ) -> None:
-    """Replace a whole table.
+    """Replace a whole table, which keeps its old rows until all new ones are written.
+
+    The new version is written to a hidden standby folder beside the table, and the two then change
+    places, so the standby holds the version before. ``df`` may read the table that it replaces.
 
     Rebalancing gives a small partition one file and spreads a hot one over several tasks. It
     costs a shuffle, which is wasted if all rows belong to one partition.
     """
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
-    _overwrite(df, path, partition_by, "static")
+    spark, (standby, outgoing) = df.sparkSession, _siblings(path)
+    finish_swap(spark, path)
+    _check_is_table(spark, path)
+    _overwrite(df, standby, partition_by, "static")
+    if files.exists(spark, path):
+        files.rename(spark, path, outgoing)
+        finish_swap(spark, path)
+    else:
+        files.rename(spark, standby, path)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a replacement whose renames have begun. Every writer of a table does this first."""
+    standby, outgoing = _siblings(path)
+    if files.exists(spark, outgoing):
+        if not files.exists(spark, path):
+            files.rename(spark, standby, path)
+        files.rename(spark, outgoing, standby)
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -136,14 +157,16 @@ def materialize_all(root: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def replace_partitions(df: DataFrame, path: str, partition: str = DATE_PARTITION) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others untouched."""
+    finish_swap(df.sparkSession, path)
     _overwrite(df.hint("rebalance", partition), path, [partition], "dynamic")
 
 
 def empty_dates(spark: SparkSession, path: str, schema: Schema, dates: Iterable[dt.date]) -> None:
     """Replace the given dates of a date-partitioned table by partitions without rows."""
     no_rows = empty_table(spark, schema).drop(DATE_PARTITION)
+    finish_swap(spark, path)
     for date in dates:
-        replace_table(no_rows, _date_folder(path, date))
+        _overwrite(no_rows, _date_folder(path, date), (), "static")
 
 
 def publish_table(df: DataFrame, path: str, merge_schema: bool = True) -> DataFrame:
@@ -153,6 +176,7 @@ def publish_table(df: DataFrame, path: str, merge_schema: bool = True) -> DataFr
     had stay as nulls, so that existing dashboards keep working.
     """
     spark = df.sparkSession
+    finish_swap(spark, path)
     if merge_schema and files.matching_names(spark, path, _VISIBLE):
         old_columns = empty_table(spark, scan_table(spark, path).schema)
         df = old_columns.unionByName(df, allowMissingColumns=True)
@@ -163,10 +187,28 @@ def _date_folder(path: str, date: dt.date) -> str:
     return f"{path}/{DATE_PARTITION}={date.isoformat()}"
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], extent: str) -> None:
-    """Overwrite a table, but nothing else that a mistaken path may point at."""
-    names = files.matching_names(df.sparkSession, path, _VISIBLE)
+def _siblings(path: str) -> tuple[str, str]:
+    """A table's standby folder, and the name that its old version has during a swap."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f".{name}.standby"), posixpath.join(parent, f".{name}.outgoing")
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    """Where to read a table: in its place, unless its writer stopped in the middle of a swap."""
+    if files.exists(spark, path):
+        return path
+    _, outgoing = _siblings(path)
+    return outgoing if files.exists(spark, outgoing) else path
+
+
+def _check_is_table(spark: SparkSession, path: str) -> None:
+    """Refuse to replace anything else that a mistaken path may point at."""
+    names = files.matching_names(spark, path, _VISIBLE)
     if others := [name for name in names if not _TABLE_ENTRY.fullmatch(name)]:
         raise FileExistsError(f"{path} is not a Parquet table: it holds {others[0]}")
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], extent: str) -> None:
+    _check_is_table(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", extent)
     writer.partitionBy(*partition_by).parquet(path)

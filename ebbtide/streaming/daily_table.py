@@ -5,16 +5,18 @@ The table is partitioned by ``event_date`` and has one writer at a time.
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+import posixpath
+from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.operators.series import daily_rollup
+from ebbtide.functions.dates import each_day
+from ebbtide.operators.series import VIEWS, daily_rollup, key_span
 from ebbtide.sources import files, schemas, tables
-from ebbtide.sources.scratch import new_folder, scratch_scope, stored_with
+from ebbtide.sources.scratch import broadcast_if_small, stored_with
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,21 @@ class DailyBatch:
         sums, dates = stored_with(daily_rollup(clean), F.collect_set("event_date"))
         return cls(sums, sorted(dates))
 
+    def extend(self, spans: DataFrame) -> DataFrame:
+        """The ``start_date`` and ``end_date`` of the batch's domains, given their earlier spans.
+
+        The earlier dates stay as ``old_start`` and ``old_end``, which are null for a new domain,
+        and the batch's own are ``batch_start`` and ``batch_end``.
+        """
+        span = ("domain_code", "start_date", "end_date")
+        arrived = key_span(self.sums).select(*span).toDF("domain_code", "batch_start", "batch_end")
+        known = spans.select(*span).toDF("domain_code", "old_start", "old_end")
+        return (
+            arrived.join(known, "domain_code", "left")
+            .withColumn("start_date", F.least("old_start", "batch_start"))
+            .withColumn("end_date", F.greatest("old_end", "batch_end"))
+        )
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -50,36 +67,55 @@ class DailyTable:
         """The rows of some dates."""
         return tables.scan_dates(self.spark, self.path, schemas.DAILY, dates)
 
+    def excerpt(self, windows: DataFrame, may_have_row: Column | bool = True) -> DataFrame:
+        """Each listed domain's rows from its ``first_day`` to its ``last_day``, which both get one.
+
+        The result also has the other columns of ``windows``. Only dates within some window are
+        read, and of those only the ones whose ``event_date`` meets ``may_have_row``.
+        """
+        windows = broadcast_if_small(windows)
+        shapes = windows.drop("domain_code").distinct()
+        wanted = shapes.withColumn(VIEWS.date, each_day("first_day", "last_day"))
+        dates = wanted.where(F.lit(may_have_row)).agg(F.collect_set(VIEWS.date)).first()[0]
+        is_inside = F.col(VIEWS.date).between(F.col("first_day"), F.col("last_day"))
+        inside = self.read_dates(dates).join(windows, "domain_code").where(is_inside)
+        ends = windows.withColumn(VIEWS.date, F.explode(F.array("first_day", "last_day")))
+        rows = inside.unionByName(ends.withColumn(VIEWS.value, F.lit(0)))
+        per_window = replace(VIEWS, keys=tuple(windows.columns))
+        return daily_rollup(rows.repartition("domain_code"), per_window)
+
     def replace(self, daily: DataFrame) -> None:
         """Start the table afresh with these rows."""
         tables.replace_table(daily, self.path, [tables.DATE_PARTITION])
 
     def backfill(self, clean: DataFrame, first: dt.date, last: dt.date) -> None:
         """Recompute the dates from ``first`` to ``last`` out of valid rows. Repeating is safe."""
+        self.recompute(clean, {first + dt.timedelta(n) for n in range((last - first).days + 1)})
+
+    def recompute(self, clean: DataFrame, dates: set[dt.date]) -> None:
+        """Replace these dates by the sums of the valid rows on them, even if there are none."""
         self._finish_pending()
-        batch = DailyBatch.of(clean.where(F.col("event_date").between(first, last)))
+        batch = DailyBatch.of(clean.where(F.col("event_date").isin(sorted(dates))))
         tables.replace_partitions(batch.sums, self.path)
         untouched = set(tables.stored_dates(self.spark, self.path)).difference(batch.dates)
-        outdated = [date for date in untouched if first <= date <= last]
-        tables.empty_dates(self.spark, self.path, schemas.DAILY, outdated)
+        tables.empty_dates(self.spark, self.path, schemas.DAILY, untouched & dates)
 
     def merge(self, batch: DailyBatch, batch_id: str) -> None:
         """Add a batch to the stored counts, exactly once per ``batch_id``.
 
-        Only the batch's dates are read and rewritten. Their new content is written aside and noted
-        as pending before any partition changes, so after a crash the same content is put in place
-        again instead of being added twice.
+        Only the batch's dates are read and rewritten. Their new content is written aside, within
+        the table's own folder, and noted as pending before any partition changes. So after a crash
+        the same content is put in place again instead of being added twice.
         """
         self._finish_pending()
         note = f"{self._notes}/batch-{quote(batch_id, safe='')}"
         if files.exists(self.spark, note + _DONE):
             log.info("batch %s is already part of %s", batch_id, self.path)
             return
-        with scratch_scope(self.spark):
+        with files.working_folder(self.spark, self._notes, "rows") as aside:
             merged = daily_rollup(self.read_dates(batch.dates).unionByName(batch.sums))
-            aside = new_folder(self.spark, "merge")
-            merged.write.parquet(aside)
-            files.create_text(self.spark, note + _PENDING, aside)
+            merged.write.mode("append").parquet(aside)
+            files.create_text(self.spark, note + _PENDING, posixpath.basename(aside))
             self._finish_pending()
 
     @property
@@ -87,9 +123,10 @@ class DailyTable:
         return f"{self.path}/_merges"
 
     def _finish_pending(self) -> None:
+        tables.finish_swap(self.spark, self.path)
         for name in files.matching_names(self.spark, self._notes, f"*{_PENDING}"):
             note = f"{self._notes}/{name.removesuffix(_PENDING)}"
             aside = files.read_text(self.spark, note + _PENDING)
-            merged = tables.scan_table(self.spark, aside, schemas.DAILY)
+            merged = tables.scan_table(self.spark, f"{self._notes}/{aside}", schemas.DAILY)
             tables.replace_partitions(merged, self.path)
             files.rename(self.spark, note + _PENDING, note + _DONE)

@@ -19,7 +19,7 @@ from ebbtide.operators.parsing import with_event_date
 from ebbtide.sources import schemas, tables
 from ebbtide.sources.scratch import scratch_scope
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
-from ebbtide.streaming.sinks import for_each_batch, state_partitions
+from ebbtide.streaming.sinks import for_each_batch, with_state_stores
 
 MONITOR_STATE_PARTITIONS = 4
 
@@ -85,11 +85,11 @@ def monitor_quality(
 
     The state is one row per calendar day, so it can stay in the state store for good.
     """
+    rows = with_state_stores(rows, MONITOR_STATE_PARTITIONS)
     dated = rows.withColumn("ingest_date", utc_date("ingested_at"))
     counts = quality.expectation_metrics(dated, rules, by=["ingest_date"])
 
     def store(current: DataFrame, _: int) -> None:
         tables.replace_table(current, path)
 
-    with state_partitions(rows.sparkSession, MONITOR_STATE_PARTITIONS):
-        return for_each_batch(counts, store, progress, every, output_mode="complete")
+    return for_each_batch(counts, store, progress, every, output_mode="complete")

@@ -1,32 +1,33 @@
 """The silver tables: parsed lines, divided into clean and quarantined ones."""
 
-import logging
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.operators import quality
 from ebbtide.operators.parsing import parse_bronze, stamp_run
 from ebbtide.sources import files, schemas, tables
-from ebbtide.streaming.sinks import POLL_SECONDS, append_stream, finish, running
-
-log = logging.getLogger(__name__)
+from ebbtide.streaming.sinks import append_stream, finish, finish_each, for_each_batch, running
 
 CLEAN_TABLE = "clean"
-_GENERATION = "generation-"
+_GENERATION, _BUILDING = "generation-", "building-"
+
+
+def _numbers(spark: SparkSession, root: str, prefix: str) -> set[int]:
+    names = files.matching_names(spark, root, f"{prefix}*")
+    return {int(name.removeprefix(prefix)) for name in names}
 
 
 @dataclass(frozen=True)
 class Silver:
     """One generation of the silver tables and of the progress that belongs to them.
 
-    Tables and progress are only consistent together, so a reset starts a new generation in a new
-    folder. Earlier generations are never read again and can be removed by hand.
+    Tables and progress are only consistent together, so a rebuild fills a new generation in a new
+    folder, which readers see once it is activated. Earlier ones can then be removed by hand.
     """
 
     spark: SparkSession
@@ -38,17 +39,28 @@ class Silver:
     def current(
         cls, spark: SparkSession, root: str, rules: Sequence[quality.Rule] = quality.RULES
     ) -> Self:
-        """The latest generation below ``root``."""
-        names = files.matching_names(spark, root, f"{_GENERATION}*")
-        generations = (int(name.removeprefix(_GENERATION)) for name in names)
-        return cls(spark, root, max(generations, default=0), rules)
-
-    def reset(self) -> Self:
-        """Start the next generation: empty tables that will read bronze from its start."""
-        fresh = replace(self, generation=self.current(self.spark, self.root).generation + 1)
-        files.make_folder(self.spark, fresh.path("progress"))
+        """The latest generation below ``root`` that is not still being built."""
+        complete = _numbers(spark, root, _GENERATION) - _numbers(spark, root, _BUILDING)
+        return cls(spark, root, max(complete, default=0), rules)
+
+    def successor(self) -> Self:
+        """A generation that reads bronze from its start, and is hidden until it is activated.
+
+        An unfinished one is taken up again if it was begun with the same rules.
+        """
+        begun = _numbers(self.spark, self.root, _BUILDING)
+        latest = replace(self, generation=max({self.generation, *begun}))
+        rules = repr(list(self.rules))
+        if latest != self and files.read_text(self.spark, latest._marker) == rules:
+            return latest
+        fresh = replace(self, generation=latest.generation + 1)
+        files.create_text(self.spark, fresh._marker, rules)
         return fresh
 
+    def activate(self) -> None:
+        """Make a successor the current generation, in one rename."""
+        files.rename(self.spark, self._marker, self.path("rules.txt"))
+
     def path(self, name: str) -> str:
         """The location of one of this generation's tables or folders."""
         return f"{self.root}/{_GENERATION}{self.generation:06d}/{name}"
@@ -60,16 +72,11 @@ class Silver:
 
     def load_clean(self, bronze: DataFrame, run_id: str) -> None:
         """Append the new valid rows, and record how many rows passed and failed each rule."""
-        parsed = stamp_run(parse_bronze(bronze), run_id)
-        counted = parsed.observe("rules", *quality.rule_counters(self.rules))
-        query = append_stream(
-            quality.keep_valid(counted, self.rules),
-            self.path(CLEAN_TABLE),
-            self.path("progress/clean"),
-            [tables.DATE_PARTITION],
-        )
-        with running(query):
-            self._record_rule_counts(query, run_id)
+        parsed = parse_bronze(bronze)
+        valid = quality.keep_valid(stamp_run(parsed, run_id), self.rules)
+        path, progress = self.path(CLEAN_TABLE), self.path("progress/clean")
+        with running(self._start_rule_counts(parsed, run_id)) as counts:
+            finish_each(append_stream(valid, path, progress, [tables.DATE_PARTITION]), counts)
 
     def load_quarantine(self, bronze: DataFrame, run_id: str) -> None:
         """Append the new rows that break a rule, whatever the clean load has done so far."""
@@ -96,43 +103,20 @@ class Silver:
         """Passed and failed rows per run, batch and rule."""
         return tables.scan_if_present(self.spark, self.path("rule_counts"), schemas.RULE_COUNTS)
 
+    @property
+    def _marker(self) -> str:
+        return f"{self.root}/{_BUILDING}{self.generation:06d}"
+
     def _start_quarantine(self, bronze: DataFrame, run_id: str) -> StreamingQuery:
         rows = quality.quarantine(stamp_run(parse_bronze(bronze), run_id), self.rules)
         return append_stream(rows, self.path("quarantine"), self.path("progress/quarantine"))
 
-    def _record_rule_counts(self, query: StreamingQuery, run_id: str) -> None:
-        """Store the counts of finished batches until the stream ends or fails.
+    def _start_rule_counts(self, parsed: DataFrame, run_id: str) -> StreamingQuery:
+        """Count under saved progress of its own. A batch that comes again replaces its counts."""
 
-        Spark remembers only the latest batches, so a long load cannot leave this to the end. If
-        the application is killed, the counts of its last few seconds are lost, but no rows are.
-        """
-        last_batch, is_active = -1, True
-        while is_active:
-            # A failure is raised again when the caller waits for the stream.
-            with suppress(StreamingQueryException):
-                query.awaitTermination(POLL_SECONDS)
-            is_active = query.isActive
-            finished = {
-                progress.batchId: progress.observedMetrics["rules"]
-                for progress in query.recentProgress
-                if progress.batchId > last_batch and "rules" in progress.observedMetrics
-            }
-            if finished:
-                self._append_rule_counts(run_id, finished)
-                last_batch = max(finished)
-
-    def _append_rule_counts(self, run_id: str, counts_by_batch: Mapping[int, Row]) -> None:
-        log.info("rows that passed each rule, by batch: %s", counts_by_batch)
-        rows = [
-            {
-                "run_id": run_id,
-                "batch_id": batch_id,
-                "rule": rule.name,
-                "passed": counts[rule.name],
-                "failed": counts["row_count"] - counts[rule.name],
-            }
-            for batch_id, counts in counts_by_batch.items()
-            for rule in self.rules
-        ]
-        table = tables.small_table(self.spark, rows, schemas.RULE_COUNTS)
-        table.coalesce(1).write.mode("append").parquet(self.path("rule_counts"))
+        def record(rows: DataFrame, batch_id: int) -> None:
+            counts = stamp_run(quality.expectation_metrics(rows, self.rules), run_id)
+            numbered = counts.withColumn("batch_id", F.lit(batch_id))
+            tables.replace_partitions(numbered, self.path("rule_counts"), "batch_id")
+
+        return for_each_batch(parsed, record, self.path("progress/rule_counts"))

@@ -4,10 +4,12 @@ Every stream saves its progress in a folder and resumes from there. By default i
 available and stops; with an interval in ``every``, such as ``"5 minutes"``, it keeps running.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 POLL_SECONDS = 5
@@ -37,18 +39,21 @@ def for_each_batch(
     return _writer(stream, progress, every).outputMode(output_mode).foreachBatch(handle).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that start in the block this many state stores.
+def with_state_stores(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session of its own, in which its aggregates keep this many state stores.
 
     A stream otherwise keeps one store per shuffle partition, and commits each on every batch.
     """
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: count}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager
@@ -72,6 +77,18 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def finish_each(*queries: StreamingQuery) -> None:
+    """Let each of some independent streams get as far as it can, and then raise any failure."""
+    try:
+        for query in queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        finish(*queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _writer(stream: DataFrame, progress: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
