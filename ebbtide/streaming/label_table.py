@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators.labels import DEFAULT_RULE, FUTURE_MIN, ChurnRule, label_days
-from ebbtide.operators.series import VIEWS, daily_rollup, key_span
+from ebbtide.operators.series import VIEWS, key_span
 from ebbtide.sources import files, schemas, tables
-from ebbtide.sources.scratch import broadcast_if_small
+from ebbtide.sources.scratch import stored
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
 
 _COLUMNS = [*VIEWS.columns, FUTURE_MIN, "threshold", "churn"]
+_SPAN = ["domain_code", "start_date", "end_date"]
 
 
 def _as_revision(labels: DataFrame, revision: int) -> DataFrame:
@@ -25,6 +26,9 @@ class LabelTable:
     Late rows and returning domains change a few labels on almost every date, so replacing
     partitions would rewrite the whole history each time. Instead a day's latest revision wins,
     and after ``max_revisions`` the table is rebuilt to keep reading it cheap.
+
+    A small table beside the labels holds each domain's first and last day, so that a refresh can
+    tell which dates it needs without reading the history. It is always written after the labels.
     """
 
     daily: DailyTable
@@ -43,47 +47,49 @@ class LabelTable:
         """Label the whole daily table afresh."""
         labels = label_days(self.daily.read(), self.rule)
         tables.replace_table(_as_revision(labels, 0), self.path, ["revision"], rebalance=False)
+        tables.replace_table(key_span(self.daily.read()).select(_SPAN), self._spans_path)
 
     def refresh(self, batch: DailyBatch) -> None:
         """Revise the labels that a merged batch can affect."""
         spark = self.daily.spark
         revision = len(files.matching_names(spark, self.path, "revision=*"))
-        is_complete = files.exists(spark, f"{self.path}/_SUCCESS")
-        if is_complete and revision <= self.max_revisions:
-            revised = _as_revision(self._affected_labels(batch), revision)
-            revised.write.mode("append").partitionBy("revision").parquet(self.path)
-        else:
+        is_complete = revision > 0 and files.exists(spark, self._spans_path)
+        if not is_complete or revision > self.max_revisions:
             self.rebuild()
-
-    def _affected_labels(self, batch: DailyBatch) -> DataFrame:
-        daily, day = self.daily.read(), F.col(VIEWS.date)
-        ranges = broadcast_if_small(self._affected_ranges(daily, batch))
-        # Of the rows that these labels do not read, it only matters that there are any. They are
-        # moved to the day just outside, where they add up to one row before the shuffle.
-        before = F.date_sub("since", self.rule.baseline_days + 1)
-        after = F.date_add("until", self.rule.horizon + 1)
-        nearby = daily.join(ranges, "domain_code").withColumn(
-            VIEWS.date, F.least(F.greatest(day, before), after)
+            return
+        spans = tables.scan_table(spark, self._spans_path, schemas.SPANS)
+        extended = stored(batch.extend(spans))
+        revised = _as_revision(self._affected_labels(extended), revision)
+        revised.write.mode("append").partitionBy("revision").parquet(self.path)
+        others = spans.join(extended, "domain_code", "left_anti")
+        tables.replace_table(others.union(extended.select(_SPAN)), self._spans_path)
+
+    @property
+    def _spans_path(self) -> str:
+        return f"{self.path}_spans"
+
+    def _affected_labels(self, extended: DataFrame) -> DataFrame:
+        """The labels ``since`` and ``until`` the days that the rule reaches from changed counts.
+
+        A batch beyond a domain's span also turns the pause before it into days of 0 views. They
+        are labelled, but need not be read.
+        """
+        back, ahead, day = self.rule.baseline_days, self.rule.horizon, F.col(VIEWS.date)
+        # If the batch and the old span do not overlap, these two dates enclose the pause.
+        earlier_end = F.least("batch_end", "old_end")
+        later_start = F.greatest("batch_start", "old_start")
+        since = F.date_sub(F.least("batch_start", earlier_end), ahead)
+        until = F.date_add(F.greatest("batch_end", later_start), back)
+        windows = extended.select(
+            "domain_code",
+            since.alias("since"),
+            until.alias("until"),
+            F.greatest("start_date", F.date_sub(since, back)).alias("first_day"),
+            F.least("end_date", F.date_add(until, ahead)).alias("last_day"),
+            earlier_end.alias("pause_after"),
+            later_start.alias("pause_before"),
         )
+        is_pause = (day > F.col("pause_after")) & (day < F.col("pause_before"))
         with_range = replace(VIEWS, keys=(*VIEWS.keys, "since", "until"))
-        labels = label_days(daily_rollup(nearby, with_range), self.rule, with_range)
+        labels = label_days(self.daily.excerpt(windows, ~is_pause), self.rule, with_range)
         return labels.where(day.between(F.col("since"), F.col("until")))
-
-    def _affected_ranges(self, daily: DataFrame, batch: DailyBatch) -> DataFrame:
-        """For each domain of the batch, the dates ``since`` and ``until`` which labels can change.
-
-        A row that extends a span turns the days up to its nearest neighbour into zero days, so the
-        effect reaches to the rows on either side of the batch, and from there by the rule.
-        """
-        day = F.col(VIEWS.date)
-        arrived = key_span(batch.sums).select("domain_code", "start_date", "end_date")
-        previous = F.coalesce(F.max(F.when(day < F.col("start_date"), day)), F.min("start_date"))
-        following = F.coalesce(F.min(F.when(day > F.col("end_date"), day)), F.max("end_date"))
-        return (
-            daily.join(broadcast_if_small(arrived), "domain_code")
-            .groupBy("domain_code")
-            .agg(
-                F.date_sub(previous, self.rule.horizon).alias("since"),
-                F.date_add(following, self.rule.baseline_days).alias("until"),
-            )
-        )
