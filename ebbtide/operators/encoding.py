@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import emit_rows
 from ebbtide.operators.ordering import GlobalOrder
-from ebbtide.sources.scratch import stored
+from ebbtide.sources.scratch import broadcast_if_small, stored
 
 NULL_LABEL = "None"
 
@@ -35,14 +35,17 @@ def label_dictionary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def encode_labels(
     df: DataFrame, columns: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace text columns by their ids; return the result and its :func:`label_dictionary`."""
+    """Replace text columns by their ids; return the result and its :func:`label_dictionary`.
+
+    Each column's ids are measured on their own, so only a column with very many costs a shuffle.
+    """
     columns = columns or _text_columns(df)
     dictionary = stored(label_dictionary(df, columns))
     for name in columns:
         ids = dictionary.where(F.col("column_name") == name).select(
             F.col("label").alias("_label"), F.col("label_id").alias("_id")
         )
-        joined = df.withColumn("_label", _label(name)).join(ids, "_label")
+        joined = df.withColumn("_label", _label(name)).join(broadcast_if_small(ids), "_label")
         df = joined.withColumn(name, F.col("_id")).select(df.columns)
     return df, dictionary
 

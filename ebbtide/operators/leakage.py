@@ -1,7 +1,11 @@
 """Leakage: columns that predict the label suspiciously well on their own."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ebbtide.functions.columns import emit_rows
 from ebbtide.operators.labels import looks_ahead
@@ -12,14 +16,21 @@ from ebbtide.operators.series import VIEWS, Series
 def leakage_report(features: DataFrame, series: Series = VIEWS) -> DataFrame:
     """The exact ROC-AUC of each column of the feature table, taking lower values as higher risk.
 
-    ``row_count`` counts the rows on which the column is not null; only those are ranked.
+    ``row_count`` counts the rows on which the column is not null; only those are ranked. Integers
+    are ranked apart from the rest, since doubles would make the largest ones tie.
     """
     columns = [name for name in features.columns if name not in (*series.identity, "churn")]
-    scores = emit_rows(
-        {"column_no": number, "risk_score": -F.col(name).cast("double")}
-        for number, name in enumerate(columns)
+    scores_by_type = defaultdict(list)
+    for number, name in enumerate(columns):
+        is_integer = isinstance(features.schema[name].dataType, IntegralType)
+        value = F.col(name).cast("long" if is_integer else "double")
+        risk = F.bitwise_not(value) if is_integer else -value
+        scores_by_type[is_integer].append({"column_no": number, "risk_score": risk})
+    rankings = (
+        ranking_metrics(features.select(emit_rows(scores), "churn").dropna(), by=["column_no"])
+        for scores in scores_by_type.values()
     )
-    measured = ranking_metrics(features.select(scores, "churn").dropna(), by=["column_no"])
+    measured = reduce(DataFrame.union, rankings)
     every_column = features.sparkSession.range(1).select(
         emit_rows(
             {"column_no": number, "column_name": name, "looks_ahead": looks_ahead(name)}
