@@ -1,6 +1,8 @@
 """Load page-view logs, measure engagement and predict churn."""
 
 import argparse
+import datetime as dt
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -10,13 +12,30 @@ from ebbtide.jobs import end_to_end, gold, modelling
 from ebbtide.jobs.dashboard import write_dashboard
 from ebbtide.jobs.exploration import explore
 from ebbtide.jobs.following import LiveTables
-from ebbtide.jobs.lakehouse import Lakehouse
+from ebbtide.jobs.lakehouse import REFRESH_FILES_PER_BATCH, Lakehouse
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
 from ebbtide.model.tuning import standard_grid
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD
 from ebbtide.plans.catalog import QUERIES
 from ebbtide.session import build_session
 from ebbtide.sources.scratch import scratch_scope
 
+_THRESHOLD_HELP = "score from which a day counts as churn"
+# Options of the query command. Each sets the parameter of that name, in the queries that have it.
+QUERY_OPTIONS = {
+    "root": {"help": "folder for the tables that the query stores"},
+    "database": {"help": "database for its named tables"},
+    "domain": {"help": "domain whose trend is shown"},
+    "threshold": {"type": float, "help": _THRESHOLD_HELP},
+    "first": {"type": dt.date.fromisoformat, "help": "first date of a backfill"},
+    "last": {"type": dt.date.fromisoformat, "help": "last date of a backfill"},
+    "max_delay": {
+        "type": lambda hours: dt.timedelta(hours=float(hours)),
+        "help": "hours after which a row is late",
+    },
+    "count_vanished": {"action": "store_true", "help": "count a vanished domain as churned"},
+}
+
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new files and bring every table up to date."""
@@ -26,13 +45,14 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables from all of bronze."""
     house = Lakehouse(spark, args.root)
-    house.full_refresh()
+    house.full_refresh(files_per_batch=args.files_per_batch)
     house.rebuild_labels()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge already parsed rows into daily counts, KPIs, labels and rule counts."""
-    LiveTables(spark, f"{args.root}/live").follow(args.inbox, args.every)
+    model = end_to_end.model_store(Lakehouse(spark, args.root)).load() if args.score else None
+    LiveTables(spark, f"{args.root}/live", model=model).follow(args.inbox, args.every)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,7 +68,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save the churn model, and publish its predictions."""
     house, params = Lakehouse(spark, args.root), BoostingParams(rounds=args.rounds)
-    data, store = end_to_end.training_set(house), end_to_end.model_store(house)
+    data, store = end_to_end.training_set(house), end_to_end.model_store(house, args.threshold)
     if args.tune:
         modelling.run_model(data, store, standard_grid(params))
     else:
@@ -58,18 +78,26 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score each domain's latest day with the saved model."""
     house = Lakehouse(spark, args.root)
-    modelling.score_current(house.daily.read(), end_to_end.model_store(house))
+    modelling.score_current(house.daily.read(), end_to_end.model_store(house, args.threshold))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    query = QUERIES[args.name]
+    options = {name: value for name, value in vars(args).items() if name in QUERY_OPTIONS}
+    if surplus := sorted(options.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{args.name} does not take {', '.join(map(_flag, surplus))}")
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line's grammar; ``run`` holds the chosen command's function."""
     parser = argparse.ArgumentParser(prog="ebbtide", description=__doc__)
@@ -89,14 +117,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     update, follow, train, query = (commands[run] for run in (_update, _follow, _train, _query))
     update.add_argument("landing", help="folder in which the text files arrive")
-    update.add_argument("--files-per-batch", type=int, help="save progress after this many files")
+    for command, size in ((update, None), (commands[_refresh], REFRESH_FILES_PER_BATCH)):
+        command.add_argument(
+            "--files-per-batch", type=int, default=size, help="save progress after this many files"
+        )
+    for command in (train, commands[_score]):
+        command.add_argument(
+            "--threshold", type=float, default=DEFAULT_THRESHOLD, help=_THRESHOLD_HELP
+        )
     follow.add_argument("inbox", help="folder in which Parquet files of hourly rows arrive")
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    follow.add_argument("--score", action="store_true", help="also keep the saved model's risks")
     train.add_argument("--tune", action="store_true", help="also tune, evaluate and explain")
     train.add_argument("--rounds", type=int, default=DEFAULT_PARAMS.rounds, help="number of trees")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; without it, print a preview")
+    for name, settings in QUERY_OPTIONS.items():
+        query.add_argument(_flag(name), default=argparse.SUPPRESS, **settings)
     query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
     return parser
 

@@ -7,7 +7,7 @@ depend on the order of the rows. The rule is therefore decided from exact decima
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import floor_div
@@ -26,6 +26,15 @@ def sigma_bound(value: str, sigmas: float = DEFAULT_SIGMAS) -> Column:
     return _bound(F.count(value), F.sum(value), F.sum(_square(F.col(value))), sigmas)
 
 
+def with_sigma_bound(
+    df: DataFrame, name: str, value: Column, window: WindowSpec, sigmas: float = DEFAULT_SIGMAS
+) -> DataFrame:
+    """Add the struct of :func:`sigma_bound` for the counts in each row's window."""
+    sums = {"_count": F.count(value), "_total": F.sum(value), "_squares": F.sum(_square(value))}
+    summed = df.withColumns({column: total.over(window) for column, total in sums.items()})
+    return summed.withColumn(name, _bound(*map(F.col, sums), sigmas)).drop(*sums)
+
+
 def array_sigma_bound(values: Column, sigmas: float = DEFAULT_SIGMAS) -> Column:
     """The struct of :func:`sigma_bound` for the elements of an array."""
 

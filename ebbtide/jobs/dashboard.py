@@ -1,9 +1,16 @@
-"""The small tables behind the churn dashboard."""
+"""The tables behind the churn dashboard."""
 
 from pyspark.sql import DataFrame
 
+from ebbtide.jobs import gold
+from ebbtide.jobs.modelling import ModelStore, TrainingSet, train_and_publish
+from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
 from ebbtide.operators import retention
-from ebbtide.sources.tables import materialize_all
+from ebbtide.operators.features import drop_future_columns
+from ebbtide.operators.labels import label_days
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD
+from ebbtide.sources.scratch import stored
+from ebbtide.sources.tables import materialize, materialize_all
 
 
 def write_dashboard(retention_table: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -15,3 +22,25 @@ def write_dashboard(retention_table: DataFrame, root: str) -> dict[str, DataFram
         survival_curve=retention.survival_curve(retention_table),
         cohort_matrix=retention.cohort_matrix(retention_table),
     )
+
+
+def refresh_dashboard(
+    daily: DataFrame,
+    root: str,
+    params: BoostingParams = DEFAULT_PARAMS,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Rebuild the panels and the model's outputs from one set of labels and one fit.
+
+    Returns the stored overview, which has one row per labelled domain.
+    """
+    labelled = stored(drop_future_columns(label_days(daily)))
+    write_dashboard(gold.write_retention(labelled, root), root)
+    store = ModelStore(daily.sparkSession, f"{root}/model", threshold)
+    predictions = train_and_publish(TrainingSet.from_features(labelled), store, params)
+    store.assess(predictions)
+    overview = retention.key_overview(
+        predictions.withColumnRenamed("domain_code_original", "domain_code"),
+        latest=("count_views", "risk_score", "predicted_churn"),
+    )
+    return materialize(overview, f"{root}/overview")

@@ -6,11 +6,12 @@ from ebbtide.jobs import gold
 from ebbtide.jobs.lakehouse import Lakehouse
 from ebbtide.jobs.modelling import ModelStore, TrainingSet, train_and_publish
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD
 
 
-def model_store(house: Lakehouse) -> ModelStore:
+def model_store(house: Lakehouse, threshold: float = DEFAULT_THRESHOLD) -> ModelStore:
     """Where a lakehouse keeps its models and predictions."""
-    return ModelStore(house.spark, f"{house.root}/model")
+    return ModelStore(house.spark, f"{house.root}/model", threshold)
 
 
 def training_set(house: Lakehouse) -> TrainingSet:

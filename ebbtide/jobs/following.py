@@ -4,21 +4,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.model.churn_model import ChurnModel
 from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule
 from ebbtide.sources import schemas, tables
 from ebbtide.streaming.daily_table import DailyTable
 from ebbtide.streaming.label_table import LabelTable
 from ebbtide.streaming.live import KpiTable, monitor_quality, upsert_daily
+from ebbtide.streaming.risk_table import RiskTable
 from ebbtide.streaming.sinks import finish, running
 
 
 @dataclass(frozen=True)
 class LiveTables:
-    """The tables below ``root`` that follow one stream of parsed rows."""
+    """The tables below ``root`` that follow one stream of parsed rows; risks need a ``model``."""
 
     spark: SparkSession
     root: str
     churn_rule: ChurnRule = DEFAULT_RULE
+    model: ChurnModel | None = None
 
     @property
     def daily(self) -> DailyTable:
@@ -35,6 +38,13 @@ class LiveTables:
         """The churn labels of the whole daily table."""
         return LabelTable(self.daily, f"{self.root}/labels", self.churn_rule)
 
+    @property
+    def risks(self) -> RiskTable:
+        """The model's score for every domain's latest day."""
+        if self.model is None:
+            raise ValueError("risks are kept only with a model")
+        return RiskTable(self.daily, f"{self.root}/risks", self.model)
+
     def rule_counts(self) -> DataFrame:
         """Passed and failed rows per ingest day and rule."""
         return tables.scan_if_present(self.spark, self._counts_path, schemas.DAILY_RULE_COUNTS)
@@ -43,6 +53,8 @@ class LiveTables:
         """Take in the new Parquet files of ``inbox``; with ``every``, keep doing so."""
         rows = tables.scan_stream(self.spark, inbox, schemas.INPUTS["hourly_counts"])
         progress, derived = f"{self.root}/progress", [self.kpis, self.labels]
+        if self.model:
+            derived.append(self.risks)
         monitor = monitor_quality(rows, self._counts_path, f"{progress}/rule_counts", every=every)
         with running(monitor):
             upsert = upsert_daily(rows, self.daily, f"{progress}/daily", derived, every=every)

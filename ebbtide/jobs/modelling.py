@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.model import explain, tuning
 from ebbtide.model.boosting import DEFAULT_PARAMS, Booster, BoostingParams, train_gbt
@@ -15,12 +16,12 @@ from ebbtide.operators import binned_metrics, classification, metrics, splits
 from ebbtide.operators.encoding import domain_dictionary
 from ebbtide.operators.features import feature_names, model_input
 from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule, label_days, labelled_keys
-from ebbtide.operators.predictions import apply_threshold, prediction_table
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD, apply_threshold, prediction_table
 from ebbtide.operators.quality import key_uniqueness
 from ebbtide.operators.series import VIEWS
 from ebbtide.sources import files
 from ebbtide.sources.scratch import stored
-from ebbtide.sources.tables import materialize, materialize_all, publish_table
+from ebbtide.sources.tables import materialize, materialize_all, publish_table, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +63,14 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Saved models, their reports and the published predictions, below ``root``."""
+    """Saved models, their reports and the published predictions, below ``root``.
+
+    A published score counts as churn from ``threshold`` up.
+    """
 
     spark: SparkSession
     root: str
+    threshold: float = DEFAULT_THRESHOLD
 
     def save(self, model: ChurnModel) -> None:
         """Save a model as the newest version. Earlier versions stay."""
@@ -85,9 +90,40 @@ class ModelStore:
         """Replace report tables, and return them by name."""
         return materialize_all(f"{self.root}/reports", **reports)
 
+    def summarize(self, name: str, one_row: DataFrame) -> DataFrame:
+        """Replace a report of one row, log it and return it."""
+        report = self.report(**{name: one_row})[name]
+        log.info("%s: %s", name, report.first().asDict())
+        return report
+
+    def assess(self, scored: DataFrame) -> None:
+        """Report ROC-AUC, average precision and the confusion matrix at the store's threshold."""
+        self.summarize("ranking", metrics.ranking_metrics(scored))
+        self.report(confusion_matrix=classification.confusion_matrix(scored, self.threshold))
+
+    def explain(self, booster: Booster, matrix: DataFrame, params: BoostingParams) -> None:
+        """Store every day's Shapley values, and their ranking and summary, computing them once."""
+        explained = stored(explain.shap_values(booster, booster.score(matrix)))
+        by_feature = explain.contributions(explained, booster.features).select(
+            *(*VIEWS.identity, "feature", "churn", "feature_value", "contribution"),
+            *("base_value", "risk_score"),
+            F.lit(params.learning_rate).alias("learning_rate"),
+            F.lit(params.max_depth).alias("max_depth"),
+        )
+        self.report(
+            shapley_values=by_feature,
+            shapley_importance=explain.shap_importance(explained, booster.features),
+            shapley_summary=explain.shap_summary(booster, explained),
+        )
+
+    def explanation(self) -> DataFrame:
+        """The stored contribution of each feature to each day's score."""
+        return scan_table(self.spark, f"{self.root}/reports/shapley_values")
+
     def publish(self, model: ChurnModel, matrix: DataFrame) -> DataFrame:
         """Replace the rows of the prediction table by the model's scores for ``matrix``."""
-        predictions = prediction_table(model.booster.score(matrix), model.dictionary)
+        scored = model.booster.score(matrix)
+        predictions = prediction_table(scored, model.dictionary, self.threshold)
         return publish_table(predictions, f"{self.root}/predictions")
 
 
@@ -111,41 +147,34 @@ def run_model(
     The evaluation uses the rows that the model was fitted on, so it is optimistic. The
     cross-validation report shows held-out figures.
     """
-    _summarize(store, "key_uniqueness", key_uniqueness(data.matrix, VIEWS.identity))
-    _summarize(store, "class_balance", splits.class_balance(data.matrix))
+    store.summarize("key_uniqueness", key_uniqueness(data.matrix, VIEWS.identity))
+    store.summarize("class_balance", splits.class_balance(data.matrix))
     search = tuning.grid_search_ap(data.folded(k), [data.adapt(params) for params in grid], k)
     store.report(cross_validation=search.scores)
 
     model = data.fit(search.best)
     store.save(model)
     predictions = store.publish(model, data.matrix)
-    _evaluate(store, model.booster, data.matrix, metrics.valid_scores(predictions))
+    _evaluate(store, metrics.valid_scores(predictions))
+    store.explain(model.booster, data.matrix, search.best)
     return predictions
 
 
 def score_current(daily: DataFrame, store: ModelStore) -> DataFrame:
     """Score each known domain's last day with the newest saved model, and store the scores."""
     model = store.load()
-    scores = apply_threshold(model.score_latest(daily)).select(
+    scores = apply_threshold(model.score_latest(daily), store.threshold).select(
         *VIEWS.columns, model.rule.baseline_column, "risk_score", "predicted_churn"
     )
     return materialize(scores, f"{store.root}/current_risk")
 
 
-def _evaluate(store: ModelStore, booster: Booster, matrix: DataFrame, scored: DataFrame) -> None:
-    outcomes = _summarize(store, "evaluation", metrics.evaluation_report(scored))
-    explained = explain.shap_values(booster, matrix)
+def _evaluate(store: ModelStore, scored: DataFrame) -> None:
+    outcomes = store.summarize("evaluation", metrics.evaluation_report(scored))
     store.report(
         confusion_matrix=classification.confusion_cells(outcomes),
         classification=classification.class_measures(outcomes),
         score_histogram=binned_metrics.score_histogram(scored),
         roc_curve=metrics.roc_curve(scored),
         pr_curve=metrics.pr_curve(scored),
-        shapley_importance=explain.shap_importance(explained, booster.features),
     )
-
-
-def _summarize(store: ModelStore, name: str, one_row: DataFrame) -> DataFrame:
-    report = store.report(**{name: one_row})[name]
-    log.info("%s: %s", name, report.first().asDict())
-    return report

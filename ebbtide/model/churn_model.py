@@ -6,13 +6,16 @@ from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.model.boosting import Booster
-from ebbtide.operators.features import latest_days, model_input
+from ebbtide.operators.features import calendar_features, latest_days, model_input
 from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule
 from ebbtide.sources import files
 from ebbtide.sources.tables import scan_table
 
+UNSEEN_ID = -1
+
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -26,6 +29,20 @@ class ChurnModel:
         """The features and the ``risk_score`` of feature-table rows, for the known domains."""
         return self.booster.score(model_input(days, self.dictionary, self.rule))
 
+    def score_any(self, days: DataFrame) -> DataFrame:
+        """Add ``risk_score`` and ``is_unseen``; domains without an id count as ``UNSEEN_ID``.
+
+        A domain's first day has no trailing mean to be scored by, and is left out.
+        """
+        encoded = (
+            days.dropna(subset=self.rule.baseline_column)
+            .join(self.dictionary, "domain_code", "left")
+            .withColumn("is_unseen", F.col("domain_id").isNull())
+            .fillna({"domain_id": UNSEEN_ID})
+        )
+        scored = self.booster.score(calendar_features(encoded))
+        return scored.select(*days.columns, "is_unseen", "risk_score")
+
     def score_latest(self, daily: DataFrame) -> DataFrame:
         """Score the last day of every known domain in a daily table."""
         return self.score_risk(latest_days(daily, self.rule))

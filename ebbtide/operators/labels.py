@@ -37,6 +37,7 @@ class ChurnRule:
 
 
 DEFAULT_RULE = ChurnRule()
+NEXT_MONTH = ChurnRule(horizon=30)
 
 
 def looks_ahead(column: str) -> bool:
@@ -110,6 +111,28 @@ def label_days(
     return churn_label(fill_gaps(daily, series=series), rule, series=series)
 
 
+def with_outcome(
+    days: DataFrame, later: DataFrame, rule: ChurnRule = DEFAULT_RULE, series: Series = VIEWS
+) -> DataFrame:
+    """Add ``actual_churn`` to one day per key with its trailing mean, from the ``later`` series.
+
+    A day of the horizon that ``later`` lacks counts as 0.
+    """
+    ahead = later.select(*series.keys, F.col(series.date).alias("_on"), series.value)
+    lowest = F.when(F.count(series.value) == rule.horizon, F.min(series.value))
+    lows = (
+        days.select(series.identity)
+        .join(ahead, list(series.keys))
+        .where(F.datediff("_on", series.date).between(1, rule.horizon))
+        .groupBy(series.identity)
+        .agg(lowest.alias("_lowest"))
+    )
+    is_churn = F.zeroifnull("_lowest") <= F.col(rule.baseline_column) * rule.factor
+    return days.join(lows, series.identity, "left").select(
+        *days.columns, is_churn.cast("int").alias("actual_churn")
+    )
+
+
 def labelled_keys(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
     """The keys that :func:`label_days` has rows for, found without computing any label."""
     spans = key_span(daily, series)

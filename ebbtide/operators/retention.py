@@ -10,6 +10,7 @@ from ebbtide.functions.dates import DAYS_PER_WEEK, GRAINS, period_start
 from ebbtide.operators.series import VIEWS, Series
 
 FUNNEL_STAGES = (0, 7, 14, 30, 60, 90)
+EARLY_DAYS = FUNNEL_STAGES[-1]
 
 
 def retention_base(features: DataFrame, series: Series = VIEWS) -> DataFrame:
@@ -93,6 +94,27 @@ def survival_curve(labelled: DataFrame, series: Series = VIEWS) -> DataFrame:
     )
 
 
+def key_overview(
+    labelled: DataFrame, latest: Sequence[str] = (VIEWS.value,), series: Series = VIEWS
+) -> DataFrame:
+    """Per key: when it joined and first churned, and the ``latest`` columns of its last day.
+
+    ``early_churn`` is null while a key without churn has not been observed for ``EARLY_DAYS``.
+    """
+    day = F.col(series.date)
+    joined, last, first_churn = F.min(day), F.max(day), F.min(F.when(F.col("churn") == 1, day))
+    end_of_trial = F.date_add(joined, EARLY_DAYS)
+    is_early = F.when(first_churn <= end_of_trial, True).when(last >= end_of_trial, False)
+    return labelled.groupBy(*series.keys).agg(
+        joined.alias("join_date"),
+        last.alias("last_date"),
+        F.trunc(joined, "week").alias("cohort_week"),
+        first_churn.alias("first_churn_date"),
+        is_early.alias("early_churn"),
+        *(F.max_by(name, day).alias(name) for name in latest),
+    )
+
+
 def cohort_matrix(retention: DataFrame, series: Series = VIEWS) -> DataFrame:
     """Keys per joining week and age, and the share of them without a churn day at that age."""
     age = (F.datediff(series.date, "join_date") / DAYS_PER_WEEK).cast("int")

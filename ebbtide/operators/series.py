@@ -136,6 +136,11 @@ def fill_gaps(
     )
 
 
+def fill_to_end(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
+    """Fill every key's gaps up to the table's last date, so that vanishing shows as days of 0."""
+    return fill_gaps(daily, through=last_date(daily, series), series=series)
+
+
 def missing_summary(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
     """For each key with gaps, the number of absent days and their ascending list."""
     absent = F.sequence(F.date_add("prev_date", 1), F.date_sub(series.date, 1))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import labels, retention
+from ebbtide.operators.labels import NEXT_MONTH
 from ebbtide.operators.leakage import leakage_report
-from ebbtide.operators.series import VIEWS, consecutive_runs, fill_gaps, last_date
+from ebbtide.operators.series import VIEWS, consecutive_runs, fill_gaps, fill_to_end
 from ebbtide.plans.inputs import clean_hourly, daily_counts, labelled_days
 
-NEXT_MONTH = labels.ChurnRule(horizon=30)
-
 
 def churn_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the churn rate per day, week, month and weekday."""
@@ -20,9 +19,10 @@ def churn_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.churn_funnel(labelled_days(spark, data_dir))
 
 
-def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_curve(spark: SparkSession, data_dir: str, count_vanished: bool = False) -> DataFrame:
     """Estimate the share of domains that have not churned yet, for each day since joining."""
-    return retention.survival_curve(labelled_days(spark, data_dir))
+    fill = fill_to_end if count_vanished else fill_gaps
+    return retention.survival_curve(labels.churn_label(fill(daily_counts(spark, data_dir))))
 
 
 def churn_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label churn over complete 30-day horizons, counting a vanished domain as churned."""
-    daily = daily_counts(spark, data_dir)
-    dense = fill_gaps(daily, through=last_date(daily))
+    dense = fill_to_end(daily_counts(spark, data_dir))
     return labels.churn_label(dense, NEXT_MONTH, full_horizon=True).select(
         *VIEWS.columns, NEXT_MONTH.baseline_column, labels.FUTURE_MIN, "threshold", "churn"
     )

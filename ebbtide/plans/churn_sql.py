@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``plans.churn``."""
 
-from ebbtide.plans.inputs_sql import DAILY, LABELLED_DAYS, labelled, patched, retention
+from ebbtide.plans.inputs_sql import (
+    CLEAN_HOURLY,
+    DAILY,
+    LABELLED_DAYS,
+    daily_sums,
+    labelled,
+    patched,
+    retention,
+)
 from ebbtide.plans.loads_sql import DAILY_MERGE_LATE_ROWS
 
 _LAST_DATE = "(SELECT max(event_date) FROM daily_counts)"
@@ -70,6 +78,27 @@ FROM (
     FROM ({patched(DAILY, until=_LAST_DATE)}) {_WINDOWS})
 WHERE avg_views_past_3d IS NOT NULL AND event_date <= {_LAST_DATE} - 30"""
 
+DOMAIN_OVERVIEW = f"""
+SELECT domain_code, min(event_date) AS join_date, max(event_date) AS last_date,
+    date_trunc('week', join_date)::DATE AS cohort_week,
+    min(event_date) FILTER (churn = 1) AS first_churn_date,
+    CASE WHEN first_churn_date <= join_date + 90 THEN true
+         WHEN last_date >= join_date + 90 THEN false END AS early_churn,
+    arg_max(count_views, event_date) AS count_views
+FROM ({LABELLED_DAYS}) GROUP BY domain_code"""
+
+NEXT_MONTH_OUTCOMES = f"""
+WITH today AS (
+    SELECT domain_code, event_date, count_views, {_PAST_MEAN} AS avg_views_past_3d
+    FROM ({patched(DAILY, until=_LAST_DATE)}) {_WINDOWS}
+    QUALIFY event_date = {_LAST_DATE} AND avg_views_past_3d > 0),
+ahead AS (SELECT domain_code, event_date + unnest(range(1, 31))::INT AS event_date FROM today),
+lows AS (
+    SELECT domain_code, min(coalesce(count_views, 0)) AS low
+    FROM ahead LEFT JOIN ({daily_sums(CLEAN_HOURLY)}) USING (domain_code, event_date) GROUP BY 1)
+SELECT today.*, (low <= avg_views_past_3d * 0.3::DOUBLE)::INT AS actual_churn
+FROM today JOIN lows USING (domain_code)"""
+
 CHURN_RULE_SENSITIVITY = f"""
 WITH variants AS (
     SELECT horizon_days, unnest([10, 30, 50]) AS factor_percent
@@ -98,11 +127,12 @@ WHERE old_churn IS DISTINCT FROM new_churn"""
 
 FEATURE_LEAKAGE_CHECK = f"""
 WITH cells AS (
-    UNPIVOT (SELECT churn, COLUMNS(* EXCLUDE (domain_code, event_date, churn))::DOUBLE
+    UNPIVOT (SELECT churn, COLUMNS(* EXCLUDE (domain_code, event_date, churn))::VARCHAR
              FROM ({LABELLED_DAYS}))
     ON COLUMNS(* EXCLUDE (churn)) INTO NAME column_name VALUE amount),
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY column_name ORDER BY amount DESC)
+    SELECT *, rank() OVER (PARTITION BY column_name 
+                           ORDER BY amount::DOUBLE DESC, try_cast(amount AS BIGINT) DESC)
         + (count(*) OVER (PARTITION BY column_name, amount) - 1) / 2 AS mean_rank
     FROM cells),
 summed AS (

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs.exploration import explore
-from ebbtide.operators import anomalies, engagement, series, streaks
-from ebbtide.plans.inputs import clean_hourly, daily_counts, output_root
+from ebbtide.operators import anomalies, engagement, mitigation, series, streaks
+from ebbtide.operators.ordering import order_report
+from ebbtide.plans.inputs import EXAMPLE_DOMAIN, clean_hourly, daily_counts, output_root
 from ebbtide.sources.scratch import stored
+from ebbtide.sources.tables import materialize
 
 
 def exploration_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -14,8 +16,9 @@ def exploration_run(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the views per day, week and month."""
-    return engagement.period_views(daily_counts(spark, data_dir))
+    """Total the views per day, week and month, each in date order."""
+    totals = engagement.period_views(daily_counts(spark, data_dir))
+    return order_report(totals, ["grain", "period_start"])
 
 
 def active_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +37,8 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how concentrated each day's views are on few domains."""
-    return engagement.diversity(daily_counts(spark, data_dir))
+    """Measure how concentrated each day's views are on few domains, in date order."""
+    return order_report(engagement.diversity(daily_counts(spark, data_dir)), ["event_date"])
 
 
 def daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +62,8 @@ def calendar_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streak_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's mean and median streak."""
-    return streaks.streak_stats(streak_lengths(spark, data_dir))
+    """Give each day's mean and median streak, in date order."""
+    return order_report(streaks.streak_stats(streak_lengths(spark, data_dir)), ["event_date"])
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +76,20 @@ def data_quirk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.quirk_report(stored(engagement.daily_views(daily_counts(spark, data_dir))))
 
 
+def daily_quirk_mitigation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store daily views with outages filled in, spikes capped and the weekly rhythm taken out."""
+    adjusted = mitigation.mitigate_quirks(daily_counts(spark, data_dir))
+    return materialize(adjusted, f"{output_root(spark, root)}/daily_adjusted")
+
+
 def domain_spike_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each domain's spike days, including those hidden by larger spikes."""
     return anomalies.peel_spikes(daily_counts(spark, data_dir))
 
 
-def domain_trend(spark: SparkSession, data_dir: str, domain: str = "ylthane.m.d") -> DataFrame:
+def domain_trend(spark: SparkSession, data_dir: str, domain: str = EXAMPLE_DOMAIN) -> DataFrame:
     """Look up one domain's daily views in date order."""
     return series.key_trend(daily_counts(spark, data_dir), domain)
 

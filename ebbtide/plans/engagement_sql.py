@@ -136,3 +136,28 @@ MISSING_DATES_SUMMARY = f"""
 SELECT domain_code, count(*) AS missing_count,
     list(event_date::VARCHAR ORDER BY event_date) AS missing_dates
 FROM ({patched(DAILY)}) WHERE is_missing GROUP BY domain_code"""
+
+DAILY_QUIRK_MITIGATION = f"""
+WITH days AS (
+    SELECT domain_code, event_date, count_views, coalesce(total, 0) = 0 AS is_outage
+    FROM ({patched(DAILY)}) LEFT JOIN ({_TOTALS}) USING (event_date)),
+usual AS (
+    SELECT domain_code, count(*)::HUGEINT AS n, sum(count_views) AS s,
+        sum(count_views::HUGEINT * count_views) AS squares,
+        avg(count_views) + 3 * stddev_samp(count_views) AS cutoff
+    FROM days WHERE NOT is_outage GROUP BY domain_code),
+capped AS (
+    SELECT days.*, n * count_views - s AS excess,
+        NOT is_outage AND excess > 0 AND excess * excess * (n - 1) > 9 * n * (n * squares - s * s)
+            AS is_spike,
+        CASE WHEN is_spike THEN cutoff WHEN NOT is_outage THEN count_views END AS views
+    FROM days LEFT JOIN usual USING (domain_code)),
+means AS (
+    SELECT *, avg(views) OVER (PARTITION BY domain_code, isodow(event_date)) AS weekday_mean,
+        avg(views) OVER (PARTITION BY domain_code) AS mean
+    FROM capped)
+SELECT domain_code, event_date, count_views, is_outage, is_spike,
+    coalesce(views, weekday_mean) AS repaired_views,
+    weekday_mean / nullif(mean, 0) AS weekday_factor,
+    repaired_views / nullif(weekday_factor, 0) AS adjusted_views
+FROM means"""

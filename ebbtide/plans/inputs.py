@@ -10,6 +10,8 @@ from ebbtide.sources.scratch import new_folder
 from ebbtide.sources.tables import read_input
 from ebbtide.streaming.bronze import archived_lines
 
+EXAMPLE_DOMAIN = "ylthane.m.d"
+
 
 def output_root(spark: SparkSession, root: str | None) -> str:
     """The folder for a query's tables: the given one, or else a new one."""

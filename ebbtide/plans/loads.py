@@ -1,22 +1,31 @@
 """Queries that load, rebuild or repair stored tables, and return what they stored."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import sum_or_zero
-from ebbtide.jobs import gold
+from ebbtide.jobs import gold, named
 from ebbtide.jobs.lakehouse import Lakehouse
+from ebbtide.jobs.replay import RoutedTables
 from ebbtide.operators.deliveries import is_late
 from ebbtide.operators.parsing import new_run_id
-from ebbtide.operators.quality import dq_report
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD
 from ebbtide.operators.series import daily_rollup, fill_gaps
-from ebbtide.plans.inputs import clean_hourly, clean_lines, daily_counts, labelled_days, output_root
-from ebbtide.sources.tables import materialize, stream_input
+from ebbtide.plans.inputs import (
+    EXAMPLE_DOMAIN,
+    clean_hourly,
+    clean_lines,
+    daily_counts,
+    labelled_days,
+    output_root,
+)
+from ebbtide.sources.database import Database
+from ebbtide.sources.tables import read_input, stream_input
 from ebbtide.streaming.bronze import archived_lines
 from ebbtide.streaming.daily_table import DailyBatch
-from ebbtide.streaming.silver import CLEAN_TABLE
 
 
 def _lakehouse(spark: SparkSession, root: str | None) -> Lakehouse:
@@ -44,9 +53,10 @@ def silver_quarantine_load(
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Replace the quality report with this run's count of clean lines."""
-    report = dq_report(clean_lines(spark, data_dir), new_run_id(), CLEAN_TABLE)
-    return materialize(report, _lakehouse(spark, root).silver.path("quality_report"))
+    """Bring the clean table up to date, and replace the quality report with its row count."""
+    silver, run_id = _lakehouse(spark, root).silver, new_run_id()
+    silver.load_clean(_bronze_stream(spark, data_dir), run_id)
+    return silver.write_report(run_id)
 
 
 def full_refresh_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -112,3 +122,33 @@ def date_range_backfill(
     daily.replace(daily_rollup(clean.where(~is_late())))
     daily.backfill(clean, first, last)
     return daily.read()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recover the quarantined rows that only need their code tidied, and correct the daily sums."""
+    routed = RoutedTables(spark, output_root(spark, root))
+    routed.load(read_input(spark, data_dir, "hourly_counts"))
+    routed.replay()
+    return routed.recovery_report()
+
+
+def named_tables_run(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    database: str | None = None,
+    domain: str = EXAMPLE_DOMAIN,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Load, report and publish twice through the tables of a database, and describe them."""
+    location = root if database else output_root(spark, root)
+    tables = Database.open(spark, database or f"ebbtide_{uuid.uuid4().hex}", location)
+    scored = read_input(spark, data_dir, "scored_days")
+    registry = read_input(spark, data_dir, "domain_registry")
+    if not tables.has("predictions"):
+        tables.publish("predictions", scored)
+    for _ in range(2):
+        named.load(tables, _bronze_stream(spark, data_dir))
+        named.publish(tables, scored.drop("scored_at"), registry, threshold)
+    named.report(tables, domain)
+    return named.inventory(tables)

@@ -1,23 +1,21 @@
 """Queries that tune, fit, apply and explain the churn model on the daily history."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.jobs import forecasting
+from ebbtide.jobs.dashboard import refresh_dashboard
 from ebbtide.jobs.modelling import ModelStore, TrainingSet, run_model, score_current
 from ebbtide.model import explain, permutation, tuning
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams, train_gbt
 from ebbtide.model.early_stopping import train_early_stopping
 from ebbtide.operators import splits
 from ebbtide.operators.metrics import ranking_metrics
-from ebbtide.operators.predictions import apply_threshold
-from ebbtide.operators.series import VIEWS, latest_rows
-from ebbtide.plans.inputs import daily_counts, output_root
+from ebbtide.operators.predictions import DEFAULT_THRESHOLD, apply_threshold
+from ebbtide.operators.series import VIEWS, daily_rollup, latest_rows
+from ebbtide.plans.inputs import clean_hourly, daily_counts, output_root
 from ebbtide.sources.scratch import stored
 from ebbtide.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.from_daily(daily_counts(spark, data_dir))
@@ -28,12 +26,50 @@ def churn_model_run(
     data_dir: str,
     params: BoostingParams = DEFAULT_PARAMS,
     root: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Tune, train, evaluate and explain the model, and return its published predictions."""
-    store = ModelStore(spark, output_root(spark, root))
+    store = ModelStore(spark, output_root(spark, root), threshold)
     return run_model(_training_set(spark, data_dir), store, tuning.standard_grid(params))
 
 
+def tuned_model_explanation(
+    spark: SparkSession,
+    data_dir: str,
+    params: BoostingParams = DEFAULT_PARAMS,
+    root: str | None = None,
+) -> DataFrame:
+    """Tune, fit and publish the model, and return what each feature adds to each day's score."""
+    store = ModelStore(spark, output_root(spark, root))
+    churn_model_run(spark, data_dir, params, store.root)
+    return store.explanation()
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    params: BoostingParams = DEFAULT_PARAMS,
+    root: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Rebuild every table of the churn dashboard, and return the overview of the domains."""
+    daily = daily_counts(spark, data_dir)
+    return refresh_dashboard(daily, output_root(spark, root), params, threshold)
+
+
+def next_month_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    params: BoostingParams = DEFAULT_PARAMS,
+    root: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Forecast which active domains churn within 30 days, and check that on the hourly rows."""
+    store = ModelStore(spark, output_root(spark, root), threshold)
+    forecast = forecasting.publish_forecast(daily_counts(spark, data_dir), store, params)
+    return forecasting.check_forecast(forecast, daily_rollup(clean_hourly(spark, data_dir)), store)
+
+
 def grid_search_ap(
     spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -82,15 +118,18 @@ def out_of_fold_scores(
 
 
 def holdout_scores(
-    spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS
+    spark: SparkSession,
+    data_dir: str,
+    params: BoostingParams = DEFAULT_PARAMS,
+    root: str | None = None,
 ) -> DataFrame:
-    """Train on the past and score the last four weeks, logging how well that went."""
+    """Train on the past and score the last four weeks, and store how well that went."""
     cutoff = splits.recent_cutoff(daily_counts(spark, data_dir))
     days = splits.time_split(_training_set(spark, data_dir).matrix, cutoff)
     booster = train_gbt(days.where(days.split == "train"), params)
     scored = apply_threshold(booster.score(days.where(days.split == "test")))
     result = stored(scored.select(*VIEWS.identity, "churn", "risk_score", "predicted_churn"))
-    log.info("test period: %s", ranking_metrics(result).first().asDict())
+    ModelStore(spark, output_root(spark, root)).summarize("holdout", ranking_metrics(result))
     return result
 
 
@@ -99,9 +138,10 @@ def current_risk_scores(
     data_dir: str,
     params: BoostingParams = DEFAULT_PARAMS,
     root: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Fit and save the model, then score each domain's latest day with the saved copy."""
-    store = ModelStore(spark, output_root(spark, root))
+    store = ModelStore(spark, output_root(spark, root), threshold)
     store.save(_training_set(spark, data_dir).fit(params))
     return score_current(daily_counts(spark, data_dir), store)
 

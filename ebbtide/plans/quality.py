@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators import anomalies, deliveries, quality
-from ebbtide.plans.inputs import clean_hourly, clean_lines, output_root, parsed_lines
+from ebbtide.plans.inputs import clean_hourly, clean_lines, output_root
 from ebbtide.sources.tables import materialize, read_input
 
 NATURAL_KEYS = {
@@ -18,8 +18,10 @@ NATURAL_KEYS = {
 
 
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the landed lines and show where a load would send each, without storing anything."""
-    return quality.route_rows(parsed_lines(spark, data_dir))
+    """Parse every landed line and show where a load would send it, without storing anything."""
+    return quality.route_lines(read_input(spark, data_dir, "landed_lines")).select(
+        "value", "source_path", "domain_code", "count_views", "event_timestamp", "route"
+    )
 
 
 def route_parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

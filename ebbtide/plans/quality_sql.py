@@ -11,11 +11,7 @@ from ebbtide.plans.inputs_sql import (
 )
 
 PARSE_LINES = f"""
-SELECT domain_code, count_views, source_path AS file_path, ingested_at, event_timestamp, event_date,
-    CASE WHEN route NOT IN ('clean', 'null_views') THEN route END AS dq_reason,
-    CASE route WHEN 'clean' THEN 'clean' WHEN 'null_views' THEN 'neither' ELSE 'quarantine' END
-        AS route
-FROM ({ROUTED_LINES}) AS lines WHERE lines.route NOT IN ('dropped_prefix', 'malformed_line')"""
+SELECT value, source_path, domain_code, count_views, event_timestamp, route FROM ({ROUTED_LINES})"""
 
 ROUTE_PARSED_ROWS = f"""
 SELECT domain_code, count_views, file_path, event_timestamp,

@@ -29,6 +29,8 @@ def test_from_files_to_current_risk(spark, tmp_path):
     assert spark.read.parquet(f"{root}/model/predictions").count() == 4 * 26
     current = spark.read.parquet(f"{root}/model/current_risk")
     assert rows(current.where("predicted_churn = 1"), "domain_code") == [("quiet",), ("quiet.m",)]
+    main(["score", root, "--threshold", "0"])
+    assert rows(spark.read.parquet(f"{root}/model/current_risk"), "predicted_churn") == [(1,)] * 4
 
 
 def test_following_parsed_rows(spark, odd_dir, tmp_path):
@@ -52,6 +54,14 @@ def test_a_query_is_printed_or_stored(spark, odd_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(output), DOMAIN_SPANS, odd_dir)
 
 
+def test_options_reach_the_queries_that_take_them(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "trend")
+    main(["query", "domain_trend", odd_dir, "--domain", "bb", "--output", output])
+    assert rows(spark.read.parquet(output), "count_views") == [(3,), (10,), (10,)]
+    with pytest.raises(SystemExit, match="domain_trend does not take --max-delay"):
+        main(["query", "domain_trend", odd_dir, "--max-delay", "2"])
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

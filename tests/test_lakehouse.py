@@ -9,7 +9,12 @@ from pyspark.errors import StreamingQueryException
 from ebbtide.jobs import gold
 from ebbtide.jobs.lakehouse import Lakehouse
 from ebbtide.operators.quality import RULES, Rule
-from ebbtide.plans.loads import gold_daily_rollup, silver_clean_load, silver_quarantine_load
+from ebbtide.plans.loads import (
+    gold_daily_rollup,
+    silver_clean_load,
+    silver_quality_report,
+    silver_quarantine_load,
+)
 from ebbtide.sources import tables
 from ebbtide.streaming.daily_table import DailyTable
 from tests.support import data_files, day, land, rows, utc
@@ -71,6 +76,31 @@ def test_a_clean_load_that_fails_midway_keeps_its_counts_and_resumes(house, land
     assert rows(counts.groupBy("run_id").sum("passed")) == [("first", 4), ("second", 1)]
 
 
+@pytest.mark.parametrize("is_written", [False, True])
+def test_a_stop_just_past_the_commit_of_the_rows_loses_no_counts(
+    house, landing, monkeypatch, is_written
+):
+    write = tables.replace_partitions
+
+    def stopping(*args):
+        if is_written:
+            write(*args)
+        raise OSError("made-up outage")
+
+    house.bronze.load(landing)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(tables, "replace_partitions", stopping)
+        house.silver.load_clean(house.bronze.stream(), "first")
+    house.silver.load_clean(house.bronze.stream(), "second")
+    assert rows(house.silver.clean(), "run_id") == [("first",)] * 2
+    assert rows(house.silver.rule_counts().selectExpr("passed + failed")) == [(4,)] * len(RULES)
+
+
+def test_the_quality_report_counts_the_stored_clean_table(spark, house, odd_dir):
+    report = silver_quality_report(spark, odd_dir, house.root)
+    assert report.first().total_valid_rows == house.silver.clean().count() > 0
+
+
 def test_an_update_in_small_batches_writes_every_table(spark, house, landing):
     retention = house.update(landing, files_per_batch=1)
     assert rows(retention) == [("aa", day(7), 0, 0, day(7))]
@@ -126,6 +156,25 @@ def test_a_full_refresh_applies_new_rules_and_leaves_bronze_alone(house, landing
     assert rows(house.daily.read()) == [("aa", day(6), 6)]
 
 
+def test_an_interrupted_refresh_stays_hidden_and_resumes(house, landing):
+    house.incremental_load(landing)
+    land(landing, "projectviews-20250109-000000", "aa - 6 0")
+    house.incremental_load(landing)
+    before = rows(house.silver.clean()), rows(house.daily.read())
+    failing = house.bronze.stream(1).where("if(value = 'aa - 6 0', raise_error('outage'), true)")
+    for limit in (1, 50):
+        rule = Rule("small", "large", f"count_views < {limit}")
+        stricter = replace(house, quality_rules=(*RULES, rule))
+        with pytest.raises(StreamingQueryException, match="outage"):
+            stricter.full_refresh(failing)
+        assert (rows(house.silver.clean()), rows(house.daily.read())) == before
+
+    run_id = stricter.full_refresh(files_per_batch=1)
+    loaded = house.silver.clean().selectExpr("count_views", f"run_id = '{run_id}'")
+    assert rows(loaded) == [(5, False), (6, True)]
+    assert rows(house.daily.read()) == [("aa", day(6), 5), ("aa", day(9), 6)]
+
+
 @pytest.mark.parametrize("query", [silver_clean_load, silver_quarantine_load, gold_daily_rollup])
 def test_a_second_run_in_the_same_place_changes_no_row(spark, odd_dir, tmp_path, query):
     first = rows(query(spark, odd_dir, str(tmp_path)))

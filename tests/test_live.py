@@ -2,16 +2,22 @@
 
 import datetime as dt
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbtide.jobs.modelling import TrainingSet
+from ebbtide.model.boosting import BoostingParams
 from ebbtide.operators.engagement import daily_kpis
+from ebbtide.operators.features import latest_days
 from ebbtide.operators.labels import label_days
 from ebbtide.sources import files, schemas, tables
+from ebbtide.sources.scratch import scratch_scope
 from ebbtide.streaming import live
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
 from ebbtide.streaming.label_table import LabelTable
+from ebbtide.streaming.risk_table import RiskTable
 from ebbtide.streaming.sinks import finish
 from tests.support import (
     assert_same_rows,
@@ -96,6 +102,18 @@ def test_an_interrupted_merge_counts_once(spark, daily, monkeypatch, moment):
     assert rows(daily.read_dates([day(2)])) == [("aa", day(2), 112), ("bb", day(2), 20)]
 
 
+def test_an_interrupted_merge_needs_only_the_folder_of_its_table(
+    spark, daily, monkeypatch, tmp_path
+):
+    with scratch_scope(spark), monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables, "replace_partitions", fail)
+        daily.merge(batch_of(spark, ("aa", 2, 10)), "first")
+    assert any(name.startswith("_merges/") for name in data_files(daily.path))
+    copy = DailyTable(spark, shutil.copytree(daily.path, str(tmp_path / "copy")))
+    copy.merge(batch_of(spark, ("aa", 2, 100)), "second")
+    assert rows(copy.read_dates([day(2)])) == [("aa", day(2), 112), ("bb", day(2), 20)]
+
+
 def test_a_backfill_replaces_its_whole_range_and_nothing_else(spark, daily):
     clean = daily_table(spark, {"aa": [100, 200, None, None, 500]})
     for _ in range(2):
@@ -142,7 +160,48 @@ def test_a_late_row_revises_only_the_days_around_it(spark, daily, tmp_path):
         churn_days = rows(labels.read().where("churn = 1"), "domain_code", "event_date")
         assert churn_days == [("aa", day(number)) for number in (31, 32, 33)]
     revised = tables.scan_table(spark, labels.path).where("revision = 1")
-    assert rows(revised, "domain_code", "event_date") == [("aa", day(n)) for n in range(22, 35)]
+    assert rows(revised, "domain_code", "event_date") == [("aa", day(n)) for n in range(23, 34)]
+
+
+@pytest.mark.parametrize(
+    ("arrival", "needed"),
+    [
+        pytest.param(("aa", 40, 0), range(30, 51), id="within the span"),
+        pytest.param(("early", 85, 9), [*range(10, 21), 85], id="after a long pause"),
+        pytest.param(("late", 2, 9), [2, *range(71, 82)], id="long before the first day"),
+    ],
+)
+def test_a_refresh_reads_only_nearby_dates(spark, daily, tmp_path, monkeypatch, arrival, needed):
+    labels, read, scan = LabelTable(daily, str(tmp_path / "labels")), [], tables.scan_dates
+    views = {"aa": [10] * 90, "early": [10] * 20, "late": [None] * 70 + [10] * 20}
+    daily.replace(daily_table(spark, views))
+    labels.rebuild()
+    batch = batch_of(spark, arrival)
+    daily.merge(batch, "one day")
+    with monkeypatch.context() as patch:
+        patch.setattr(DailyTable, "read", fail)
+        patch.setattr(tables, "scan_dates", lambda *args: read.extend(args[-1]) or scan(*args))
+        labels.refresh(batch)
+    assert sorted(read) == [day(number) for number in needed]
+    current = labels.read()
+    assert rows(current) == rows(label_days(daily.read()), *current.columns)
+
+
+def test_refreshed_risks_equal_scoring_at_once(spark, daily, tmp_path):
+    draw = random.Random(8)
+    daily.replace(daily_table(spark, random_histories(draw, domains=100)))
+    model = TrainingSet.from_daily(daily.read()).fit(BoostingParams(rounds=2))
+    risks = RiskTable(daily, str(tmp_path / "risks"), model)
+    for number, refreshes in enumerate([1, 2]):
+        batch = DailyBatch.of(table(spark, random_arrivals(draw, domains=130), schemas.DAILY))
+        daily.merge(batch, str(number))
+        for _ in range(refreshes):
+            risks.refresh(batch)
+    current = risks.read().drop("predicted_churn")
+    assert rows(current) == rows(model.score_any(latest_days(daily.read())), *current.columns)
+    known = rows(model.score_latest(daily.read()), "domain_code", "risk_score")
+    assert rows(current.where("NOT is_unseen"), "domain_code", "risk_score") == known
+    assert current.count() > len(known)
 
 
 def test_the_quality_monitor_resumes_its_counts(spark, inbox, tmp_path):

@@ -1,15 +1,19 @@
-"""The ready-made model queries on the sample data, with few trees."""
+"""The ready-made model queries on the sample data, mostly with few trees."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
+from ebbtide.jobs.modelling import TrainingSet
 from ebbtide.model.boosting import BoostingParams
 from ebbtide.operators.features import feature_names
-from ebbtide.plans import modelling
+from ebbtide.plans import churn_sql, modelling
+from ebbtide.plans.inputs import daily_counts
 from ebbtide.plans.preparation_sql import MODEL_INPUT_MATRIX, TIME_SPLIT
-from tests.support import brute_auc, rows, run_sql
+from tests.support import assert_matches_sql, brute_ap, brute_auc, rows, run_sql
 
 FEW_TREES = BoostingParams(rounds=3)
 LABEL = ("domain_code", "event_date", "churn")
@@ -20,6 +24,22 @@ def labels(sample_dir):
     return sorted(run_sql(f"SELECT {', '.join(LABEL)} FROM ({MODEL_INPUT_MATRIX})", sample_dir)[1])
 
 
+@pytest.fixture(scope="module")
+def full_model(spark, sample_dir):
+    return TrainingSet.from_daily(daily_counts(spark, sample_dir)).fit()
+
+
+@pytest.fixture
+def with_full_model(full_model, monkeypatch):
+    """Let queries share one fit of all 100 trees, which each would otherwise repeat."""
+    monkeypatch.setattr(TrainingSet, "fit", lambda *_: full_model)
+
+
+def assert_quiet_days_score_higher(pairs):
+    quiet, busy = ([score for views, score in pairs if (views < 10) == low] for low in (1, 0))
+    assert fmean(quiet) > fmean(busy)
+
+
 def assert_useful_scores(scored, expected_labels, min_auc):
     found = rows(scored, *LABEL, "risk_score")
     assert [row[:3] for row in found] == expected_labels
@@ -32,14 +52,20 @@ def test_every_labelled_day_is_scored(spark, sample_dir, labels, query):
     assert_useful_scores(query(spark, sample_dir, FEW_TREES), labels, min_auc=0.8)
 
 
-def test_only_the_test_period_is_scored_as_holdout(spark, sample_dir):
+def test_only_the_test_period_is_scored_as_holdout(spark, sample_dir, tmp_path):
     test_days = sorted(row[:3] for row in run_sql(TIME_SPLIT, sample_dir)[1] if row[3] == "test")
-    scored = modelling.holdout_scores(spark, sample_dir, FEW_TREES)
+    scored = modelling.holdout_scores(spark, sample_dir, FEW_TREES, str(tmp_path))
     assert_useful_scores(scored, test_days, min_auc=0.65)
+    pairs = rows(scored, "risk_score", "churn")
+    report = spark.read.parquet(f"{tmp_path}/reports/holdout")
+    assert rows(report, "row_count", "roc_auc", "average_precision") == [
+        pytest.approx((len(pairs), brute_auc(pairs), brute_ap(pairs)))
+    ]
 
 
 def test_the_whole_run_publishes_predictions_and_reports(spark, sample_dir, labels, tmp_path):
-    predictions = modelling.churn_model_run(spark, sample_dir, FEW_TREES, str(tmp_path))
+    explanation = modelling.tuned_model_explanation(spark, sample_dir, FEW_TREES, str(tmp_path))
+    predictions = spark.read.parquet(f"{tmp_path}/predictions")
     decoded = predictions.withColumnRenamed("domain_code_original", "domain_code")
     assert_useful_scores(decoded, labels, min_auc=0.8)
     assert predictions.where("predicted_churn <> int(risk_score >= 0.5)").isEmpty()
@@ -47,7 +73,7 @@ def test_the_whole_run_publishes_predictions_and_reports(spark, sample_dir, labe
         folder.name: spark.read.parquet(str(folder)).count()
         for folder in Path(tmp_path, "reports").iterdir()
     }
-    assert sizes.pop("pr_curve") > 2 and sizes.pop("roc_curve") > 2
+    assert min(sizes.pop(name) for name in ("pr_curve", "roc_curve", "shapley_summary")) > 2
     assert sizes == {
         "key_uniqueness": 1,
         "class_balance": 1,
@@ -57,8 +83,59 @@ def test_the_whole_run_publishes_predictions_and_reports(spark, sample_dir, labe
         "classification": 5,
         "score_histogram": 50,
         "shapley_importance": 10,
+        "shapley_values": 10 * len(labels),
     }
 
+    log_odds = defaultdict(float)
+    for row in explanation.collect():
+        log_odds[row.domain_code, row.event_date] += row.contribution + row.base_value / 10
+    published = rows(decoded, "domain_code", "event_date", "risk_score")
+    expected = {(code, date): math.log(risk / (1 - risk)) for code, date, risk in published}
+    assert log_odds == pytest.approx(expected)
+    winner = spark.read.parquet(f"{tmp_path}/reports/cross_validation").where("is_best")
+    settings = ("learning_rate", "max_depth")
+    assert set(rows(explanation, *settings)) == set(rows(winner, *settings))
+
+
+def test_the_dashboard_is_built_from_one_set_of_labels(spark, sample_dir, labels, tmp_path):
+    overview = modelling.dashboard_refresh(spark, sample_dir, FEW_TREES, str(tmp_path), 0.3)
+    exact = overview.drop("risk_score", "predicted_churn")
+    assert_matches_sql(exact, churn_sql.DOMAIN_OVERVIEW, sample_dir)
+    assert overview.where("predicted_churn <> int(risk_score >= 0.3)").isEmpty()
+    assert_quiet_days_score_higher(rows(overview, "count_views", "risk_score"))
+    for panel in ("churn_funnel", "cohort_matrix"):
+        stored = spark.read.parquet(f"{tmp_path}/{panel}")
+        assert_matches_sql(stored, getattr(churn_sql, panel.upper()), sample_dir)
+    predictions = spark.read.parquet(f"{tmp_path}/model/predictions")
+    cells = spark.read.parquet(f"{tmp_path}/model/reports/confusion_matrix").where("n > 0")
+    assert predictions.count() == len(labels)
+    assert rows(cells) == rows(predictions.groupBy("churn", "predicted_churn").count())
+
+
+def test_a_forecast_is_checked_against_the_month_that_followed(spark, sample_dir, tmp_path):
+    checked = modelling.next_month_forecast(spark, sample_dir, FEW_TREES, str(tmp_path))
+    exact = checked.drop("risk_score", "predicted_churn")
+    assert_matches_sql(exact, churn_sql.NEXT_MONTH_OUTCOMES, sample_dir)
+    assert rows(spark.read.parquet(f"{tmp_path}/forecast")) == rows(checked.drop("actual_churn"))
+    reported = spark.read.parquet(f"{tmp_path}/reports/ranking").first().roc_auc
+    assert reported == pytest.approx(brute_auc(rows(checked, "risk_score", "actual_churn")))
+
+
+def test_quiet_domains_are_now_at_higher_risk(spark, sample_dir, with_full_model):
+    current = modelling.current_risk_scores(spark, sample_dir)
+    assert_quiet_days_score_higher(rows(current, "count_views", "risk_score"))
+
+
+def test_the_traffic_features_matter_most(spark, sample_dir, with_full_model):
+    traffic = ("count_views", "avg_views_past_3d", "threshold")
+    ranking = modelling.shapley_importance(spark, sample_dir)
+    means = dict(rows(ranking, "feature", "mean_abs_shapley"))
+    assert sum(means.pop(name) for name in traffic) > max(means.values())
+    shuffled = modelling.permutation_importance(spark, sample_dir)
+    drops = {row.feature: row for row in shuffled.collect()}
+    assert drops["threshold"].baseline_ap >= 0.6
+    assert max(drops[name].importance for name in traffic) > 0.02
+
 
 @pytest.mark.parametrize("query", [modelling.grid_search_ap, modelling.grid_search_auc])
 def test_four_candidates_meet_all_five_folds(spark, sample_dir, labels, query):
@@ -70,10 +147,12 @@ def test_four_candidates_meet_all_five_folds(spark, sample_dir, labels, query):
     assert sum(row.fold_rows for row in scores if row.is_best) == len(labels)
 
 
-def test_one_round_is_the_best(spark, sample_dir):
-    curve = rows(modelling.early_stopping_rounds(spark, sample_dir, FEW_TREES))
-    assert [number for number, _, _ in curve] == [1, 2, 3]
-    assert [row for row in curve if row[2]] == [max(curve, key=lambda row: row[1])]
+def test_the_full_learning_curve_rises_to_one_best_round(spark, sample_dir):
+    curve = rows(modelling.early_stopping_rounds(spark, sample_dir))
+    best = max(curve, key=lambda row: row[1])
+    assert [row for row in curve if row[2]] == [best]
+    assert [number for number, _, _ in curve] == list(range(1, min(best[0] + 50, 100) + 1))
+    assert best[1] >= 0.8 and best[1] > curve[0][1]
 
 
 def test_odd_days_are_explained_too(spark, odd_dir):

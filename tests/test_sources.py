@@ -4,11 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from ebbtide.plans.engagement import domain_trend, engagement_kpis
+from ebbtide.operators.encoding import encode_labels
+from ebbtide.plans.engagement import domain_diversity, domain_trend, engagement_kpis, streak_stats
 from ebbtide.plans.evaluation import risk_watchlist
-from ebbtide.sources import landing, scratch, tables
-from tests.support import land, plan_of, rows, session_settings, table
+from ebbtide.sources import files, landing, scratch, tables
+from tests.support import land, plan_of, rows, session_settings, shuffle_count, table
 
 
 def test_publishing_keeps_old_columns_and_adds_new_ones(spark, tmp_path):
@@ -21,6 +23,29 @@ def test_publishing_keeps_old_columns_and_adds_new_ones(spark, tmp_path):
     assert tables.publish_table(newer, path, merge_schema=False).columns == ["score", "id"]
 
 
+def test_a_failed_task_leaves_the_published_table_whole(spark, tmp_path):
+    path = str(tmp_path / "table")
+    tables.publish_table(table(spark, [(7, "noon")], "id bigint, scored_at string"), path)
+    newer = spark.range(4, numPartitions=4)
+    with pytest.raises(PySparkException, match="outage"):
+        tables.publish_table(newer.where("if(id = 3, raise_error('made-up outage'), true)"), path)
+    assert rows(spark.read.parquet(path)) == [(7, "noon")]
+    assert rows(tables.publish_table(newer, path)) == [(number, None) for number in range(4)]
+
+
+@pytest.mark.parametrize(("renames", "visible"), [(0, (1, "old")), (1, (1, "old")), (2, (2, None))])
+def test_a_stop_between_the_renames_loses_nothing(spark, tmp_path, monkeypatch, renames, visible):
+    path, schema = str(tmp_path / "table"), "id int, note string"
+    tables.publish_table(table(spark, [(1, "old")], schema), path)
+    allowed = [files.rename] * renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "rename", lambda *args: allowed.pop()(*args))
+        tables.publish_table(table(spark, [(2,)], "id int"), path)
+    assert rows(tables.scan_if_present(spark, path, schema)) == [visible]
+    assert rows(tables.publish_table(table(spark, [(3,)], "id int"), path)) == [(3, None)]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == [".table.standby", "table"]
+
+
 def test_a_table_or_only_some_partitions_are_replaced(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "part string, n int"
     tables.materialize(table(spark, [("a", 1), ("b", 1)], schema), path, ["part"])
@@ -79,6 +104,18 @@ def test_a_lookup_is_broadcast_only_if_small_and_hot_keys_are_split_otherwise(sp
         assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_small_lookups_cost_the_encoded_rows_no_shuffle(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        encoded, _ = encode_labels(tables.read_input(spark, sample_dir, "hourly_counts"))
+        assert shuffle_count(encoded) == 0
+
+
+@pytest.mark.parametrize("report", [engagement_kpis, domain_diversity, streak_stats])
+def test_reports_come_in_date_order(spark, sample_dir, report):
+    found = report(spark, sample_dir).collect()
+    assert len(found) > 100 and found == sorted(found)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "EqualTo(domain_code,aa)" in plan_of(domain_trend(spark, sample_dir, "aa"))
     assert "domain_code" not in plan_of(engagement_kpis(spark, sample_dir))
