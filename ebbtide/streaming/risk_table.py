@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbtide.model.churn_model import ChurnModel
 from ebbtide.operators.features import latest_days
 from ebbtide.operators.predictions import DEFAULT_THRESHOLD, apply_threshold
-from ebbtide.operators.series import key_span
+from ebbtide.operators.series import VIEWS, key_span
 from ebbtide.sources import files, tables
 from ebbtide.sources.scratch import stored
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
@@ -25,7 +25,7 @@ class RiskTable:
     def read(self, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The current scores and decisions."""
         rows = tables.scan_table(self.daily.spark, self.path).dropna(subset="risk_score")
-        return apply_threshold(rows.drop("start_date", "end_date", "threshold"), threshold)
+        return apply_threshold(rows.drop("start_date", "end_date"), threshold)
 
     def rebuild(self) -> None:
         """Score every domain afresh, as is needed after a change of model."""
@@ -46,5 +46,6 @@ class RiskTable:
         windows = spans.select(
             "domain_code", baseline_start.alias("first_day"), F.col("end_date").alias("last_day")
         )
-        scores = self.model.score_any(latest_days(self.daily.excerpt(windows), rule))
+        latest = latest_days(self.daily.excerpt(windows), rule)
+        scores = self.model.score_any(latest.select(*VIEWS.columns, rule.baseline_column))
         return spans.join(scores, "domain_code", "left")
