@@ -47,5 +47,7 @@ class RiskTable:
             "domain_code", baseline_start.alias("first_day"), F.col("end_date").alias("last_day")
         )
         latest = latest_days(self.daily.excerpt(windows), rule)
-        scores = self.model.score_any(latest.select(*VIEWS.columns, rule.baseline_column))
+        scores = self.model.score_any(latest).select(
+            *VIEWS.columns, rule.baseline_column, "is_unseen", "risk_score"
+        )
         return spans.join(scores, "domain_code", "left")
