@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import sum_or_zero
 from ebbtide.llm import arrays
 from ebbtide.llm.corpus import or_empty
+from ebbtide.llm.dealing import deal
 
-# A task needs about fifteen times a block's size as working memory.
+# A task needs about fifteen times a block's size as working memory. A row carries about
+# block size squared / (7 * corpus size) keys, so beyond a terabyte larger blocks shuffle less.
 BLOCK_BYTES = 12 * 2**20
 MIN_BLOCKS = 12
 _BYTES_PER_ROW = 64
@@ -60,8 +62,8 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     row_bytes = F.octet_length(or_empty("text")).cast("long") + _BYTES_PER_ROW
     size = docs.agg(sum_or_zero(row_bytes)).first()[0]
     count = max(MIN_BLOCKS, -(-size // block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return Blocks(docs.withColumn("block", block).repartition("block"), count, size // count + 1)
+    dealt = deal(docs, "block", count, F.xxhash64("doc_id", "text"), row_bytes, block_bytes)
+    return Blocks(dealt.repartition("block"), count, size // count + 1)
 
 
 def tally(

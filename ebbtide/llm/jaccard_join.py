@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
+from ebbtide.llm.counting import BLOCK_BYTES
 from ebbtide.llm.shingles import PARITY_WORDS, Similarity, are_linked, profile_sets
 from ebbtide.sources.scratch import broadcast_if_small, stored
 
@@ -35,7 +36,10 @@ _KIND = ["component", "size", "room", "scans"]
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, boundary: int | None = None
+    docs: DataFrame,
+    similarity: Similarity = NEAR_DUPLICATES,
+    boundary: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -44,7 +48,7 @@ def similarity_groups(
     a component only if it has no other. Texts are read whole, and other columns are ignored.
     ``boundary`` overrides the choice by cost, and never changes the result.
     """
-    return _members(docs, similarity, boundary).select(
+    return _members(docs, similarity, boundary, block_bytes).select(
         F.nullif("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.nullif(F.coalesce("first_id", "doc_id"), F.lit(_LAST_ID)).alias("component_id"),
@@ -52,13 +56,15 @@ def similarity_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Keep one unchanged row of each of the :func:`similarity_groups`: that with the least id.
 
     Hashes of the rows break ties, so exactly one stays even of repeated rows.
     """
     is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    grouped = _members(docs, similarity, None).where(F.col("component_size") > 1)
+    grouped = _members(docs, similarity, None, block_bytes).where(F.col("component_size") > 1)
     verdicts = broadcast_if_small(grouped.select(*_IDENTITY, is_first.alias("stays")).distinct())
     rows = docs.select(*_identity(), F.struct("*").alias("row")).join(verdicts, _IDENTITY, "left")
     among_ties = Window.partitionBy(*_IDENTITY).orderBy(F.xxhash64(F.to_json("row")))
@@ -146,10 +152,12 @@ def _identity() -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def _members(docs: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
+def _members(
+    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int
+) -> DataFrame:
     """Every row's identity and size, with its component's first row and size if it may link."""
     percent = similarity.percent
-    profiles = stored(profile_sets(docs.select(*_identity(), "text"), similarity))
+    profiles = stored(profile_sets(docs.select(*_identity(), "text"), similarity, block_bytes))
     sets = distinct_sets(profiles)
     boundary = choose_boundary(sets, percent) if boundary is None else boundary
     entries = bucket_entries(percent, boundary)

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.llm.dealing import deal
 from ebbtide.llm.tokenizing import MAX_TOKENS
-from ebbtide.sources.scratch import broadcast_if_small, stored_with
+from ebbtide.sources.scratch import stored_with
 
 POOL_PIECES = 4096
 _IDS_PER_POOL = 2**24
@@ -105,18 +106,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 def _deal_pools(pieces: DataFrame, pool_pieces: int) -> DataFrame:
-    """Deal pieces by hash. A pool that a much repeated row crowds is spread over all pools."""
-    numbered = pieces.select(
+    """Compute the pieces once, and give each a ``pool``."""
+    wrapped = pieces.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
         F.xxhash64("doc_id", "piece").alias("draw"),
-        F.monotonically_increasing_id().alias("number"),
-    )
-    table, count = stored_with(numbered, F.count("*"))
-    pools = F.lit(max(1, -(-count // pool_pieces)))
-    dealt = table.withColumn("pool", F.pmod("draw", pools))
-    crowded = dealt.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces)
-    spread = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("number"), pools))
-    return dealt.join(broadcast_if_small(crowded), "pool", "left").select(
-        "row", "length", "draw", F.coalesce(spread, "pool").alias("pool")
     )
+    table, count = stored_with(wrapped, F.count("*"))
+    pools = max(1, -(-count // pool_pieces))
+    return deal(table, "pool", pools, F.col("draw"), F.lit(1), pool_pieces)

@@ -66,7 +66,7 @@ def are_linked(left: Column | str, right: Column | str, similarity: Similarity)
     return linked(left, right)
 
 
-def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def profile_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Describe the set of every row of ``doc_id``, ``text_hash`` and ``text``.
 
     Shingles are ordered by the number of documents that hold them, rarest first.
@@ -81,7 +81,7 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set with more lone shingles than slack has no partner, and gets no prefix and no ``text``.
     """
-    blocks = counting.deal_blocks(docs)
+    blocks = counting.deal_blocks(docs, block_bytes)
     space = KeySpace(blocks.count, _COUNTERS_PER_BYTE * blocks.mean_bytes)
 
     def profile_block(block: pa.Table, answers: pa.Table) -> pa.Table:

@@ -78,6 +78,17 @@ def test_the_sketch_holds_back_unique_windows_and_a_block_sends_a_common_one_onc
     assert 10 * blocks.count <= sent < 0.05 * 100 * 500
 
 
+def test_a_much_repeated_row_does_not_crowd_one_block(spark):
+    texts = [*[prose(1, 40)] * 1000, *(f"{prose(n, 25)} {prose(1, 15)}" for n in range(2, 2002))]
+    ids, sketch = [*[900] * 1000, *range(2000)], Sketch(block_bytes=30_000)
+    docs = corpus(spark, texts, ids)
+    blocks = counting.deal_blocks(docs, sketch.block_bytes)
+    assert max(Counter(rows(blocks.rows, "block")).values()) < 2 * len(texts) / blocks.count
+    cut = substring_dedup.find_repeats(docs, sketch=sketch)
+    found = rows(cut, "doc_id", "n_words", "n_removed", single_spaced("text"))
+    assert Counter(found) == Counter(brute_removal(ids, texts, 13))
+
+
 def test_no_documents(spark):
     assert substring_dedup.remove_repeats(corpus(spark, [])).isEmpty()
 
