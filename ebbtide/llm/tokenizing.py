@@ -18,8 +18,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 2048
 MAX_CACHE_BYTES = 32 * 2**20
 _PORTION_BYTES = 4 * 2**20
-# The first bytes of the UTF-8 forms of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The first UTF-8 bytes of all white space beyond ASCII, by how many more bytes follow them.
+_WIDE_SPACE_LEADS = {1: [0xC2], 2: [0xE1, 0xE2, 0xE3]}
 
 
 def token_pieces(
@@ -39,7 +39,7 @@ def token_pieces(
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
+    by_word = _splits_into_words(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -70,8 +70,7 @@ class _CachingEncoder:
         data, text_bounds = arrays.bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            spaces = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20))
-            is_cut[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = True
+            is_cut[_safe_cuts(data)] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(arrays.cells_of(data, cuts))
@@ -94,16 +93,30 @@ class _CachingEncoder:
         return self._ids.take(numbered.indices[known:])
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a word's ids, with the space before it, are the same in every context."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pattern ends a token, whatever stands around them.
+
+    They lie before a space or line break that follows no other white space, and between a small
+    letter and a full stop or comma.
+    """
+    before, after = data[:-1], data[1:]
+    gaps = np.flatnonzero((before > ord(" ")) & ((after == ord(" ")) | (after == ord("\n"))))
+    for back, leads in _WIDE_SPACE_LEADS.items():
+        gaps = gaps[~np.isin(data[np.maximum(gaps - back, 0)], leads)]
+    marks = np.flatnonzero((before - ord("a") < 26) & ((after == ord(".")) | (after == ord(","))))
+    return np.concatenate([gaps, marks]) + 1
+
+
+def _splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer gives the same ids if texts are first cut at their safe places."""
     splitter = definition.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    spans_spaces = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
+    spans_cuts = any(
+        set(" \n.,") & set(token["content"]) or token["lstrip"] or token["rstrip"]
         for token in definition.get("added_tokens", ())
     )
-    return is_byte_level and not alters_text and not spans_spaces
+    return is_byte_level and not alters_text and not spans_cuts
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, size: int) -> pa.RecordBatch:
