@@ -12,17 +12,21 @@ A bucket may hold a huge family of near copies, whose pairs must not be listed.
 compared with its buckets' most central members, which joins such families. Every pair that is then
 still apart, and that no exact bound rules out, is compared too. A link is thus either found or
 runs between sets that are already connected, and the components are exact.
+
+:func:`similarity_join` is for when the links themselves are wanted, and not only their groups.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import emit_rows, evaluate_once
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.counting import BLOCK_BYTES
-from ebbtide.llm.shingles import PARITY_WORDS, Similarity, are_linked, profile_sets
+from ebbtide.llm.shingles import PARITY_WORDS, Similarity, linking_overlap, profile_sets
 from ebbtide.sources.scratch import broadcast_if_small, stored
 
 NEAR_DUPLICATES = Similarity()
@@ -30,11 +34,26 @@ NEAR_DUPLICATES = Similarity()
 ENTRY_COST = 200
 # Boundaries are tried up to the size with this much slack, at which a set has 120 subsets.
 MAX_LIGHT_SLACK = 14
+# A bucket's entries are compared in tiles with about this many on each side.
+TILE_ENTRIES = 1024
 _LAST_ID = 2**63 - 1
 _IDENTITY = ["doc_id", "text_hash"]
 _KIND = ["component", "size", "room", "scans"]
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Every link of a corpus. Rows with equal sets are a *class*, named by its least id.
+
+    - ``members``, per input row: ``doc_id``, ``n_shingles``, ``class_id``, and ``n_links``, the
+      number of other rows that it links with, its copies included.
+    - ``links``, per linked pair of classes: ``left_id``, ``right_id``, ``n_common``, ``jaccard``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame,
     similarity: Similarity = NEAR_DUPLICATES,
@@ -49,9 +68,9 @@ def similarity_groups(
     ``boundary`` overrides the choice by cost, and never changes the result.
     """
     return _members(docs, similarity, boundary, block_bytes).select(
-        F.nullif("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
+        _given_id("doc_id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.nullif(F.coalesce("first_id", "doc_id"), F.lit(_LAST_ID)).alias("component_id"),
+        _given_id(F.coalesce("first_id", "doc_id")).alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
@@ -72,6 +91,45 @@ def drop_near_duplicates(
     return rows.where(F.col("stays").isNull()).select("row.*").union(firsts.select("row.*"))
 
 
+def similarity_join(
+    docs: DataFrame,
+    similarity: Similarity = NEAR_DUPLICATES,
+    boundary: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    tile_entries: int = TILE_ENTRIES,
+) -> SimilarityJoin:
+    """Find every link between different sets, without expanding copies into pairs.
+
+    Odd rows are treated as in :func:`similarity_groups`. The work grows with the number of links,
+    which is the square of a family of near copies, so prefer that function for deduplication.
+    """
+    profiles, sets, entries = _prepare(docs, similarity, boundary, block_bytes)
+    listed = sets.select("node", "size", "parity", entries)
+    candidates = _with_texts(_pairs_by_tile(listed, similarity.percent, tile_entries), sets)
+    classes = sets.select("node", F.struct("first.doc_id", "size", "copies"))
+    linked = stored(
+        evaluate_once(candidates, n_common=linking_overlap("left_text", "right_text", similarity))
+        .where(F.col("n_common") > 0)
+        .select("left", "right", "n_common")
+        .join(classes.toDF("left", "one"), "left")
+        .join(classes.toDF("right", "other"), "right")
+    )
+    union = F.col("one.size") + F.col("other.size") - F.col("n_common")
+    links = linked.select(
+        _given_id(F.least("one.doc_id", "other.doc_id")).alias("left_id"),
+        _given_id(F.greatest("one.doc_id", "other.doc_id")).alias("right_id"),
+        "n_common",
+        (F.col("n_common") / union).alias("jaccard"),
+    )
+    members = profiles.join(_link_counts(sets, linked), "digest", "left").select(
+        _given_id("doc_id").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        _given_id(F.coalesce("class_id", "doc_id")).alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+    return SimilarityJoin(members, links)
+
+
 def distinct_sets(profiles: DataFrame) -> DataFrame:
     """One ``node`` for each distinct set that may link, with its ``first`` row and ``copies``."""
     described = ("size", "n_lone", "slack", "prefix", "list_entries", "parity", "text")
@@ -152,15 +210,26 @@ def _identity() -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def _given_id(doc_id: Column | str) -> Column:
+    return F.nullif(doc_id, F.lit(_LAST_ID))
+
+
+def _prepare(
+    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Every row's profile, the distinct sets, and the generator of a set's bucket entries."""
+    profiles = stored(profile_sets(docs.select(*_identity(), "text"), similarity, block_bytes))
+    sets = distinct_sets(profiles)
+    boundary = choose_boundary(sets, similarity.percent) if boundary is None else boundary
+    return profiles, sets, bucket_entries(similarity.percent, boundary)
+
+
 def _members(
     docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int
 ) -> DataFrame:
     """Every row's identity and size, with its component's first row and size if it may link."""
     percent = similarity.percent
-    profiles = stored(profile_sets(docs.select(*_identity(), "text"), similarity, block_bytes))
-    sets = distinct_sets(profiles)
-    boundary = choose_boundary(sets, percent) if boundary is None else boundary
-    entries = bucket_entries(percent, boundary)
+    profiles, sets, entries = _prepare(docs, similarity, boundary, block_bytes)
 
     central = _pairs_with_centres(sets.select("node", "size", entries), percent)
     families = connected_components(_verified(central, sets, similarity))
@@ -177,6 +246,21 @@ def _members(
     return profiles.select(*_IDENTITY, "size", "digest").join(names, "digest", "left")
 
 
+def _link_counts(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Per ``digest``: its ``class_id``, and the ``n_links`` of each row that has this set."""
+    ends = emit_rows(
+        {"node": F.col(end), "rows": F.col(partner)["copies"]}
+        for end, partner in (("left", "other"), ("right", "one"))
+    )
+    partners = linked.select(ends).groupBy("node").agg(F.sum("rows").alias("partners"))
+    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
+    return broadcast_if_small(
+        sets.join(partners, "node", "left").select(
+            "digest", F.col("first.doc_id").alias("class_id"), n_links.alias("n_links")
+        )
+    )
+
+
 def _with_component(sets: DataFrame, parents: DataFrame) -> DataFrame:
     return sets.join(parents, "node", "left").withColumn("component", F.coalesce("parent", "node"))
 
@@ -187,6 +271,12 @@ def _has_room(one: Column, other: Column, percent: int) -> Column:
     return (100 + percent) * room >= percent * (one["size"] + other["size"])
 
 
+def _may_agree(parity: Column, other_parity: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` shingles between them may link, by their parity bits."""
+    flips = (parity[word].bitwiseXOR(other_parity[word]) for word in range(PARITY_WORDS))
+    return (100 + percent) * reduce(add, map(F.bit_count, flips)) <= (100 - percent) * sizes
+
+
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
     """Pair each entry with the scanner of its bucket that has the fewest rarer shingles."""
     own = F.struct((F.col("size") - F.col("room")).alias("rarer"), "node", "size", "room")
@@ -222,16 +312,36 @@ def _pairs_still_apart(entries: DataFrame, percent: int) -> DataFrame:
         .where((small["component"] != large["component"]) & (small["scans"] | large["scans"]))
         .where(_has_room(small, large, percent))
     )
-    flips = (F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]) for i in range(PARITY_WORDS))
-    differences = reduce(add, map(F.bit_count, flips))
+    sizes = small["size"] + large["size"]
     met = (
         kind_pairs.join(members.toDF("bucket", "small", "node", "parity"), ["bucket", "small"])
         .join(members.toDF("bucket", "large", "other", "other_parity"), ["bucket", "large"])
-        .where((100 + percent) * differences <= (100 - percent) * (small["size"] + large["size"]))
+        .where(_may_agree(F.col("parity"), F.col("other_parity"), sizes, percent))
     )
     return _distinct_pairs(met, "node", "other")
 
 
+def _pairs_by_tile(entries: DataFrame, percent: int, tile_entries: int) -> DataFrame:
+    """The pairs of a bucket that no exact bound rules out. Many tasks share a long bucket."""
+    lengths = stored(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    strips = F.ceil(F.col("count") / tile_entries)
+    tiled = entries.join(lengths, "bucket").select(
+        "bucket",
+        F.struct("node", "size", "room", "scans", "parity"),
+        F.pmod(F.xxhash64("node"), strips),
+        F.explode(F.sequence(F.lit(0), strips - 1)),
+    )
+    one, other = F.col("one"), F.col("other")
+    met = (
+        tiled.toDF("bucket", "one", "row", "column")
+        .join(tiled.toDF("bucket", "other", "column", "row"), ["bucket", "row", "column"])
+        .where((one["node"] < other["node"]) & (one["scans"] | other["scans"]))
+        .where(_has_room(one, other, percent))
+        .where(_may_agree(one["parity"], other["parity"], one["size"] + other["size"], percent))
+    )
+    return _distinct_pairs(met, "one.node", "other.node")
+
+
 def _rank(kind: Column) -> Column:
     return F.struct(kind["size"].alias("size"), kind["component"].alias("component"))
 
@@ -241,11 +351,11 @@ def _distinct_pairs(met: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.where(F.col("left") < F.col("right")).distinct()
 
 
+def _with_texts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    left, right = (sets.select("node", "text").toDF(end, f"{end}_text") for end in pairs.columns)
+    return pairs.join(left, "left").join(right, "right")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = sets.select("node", "text")
-    return (
-        pairs.join(texts.toDF("left", "left_text"), "left")
-        .join(texts.toDF("right", "right_text"), "right")
-        .where(are_linked("left_text", "right_text", similarity))
-        .select("left", "right")
-    )
+    is_link = linking_overlap("left_text", "right_text", similarity) > 0
+    return _with_texts(pairs, sets).where(is_link).select("left", "right")

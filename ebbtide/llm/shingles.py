@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import LongType
 
 from ebbtide.llm import arrays, counting
 from ebbtide.llm.arrays import Cells
@@ -47,8 +47,8 @@ class Similarity:
         return words.owners[ends], hashes
 
 
-def are_linked(left: Column | str, right: Column | str, similarity: Similarity) -> Column:
-    """Whether two texts link, from their whole sets."""
+def linking_overlap(left: Column | str, right: Column | str, similarity: Similarity) -> Column:
+    """How many shingles the whole sets of two texts share if they link, and otherwise 0."""
 
     def compare(one: pa.Array, other: pa.Array) -> np.ndarray:
         owners, hashes = similarity.shingles(pa.concat_arrays([one, other]))
@@ -56,14 +56,14 @@ def are_linked(left: Column | str, right: Column | str, similarity: Similarity)
         _, distinct = arrays.group(arrays.salted(hashes, pairs))
         union = np.bincount(pairs[distinct], minlength=len(one))
         common = np.bincount(pairs, minlength=len(one)) - union
-        return (100 * common >= similarity.percent * union) & (union > 0)
+        return common * (100 * common >= similarity.percent * union)
 
-    @F.arrow_udf(BooleanType())
-    def linked(one: pa.Array, other: pa.Array) -> pa.Array:
+    @F.arrow_udf(LongType())
+    def overlap(one: pa.Array, other: pa.Array) -> pa.Array:
         parts = [compare(one[rows], other[rows]) for rows in arrays.portions(one)]
         return pa.array(np.concatenate(parts))
 
-    return linked(left, right)
+    return overlap(left, right)
 
 
 def profile_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

@@ -82,8 +82,8 @@ def least_reachable(nodes, links):
     return least
 
 
-def brute_components(texts, shingle_words, percent):
-    """Each text's set size and the least position that it reaches, by comparing all pairs."""
+def brute_links(texts, shingle_words, percent):
+    """Each text's set and the pairs of positions that link, by comparing all pairs."""
 
     def shingles(text):
         words = words_of((text or "").encode().lower().decode())
@@ -96,5 +96,11 @@ def brute_components(texts, shingle_words, percent):
         for other, right in enumerate(sets[:one])
         if left and 100 * len(left & right) >= percent * len(left | right)
     ]
+    return sets, links
+
+
+def brute_components(texts, shingle_words, percent):
+    """Each text's set size and the least position that it reaches."""
+    sets, links = brute_links(texts, shingle_words, percent)
     least = least_reachable(range(len(texts)), links)
     return [(place, len(members), least[place]) for place, members in enumerate(sets)]

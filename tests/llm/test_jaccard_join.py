@@ -14,6 +14,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_matches_sql,
     brute_components,
+    brute_links,
     corpus,
     least_reachable,
     prose,
@@ -55,6 +56,33 @@ def test_components_are_exact_wherever_the_boundary_lies(spark, shingle_words, p
     assert rows(groups, *RESULT) == brute_components(texts, shingle_words, percent)
 
 
+@pytest.mark.parametrize(("shingle_words", "percent", "boundary"), [(4, 85, None), (2, 70, 22)])
+def test_the_join_lists_and_counts_every_link(spark, shingle_words, percent, boundary):
+    texts = [*ODD_TEXTS, *drifting_texts(percent)]
+    sets, pairs = brute_links(texts, shingle_words, percent)
+    classes = [sets.index(members) if members else place for place, members in enumerate(sets)]
+    n_links = Counter(end for pair in pairs for end in pair)
+    between = {tuple(sorted(classes[end] for end in pair)) for pair in pairs}
+
+    docs, similarity = corpus(spark, texts), Similarity(shingle_words, percent)
+    join = jaccard_join.similarity_join(docs, similarity, boundary, tile_entries=3)
+    assert rows(join.members) == [(n, len(sets[n]), c, n_links[n]) for n, c in enumerate(classes)]
+    assert rows(join.links) == [
+        (one, other, common := len(sets[one] & sets[other]), common / len(sets[one] | sets[other]))
+        for one, other in sorted(between)
+        if one != other
+    ]
+
+
+def test_the_join_counts_repeated_rows_and_null_ids(spark):
+    text = prose(1, 100)
+    docs = corpus(spark, [text, text, f"{text} more", None], [4, 4, None, 4])
+    join = jaccard_join.similarity_join(with_clashing_columns(docs))
+    expected = {(4, 96, 4, 2): 2, (None, 97, None, 2): 1, (4, 0, 4, 0): 1}
+    assert Counter(rows(join.members)) == expected
+    assert rows(join.links) == [(4, None, 96, 96 / 97)]
+
+
 def test_the_second_comparison_alone_loses_no_link(spark, monkeypatch):
     no_pairs = table(spark, [], "left bigint, right bigint")
     monkeypatch.setattr(jaccard_join, "_pairs_with_centres", lambda *_: no_pairs)
@@ -104,6 +132,8 @@ def test_long_lists_move_the_boundary_up(spark):
 
 def test_no_documents(spark):
     assert jaccard_join.drop_near_duplicates(corpus(spark, [])).isEmpty()
+    join = jaccard_join.similarity_join(corpus(spark, []))
+    assert join.members.isEmpty() and join.links.isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
