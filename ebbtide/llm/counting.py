@@ -10,10 +10,11 @@ broadcast, and one Spark row for each would shuffle many times the text. Instead
    answers to the documents that asked.
 
 A key leaves each block once however frequent it is, so hot keys cause no skew. Blocks and shards
-grow in number with the corpus, not in size. All follows from hashes of the rows, so a retried task
+are bounded in size, and grow in number. All follows from hashes of the rows, so a retried task
 sends the same again. A table has *layers* that are counted apart, such as the orders of n-grams.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -28,10 +29,13 @@ from ebbtide.llm import arrays
 from ebbtide.llm.corpus import or_empty
 from ebbtide.llm.dealing import deal
 
-# A task needs about fifteen times a block's size as working memory. A row carries about
-# block size squared / (7 * corpus size) keys, so beyond a terabyte larger blocks shuffle less.
-BLOCK_BYTES = 12 * 2**20
+# A task needs about fifteen times a block's size as working memory.
+MIN_BLOCK_BYTES = 12 * 2**20
+MAX_BLOCK_BYTES = 128 * 2**20
 MIN_BLOCKS = 12
+# With fewer keys than this, Spark's own bytes and work for a row outweigh those for its keys.
+KEYS_PER_ROW = 20
+BYTES_PER_WORD = 7
 _BYTES_PER_ROW = 64
 _SHARD = ("layer", "shard")
 
@@ -57,10 +61,24 @@ class KeySpace:
         return hashes % (self.shards * self.span)
 
 
-def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents into blocks by id and text. Every pass of a query reuses this one shuffle."""
+def fitting_block_bytes(corpus_bytes: int) -> int:
+    """The least block size, within its bounds, at which a row of tallies has ``KEYS_PER_ROW``.
+
+    There are as many shards as blocks, so with blocks of a fixed size the number of rows would grow
+    with the square of the corpus, until each had a single key.
+    """
+    wanted = math.isqrt(corpus_bytes * KEYS_PER_ROW * BYTES_PER_WORD)
+    return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def deal_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
+    """Deal documents into blocks by id and text. Every pass of a query reuses this one shuffle.
+
+    ``block_bytes`` defaults to :func:`fitting_block_bytes`; less spares the workers' memory.
+    """
     row_bytes = F.octet_length(or_empty("text")).cast("long") + _BYTES_PER_ROW
     size = docs.agg(sum_or_zero(row_bytes)).first()[0]
+    block_bytes = block_bytes or fitting_block_bytes(size)
     count = max(MIN_BLOCKS, -(-size // block_bytes))
     dealt = deal(docs, "block", count, F.xxhash64("doc_id", "text"), row_bytes, block_bytes)
     return Blocks(dealt.repartition("block"), count, size // count + 1)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import emit_rows, evaluate_once
 from ebbtide.llm.components import connected_components
-from ebbtide.llm.counting import BLOCK_BYTES
 from ebbtide.llm.shingles import PARITY_WORDS, Similarity, linking_overlap, profile_sets
 from ebbtide.sources.scratch import broadcast_if_small, stored
 
@@ -58,7 +57,7 @@ def similarity_groups(
     docs: DataFrame,
     similarity: Similarity = NEAR_DUPLICATES,
     boundary: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -76,7 +75,7 @@ def similarity_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_bytes: int | None = None
 ) -> DataFrame:
     """Keep one unchanged row of each of the :func:`similarity_groups`: that with the least id.
 
@@ -95,7 +94,7 @@ def similarity_join(
     docs: DataFrame,
     similarity: Similarity = NEAR_DUPLICATES,
     boundary: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     tile_entries: int = TILE_ENTRIES,
 ) -> SimilarityJoin:
     """Find every link between different sets, without expanding copies into pairs.
@@ -215,7 +214,7 @@ def _given_id(doc_id: Column | str) -> Column:
 
 
 def _prepare(
-    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int
+    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int | None
 ) -> tuple[DataFrame, DataFrame, Column]:
     """Every row's profile, the distinct sets, and the generator of a set's bucket entries."""
     profiles = stored(profile_sets(docs.select(*_identity(), "text"), similarity, block_bytes))
@@ -225,7 +224,7 @@ def _prepare(
 
 
 def _members(
-    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int
+    docs: DataFrame, similarity: Similarity, boundary: int | None, block_bytes: int | None
 ) -> DataFrame:
     """Every row's identity and size, with its component's first row and size if it may link."""
     percent = similarity.percent

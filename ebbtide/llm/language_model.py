@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm import counting
-from ebbtide.llm.counting import BLOCK_BYTES, Blocks, KeySpace, counts_of
+from ebbtide.llm.counting import Blocks, KeySpace, counts_of
 from ebbtide.llm.words import Words
 from ebbtide.sources.scratch import stored
 
 ORDER = 3
 BACKOFF = 0.4
-# A shard holds about two million n-grams, so one in two million shares its key with another.
+# With the smallest blocks a shard holds about two million n-grams, so one in two million shares its
+# key with another. Larger blocks get more keys in proportion, as far as 64 bits go.
 KEYS_PER_SHARD = 2**42
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 
@@ -43,7 +44,7 @@ class NgramModel:
 
 
 def count_ngrams(
-    corpus: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES
+    corpus: DataFrame, order: int = ORDER, block_bytes: int | None = None
 ) -> NgramModel:
     """Count every n-gram of a corpus into a stored table, to score other documents with."""
     blocks = _blocks(corpus, block_bytes)
@@ -52,7 +53,7 @@ def count_ngrams(
 
 
 def score_with(
-    docs: DataFrame, model: NgramModel, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, model: NgramModel, backoff: float = BACKOFF, block_bytes: int | None = None
 ) -> DataFrame:
     """Score documents by the counts of another corpus."""
     blocks = _blocks(docs, block_bytes)
@@ -61,7 +62,7 @@ def score_with(
 
 
 def score_against_rest(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int | None = None
 ) -> DataFrame:
     """Score each document by the counts of all the others, its copies included.
 
@@ -75,12 +76,13 @@ def score_against_rest(
     return _sum_scores(blocks, ngrams, model, backoff, leave_own_out=True)
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> Blocks:
+def _blocks(docs: DataFrame, block_bytes: int | None) -> Blocks:
     return counting.deal_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
 
 
 def _key_space(blocks: Blocks) -> KeySpace:
-    return KeySpace(blocks.count, min(KEYS_PER_SHARD, (2**64 - 1) // blocks.count))
+    span = KEYS_PER_SHARD * max(1, round(blocks.mean_bytes / counting.MIN_BLOCK_BYTES))
+    return KeySpace(blocks.count, min(span, (2**64 - 1) // blocks.count))
 
 
 def _explode(blocks: Blocks, order: int, space: KeySpace) -> DataFrame:

@@ -66,7 +66,7 @@ def linking_overlap(left: Column | str, right: Column | str, similarity: Similar
     return overlap(left, right)
 
 
-def profile_sets(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def profile_sets(docs: DataFrame, similarity: Similarity, block_bytes: int | None) -> DataFrame:
     """Describe the set of every row of ``doc_id``, ``text_hash`` and ``text``.
 
     Shingles are ordered by the number of documents that hold them, rarest first.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm import arrays, counting
-from ebbtide.llm.counting import BLOCK_BYTES, Blocks, KeySpace, counts_of
+from ebbtide.llm.counting import Blocks, KeySpace, counts_of
 from ebbtide.llm.words import Words
 
 WINDOW = 13
@@ -43,7 +43,7 @@ class Sketch:
 
     depth: int = 2
     cells_per_byte: float = 1.0
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
 
 DEFAULT_SKETCH = Sketch()
