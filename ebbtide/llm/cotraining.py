@@ -6,11 +6,16 @@ confident about to the other as further examples. Confidence is calibrated on tr
 that knows nothing teaches nothing. In the end the calibrated views are combined as independent
 evidence: their log-odds are added, and the prior is counted once.
 
+Hashed words show how a text is written, but drown a few telling words, such as insults. So the text
+view also counts *cues*: the terms that go with a label far more often than chance would have it.
+
 Spark reads every text once into a compact stored table of views, and scores and samples from that.
-Only the examples are collected: ``max_labelled``, and ``pseudo_labels`` per view and exchange.
+Only the cues and the examples are collected: ``max_labelled``, and ``pseudo_labels`` per view and
+exchange.
 """
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,18 +25,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from ebbtide.llm import arrays, logistic
 from ebbtide.llm.arrays import Cells
 from ebbtide.llm.logistic import Linear
 from ebbtide.llm.quality_rules import measure
 from ebbtide.llm.words import Words
-from ebbtide.sources.scratch import stored
+from ebbtide.sources.scratch import stored, stored_with
 
 VIEWS = ("text", "metadata")
 WORD_BUCKETS = 128
 METADATA_BUCKETS = 128
+MAX_CUES = 96
+# The G statistic from which a term is a cue. About one unrelated term in 100,000 reaches it.
+MIN_CUE_EVIDENCE = 20
 # SQL expressions whose values are categories. With a URL, add its host and the depth of its path.
 METADATA = ("source", "lang", "floor(log2(n_chars))")
 # Measurements of a text, each with the one that it is a share of.
@@ -46,6 +54,12 @@ _SHARES = (
     ("n_dup_lines", "n_lines"),
 )
 _RIDGE = {"text": 0.02, "metadata": 1.0}
+_TEXT_FEATURES = len(_SHARES) + WORD_BUCKETS + MAX_CUES + 1
+# Terms are the words of a text once A to Z are in lower case and punctuation is white space.
+_TO_TERMS = bytes.maketrans(
+    (string.ascii_uppercase + string.punctuation).encode(),
+    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
+)
 
 
 @dataclass(frozen=True)
@@ -71,18 +85,61 @@ class QualityModel:
     prior: float
     taught_by: Mapping[str, int]
 
+    def score(self) -> Column:
+        """On a table of views, the chance of the label 1 by both views together."""
+        text, metadata = (_log_odds(view, self.classifiers[view]) for view in VIEWS)
+        return _chance(text + metadata - self.prior)
+
+
+def select_cues(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    settings: CoTraining = DEFAULT_SETTINGS,
+) -> list[int]:
+    """Hashes of up to ``MAX_CUES`` terms whose presence says most about ``label``.
+
+    They are learned from the whole texts of the examples that :func:`co_train` starts from. Rows
+    that share an id count as one document. With one class or none there are no cues.
+    """
+    tallies = F.count_if(F.col("label") == 1).alias("ones"), F.count("*").alias("documents")
+    known, totals = stored_with(_known(docs, labels, label, settings), F.struct(*tallies))
+    ones, documents = F.col("ones"), F.col("documents")
+    evidence = 2 * (
+        _log_likelihood(ones, documents)
+        + _log_likelihood(totals.ones - ones, totals.documents - documents)
+        - _log_likelihood(F.lit(totals.ones), F.lit(totals.documents))
+    )
+    strongest = (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .join(F.broadcast(known), "doc_id")
+        .select("doc_id", "label", F.explode(_distinct_terms("text")).alias("term"))
+        .distinct()
+        .groupBy("term")
+        .agg(*tallies)
+        .where(evidence >= MIN_CUE_EVIDENCE)
+        .orderBy(evidence.desc(), "term")
+        .limit(MAX_CUES)
+    )
+    return [row.term for row in strongest.collect()]
+
 
-def extract_views(docs: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
+def extract_views(
+    docs: DataFrame, metadata: Sequence[str] = METADATA, cues: Sequence[int] = ()
+) -> DataFrame:
     """Store ``doc_id`` with both views of every row; other columns are ignored.
 
-    The text view holds shares of the whole text: hashed words and the quality measurements, all 0
-    for a null or empty text. The metadata view holds hashed categories, of which null is one.
+    The text view holds the whole text's shares of hashed words and of the quality measurements, and
+    its counts of the ``cues``, all 0 for a null or empty text. The metadata view holds hashed
+    categories, of which null is one. A model needs views with its own ``metadata`` and ``cues``.
     """
+    if len(cues) > MAX_CUES:
+        raise ValueError(f"the text view holds at most {MAX_CUES} cues")
     hashes = (F.xxhash64(F.lit(name), F.expr(name)) for name in metadata)
     categories = F.array(*(F.pmod(value, F.lit(METADATA_BUCKETS)) for value in hashes))
     views = docs.select(
         F.col("doc_id").cast("long"),
-        _text_view("text").alias("text"),
+        _text_view("text", cues).alias("text"),
         categories.cast("array<int>").alias("metadata"),
     )
     return stored(views)
@@ -94,21 +151,12 @@ def co_train(
     label: str = "quality",
     settings: CoTraining = DEFAULT_SETTINGS,
 ) -> QualityModel:
-    """Train on ``labels``, a table of ``doc_id`` and a ``label`` that is 1 for good and 0 for bad.
+    """Train on ``labels``, a table of ``doc_id`` and a ``label`` that is 1 or 0.
 
     Null, other and contradictory labels count as absent, and of rows that share an id one is the
     example. Each unlabelled document is on offer in one exchange. Without labels, scores are 0.5.
     """
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-    agreed = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("given"))
-        .where(F.col("given").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.when(F.min("given") == F.max("given"), F.min("given")).alias("label"))
-        .dropna()
-        .join(views, "doc_id", "left_semi")
-    )
-    known = stored(agreed.orderBy(draw, "doc_id").limit(settings.max_labelled))
+    draw, known = _draw(settings), stored(_known(views, labels, label, settings))
     unlabelled = views.join(F.broadcast(known), "doc_id", "left_anti").dropna(subset="doc_id")
     examples = _examples(views, known.withColumn("teacher", F.lit("labels")))
     n_known, good = examples.num_rows, int(examples["label"].to_numpy().sum())
@@ -124,68 +172,129 @@ def co_train(
     return QualityModel(classifiers, prior, {view: teachers.count(view) for view in VIEWS})
 
 
-def score_views(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Per row: ``doc_id``, the combined ``score``, ``kept``, and each view's own chance of good."""
+def score_views(
+    views: DataFrame, model: QualityModel, threshold: float = 0.5, **flags: QualityModel
+) -> DataFrame:
+    """Per row: ``doc_id``, the combined ``score``, ``kept``, and each view's own chance of good.
+
+    Each further model, passed as ``NAME=model``, adds ``NAME_score`` and ``is_NAME``.
+    """
+    score = model.score()
+    columns = {"score": score, "kept": score >= threshold}
+    for view, classifier in model.classifiers.items():
+        columns[f"{view}_score"] = _chance(_log_odds(view, classifier))
+    for name, flag in flags.items():
+        chance = flag.score()
+        columns |= {f"{name}_score": chance, f"is_{name}": chance >= threshold}
+    return views.withColumns(columns).drop(*VIEWS)
 
-    def chance(log_odds: Column) -> Column:
-        return 1 / (1 + F.exp(-log_odds))
 
-    score = chance(F.col("text") + F.col("metadata") - model.prior)
-    return _with_log_odds(views, model.classifiers).select(
-        "doc_id",
-        score.alias("score"),
-        (score >= threshold).alias("kept"),
-        *(chance(F.col(view)).alias(f"{view}_score") for view in VIEWS),
+def _draw(settings: CoTraining) -> Column:
+    return F.xxhash64(F.lit(settings.seed), "doc_id")
+
+
+def _known(docs: DataFrame, labels: DataFrame, label: str, settings: CoTraining) -> DataFrame:
+    """A random choice of at most ``max_labelled`` documents whose labels agree."""
+    return (
+        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("given"))
+        .where(F.col("given").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.when(F.min("given") == F.max("given"), F.min("given")).alias("label"))
+        .dropna()
+        .join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+        .orderBy(_draw(settings), "doc_id")
+        .limit(settings.max_labelled)
+    )
+
+
+def _log_likelihood(ones: Column, documents: Column) -> Column:
+    """The log chance of some documents' labels, at their own rate of ones."""
+    with_one, with_zero = (
+        F.when(count > 0, count * F.log(count / documents)).otherwise(0.0)
+        for count in (ones, documents - ones)
     )
+    return with_one + with_zero
 
 
-@F.arrow_udf(BinaryType())
-def _text_view(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_text_shares(Words(texts[rows])) for rows in arrays.portions(texts)])
+def _terms(texts: Cells) -> Words:
+    data, bounds = arrays.bytes_of(texts)
+    return Words(arrays.cells_of(np.frombuffer(_TO_TERMS, np.uint8).take(data), bounds))
 
 
-def _text_shares(words: Words) -> pa.Array:
-    measures, texts = measure(words), len(words.counts)
-    buckets = words.owners * np.int64(WORD_BUCKETS) + (words.hashes % WORD_BUCKETS).view(np.int64)
-    counts = np.bincount(buckets, minlength=texts * WORD_BUCKETS).reshape(texts, WORD_BUCKETS)
+@F.arrow_udf(ArrayType(LongType()))
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    def of_portion(terms: Words) -> pa.Array:
+        places = np.sort(arrays.group(arrays.salted(terms.hashes, terms.owners))[1])
+        hashes = terms.hashes[places].view(np.int64)
+        return arrays.lists_of(hashes, np.searchsorted(places, terms.bounds))
+
+    return pa.concat_arrays([of_portion(_terms(texts[rows])) for rows in arrays.portions(texts)])
+
+
+def _text_view(text: Column | str, cues: Sequence[int]) -> Column:
+    @F.arrow_udf(BinaryType())
+    def view_of(texts: pa.Array) -> pa.Array:
+        parts = [_text_features(texts[rows], cues) for rows in arrays.portions(texts)]
+        return pa.concat_arrays(parts)
+
+    return view_of(text)
+
+
+def _text_features(texts: Cells, cues: Sequence[int]) -> pa.Array:
+    words = Words(texts)
+    measures, buckets = measure(words), (words.hashes % WORD_BUCKETS).view(np.int64)
     shares = np.column_stack(
         [
             *(measures[part] / np.maximum(measures[whole], 1) for part, whole in _SHARES),
-            counts / np.maximum(words.counts, 1)[:, None],
+            _bucket_counts(words, buckets, WORD_BUCKETS) / np.maximum(words.counts, 1)[:, None],
         ]
     )
-    roots = np.sqrt(shares).astype(np.float16).ravel()
-    return arrays.cells_of(roots, np.arange(texts + 1) * shares.shape[1])
+    features = np.hstack([np.sqrt(shares), np.log1p(_cue_counts(_terms(texts), cues))])
+    bounds = np.arange(len(texts) + 1) * _TEXT_FEATURES
+    return arrays.cells_of(features.astype(np.float16).ravel(), bounds)
+
+
+def _cue_counts(terms: Words, cues: Sequence[int]) -> np.ndarray:
+    """Per text, each cue's count and their sum, through which rare cues learn from each other."""
+    slots = pc.index_in(terms.hashes.view(np.int64), pa.array(cues, pa.int64())).fill_null(MAX_CUES)
+    counts = _bucket_counts(terms, slots.to_numpy(), MAX_CUES + 1)[:, :MAX_CUES]
+    return np.column_stack([counts, counts.sum(axis=1)])
+
+
+def _bucket_counts(words: Words, buckets: np.ndarray, width: int) -> np.ndarray:
+    """Per text, how many of its words lie in each of ``width`` buckets."""
+    texts = len(words.counts)
+    counts = np.bincount(words.owners * np.int64(width) + buckets, minlength=texts * width)
+    return counts.reshape(texts, width)
 
 
 def _features(view: str, cells: Cells) -> np.ndarray:
     """A stored view as a matrix."""
     if view == "text":
-        return arrays.bytes_of(cells)[0].view(np.float16).reshape(-1, len(_SHARES) + WORD_BUCKETS)
+        return arrays.bytes_of(cells)[0].view(np.float16).reshape(-1, _TEXT_FEATURES)
     features = np.zeros((len(cells), METADATA_BUCKETS), np.float32)
     rows = np.repeat(np.arange(len(cells)), np.asarray(pc.list_value_length(cells)))
     features[rows, np.asarray(pc.list_flatten(cells))] = 1
     return features
 
 
-def _with_log_odds(views: DataFrame, classifiers: Mapping[str, Linear]) -> DataFrame:
-    """Replace each view by its classifier's log-odds."""
+def _log_odds(view: str, classifier: Linear) -> Column:
+    @F.arrow_udf(DoubleType())
+    def classify(cells: pa.Array) -> pa.Array:
+        return pa.array(classifier.log_odds(_features(view, cells)))
 
-    def log_odds(view: str) -> Column:
-        @F.arrow_udf(DoubleType())
-        def classify(cells: pa.Array) -> pa.Array:
-            return pa.array(classifiers[view].log_odds(_features(view, cells)))
+    return classify(view)
 
-        return classify(view).alias(view)
 
-    return views.select("doc_id", *map(log_odds, VIEWS))
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _confident(
     pool: DataFrame, classifiers: Mapping[str, Linear], draw: Column, settings: CoTraining
 ) -> DataFrame:
     """For each view, a bounded random choice of the documents that it is sure about."""
-    scored = stored(_with_log_odds(pool, classifiers))
+    scored = stored(pool.withColumns({view: _log_odds(view, classifiers[view]) for view in VIEWS}))
     sure = math.log(settings.confidence / (1 - settings.confidence))
     offers = (
         scored.where(F.abs(view) >= sure)

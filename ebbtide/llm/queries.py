@@ -81,10 +81,14 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, by its text and its metadata together."""
-    views = cotraining.extract_views(read_corpus(spark, data_dir))
-    model = cotraining.co_train(views, read_corpus(spark, data_dir, "labels"))
-    return cotraining.score_views(views, model)
+    """Every document's chances of being well written and of being toxic, by text and metadata.
+
+    The two are judged apart, as fluent prose may be abusive: keep ``kept AND NOT is_toxic``.
+    """
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    views = cotraining.extract_views(docs, cues=cotraining.select_cues(docs, labels, "toxic"))
+    quality, toxic = (cotraining.co_train(views, labels, label) for label in ("quality", "toxic"))
+    return cotraining.score_views(views, quality, toxic=toxic)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

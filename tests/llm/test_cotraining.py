@@ -34,6 +34,29 @@ def test_the_text_view_teaches_the_metadata_view_about_unlabelled_sources(spark)
     assert accuracy == 1 and taught_by["text"] == 300
 
 
+def test_cues_reveal_a_rare_word_in_any_case_and_beside_punctuation(spark):
+    # "zorp" is a made-up insult.
+    spellings = ["zorp", "Zorp,", "(ZORP!)"]
+    rude = [int(number % 4 == 0) for number in range(400)]
+    texts = [f"{prose(n, 150)} {spellings[n % 3] * rude[n]}" for n in range(400)]
+    docs = corpus(spark, texts)
+    labels = table(spark, list(enumerate(rude[:200])), "doc_id bigint, rude int")
+    cues = cotraining.select_cues(docs, labels, "rude")
+    assert len(cues) == 1
+    assert cotraining.select_cues(docs.union(docs.limit(30)), labels, "rude") == cues
+
+    views = cotraining.extract_views(docs, cues=cues)
+    model = cotraining.co_train(views, labels, "rude", ONE_EXCHANGE)
+    flagged = rows(cotraining.score_views(views, model, rude=model), "doc_id", "is_rude")
+    assert fmean(is_rude == rude[doc_id] for doc_id, is_rude in flagged[200:]) > 0.97
+
+
+@pytest.mark.parametrize("given", [[], [(n, n % 2) for n in range(len(ODD_TEXTS) + 1)]])
+def test_odd_rows_and_absent_labels_give_no_cues(spark, given):
+    docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, LONG_TEXT]))
+    assert cotraining.select_cues(docs, table(spark, given, LABELS), "quality") == []
+
+
 def test_calibration_undoes_overfitting():
     draw = np.random.default_rng(1)
     features = draw.normal(size=(4400, 60))
@@ -83,6 +106,23 @@ def test_held_out_accuracy_on_sample_data(spark):
     assert fmean(kept for quality, kept in judged if not quality) < 0.15
 
 
+def test_held_out_accuracy_on_both_labels(spark):
+    # Smaller samples have only two or three toxic examples in some languages.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    seen = labels.where("doc_id < 5000")
+    views = cotraining.extract_views(docs, cues=cotraining.select_cues(docs, seen, "toxic"))
+    good, rude = (cotraining.co_train(views, seen, label) for label in ("quality", "toxic"))
+    scores = cotraining.score_views(views, good, toxic=rude)
+    unseen = scores.join(labels.where("doc_id >= 5000"), "doc_id")
+    judged = rows(unseen, "quality", "kept")
+    assert fmean(kept for quality, kept in judged if quality) > 0.97
+    assert fmean(kept for quality, kept in judged if not quality) < 0.15
+    flagged = rows(unseen, "toxic", "is_toxic")
+    assert fmean(is_toxic for toxic, is_toxic in flagged if toxic) > 0.85
+    assert fmean(is_toxic for toxic, is_toxic in flagged if not toxic) < 0.02
+
+
 def test_every_sample_document_gets_a_score(spark, sample_dir):
     scores = queries.cotrained_quality(spark, sample_dir).where("score BETWEEN 0 AND 1")
     assert rows(scores, "doc_id") == rows(read_corpus(spark, sample_dir), "doc_id")
