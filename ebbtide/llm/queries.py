@@ -3,9 +3,12 @@
 ``data_dir`` is a corpus folder, with the tables of ``corpus.TABLES``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.concurrency import side_by_side
 from ebbtide.llm import (
     cotraining,
     jaccard_join,
@@ -87,7 +90,8 @@ def cotrained_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     views = cotraining.extract_views(docs, cues=cotraining.select_cues(docs, labels, "toxic"))
-    quality, toxic = (cotraining.co_train(views, labels, label) for label in ("quality", "toxic"))
+    fits = [partial(cotraining.co_train, views, labels, label) for label in ("quality", "toxic")]
+    quality, toxic = side_by_side(spark, fits)
     return cotraining.score_views(views, quality, toxic=toxic)
 
 
