@@ -11,11 +11,13 @@ Equal sets are merged first. The distinct sets then meet in *buckets*, by their
 A bucket may hold a huge family of near copies, whose pairs must not be listed. So each set is first
 compared with its buckets' most central members, which joins such families. Every pair that is then
 still apart, and that no exact bound rules out, is compared too. A link is thus either found or
-runs between sets that are already connected, and the components are exact.
+runs between sets that are already connected, and the components are exact. Long buckets are cut
+into tiles, so that no task meets all the pairs of one.
 
 :func:`similarity_join` is for when the links themselves are wanted, and not only their groups.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import emit_rows, evaluate_once
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.shingles import PARITY_WORDS, Similarity, linking_overlap, profile_sets
+from ebbtide.llm.tiling import TILE_ROWS, tiled_join
 from ebbtide.sources.scratch import broadcast_if_small, stored
 
 NEAR_DUPLICATES = Similarity()
@@ -33,8 +36,6 @@ NEAR_DUPLICATES = Similarity()
 ENTRY_COST = 200
 # Boundaries are tried up to the size with this much slack, at which a set has 120 subsets.
 MAX_LIGHT_SLACK = 14
-# A bucket's entries are compared in tiles with about this many on each side.
-TILE_ENTRIES = 1024
 _LAST_ID = 2**63 - 1
 _IDENTITY = ["doc_id", "text_hash"]
 _KIND = ["component", "size", "room", "scans"]
@@ -95,7 +96,7 @@ def similarity_join(
     similarity: Similarity = NEAR_DUPLICATES,
     boundary: int | None = None,
     block_bytes: int | None = None,
-    tile_entries: int = TILE_ENTRIES,
+    tile_entries: int = TILE_ROWS,
 ) -> SimilarityJoin:
     """Find every link between different sets, without expanding copies into pairs.
 
@@ -270,10 +271,32 @@ def _has_room(one: Column, other: Column, percent: int) -> Column:
     return (100 + percent) * room >= percent * (one["size"] + other["size"])
 
 
+def _are_few(flips: Iterable[Column], sizes: Column, percent: int) -> Column:
+    """Whether sets with ``sizes`` shingles between them may link, if these parity bits differ."""
+    return (100 + percent) * reduce(add, map(F.bit_count, flips)) <= (100 - percent) * sizes
+
+
 def _may_agree(parity: Column, other_parity: Column, sizes: Column, percent: int) -> Column:
-    """Whether two sets with ``sizes`` shingles between them may link, by their parity bits."""
+    """Whether two sets may link, by their parity bits."""
     flips = (parity[word].bitwiseXOR(other_parity[word]) for word in range(PARITY_WORDS))
-    return (100 + percent) * reduce(add, map(F.bit_count, flips)) <= (100 - percent) * sizes
+    return _are_few(flips, sizes, percent)
+
+
+def _parity_range() -> Column:
+    """An aggregate: the parity bits that ``all`` sets of a group have, and those ``some`` have."""
+    words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
+    in_all, in_some = (F.array(*map(fold, words)) for fold in (F.bit_and, F.bit_or))
+    return F.struct(in_all.alias("all"), in_some.alias("some"))
+
+
+def _some_may_agree(one: Column, other: Column, sizes: Column, percent: int) -> Column:
+    """Whether any sets of two groups may link, by the bits on which all their pairs differ."""
+
+    def only_in(having: Column, lacking: Column, word: int) -> Column:
+        return having["all"][word].bitwiseAND(F.bitwise_not(lacking["some"][word]))
+
+    flips = (only_in(one, other, n).bitwiseOR(only_in(other, one, n)) for n in range(PARITY_WORDS))
+    return _are_few(flips, sizes, percent)
 
 
 def _pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
@@ -301,39 +324,42 @@ def _pairs_still_apart(entries: DataFrame, percent: int) -> DataFrame:
             "bucket", F.struct(*_KIND).alias("kind"), "node", "parity"
         )
     )
-    kinds = stored(members.select("bucket", "kind").distinct())
+    smaller = members.toDF("bucket", "small", "node", "parity")
+    larger = members.toDF("bucket", "large", "other", "other_parity")
+    probes = stored(tiled_join(_kind_pairs(members, percent), smaller, ["bucket", "small"]))
+    sizes = F.col("small.size") + F.col("large.size")
+    may_agree = _may_agree(F.col("parity"), F.col("other_parity"), sizes, percent)
+    met = tiled_join(probes, larger, ["bucket", "large"]).where(may_agree)
+    return _distinct_pairs(met, "node", "other")
+
+
+def _kind_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The ``small`` and ``large`` kinds of a bucket that may link. No other pair leaves a tile."""
+    kinds = stored(members.groupBy("bucket", "kind").agg(_parity_range().alias("bits")))
     small, large = F.col("small"), F.col("large")
-    kind_pairs = (
-        kinds.toDF("bucket", "small")
-        .where(_has_room(small, small, percent))
-        .join(kinds.toDF("bucket", "large"), "bucket")
+    smaller = kinds.toDF("bucket", "small", "small_bits").where(_has_room(small, small, percent))
+    sizes = small["size"] + large["size"]
+    return stored(
+        tiled_join(smaller, kinds.toDF("bucket", "large", "large_bits"), ["bucket"])
         .where(_rank(small) < _rank(large))
         .where((small["component"] != large["component"]) & (small["scans"] | large["scans"]))
         .where(_has_room(small, large, percent))
+        .where(_some_may_agree(F.col("small_bits"), F.col("large_bits"), sizes, percent))
+        .select("bucket", "small", "large")
     )
-    sizes = small["size"] + large["size"]
-    met = (
-        kind_pairs.join(members.toDF("bucket", "small", "node", "parity"), ["bucket", "small"])
-        .join(members.toDF("bucket", "large", "other", "other_parity"), ["bucket", "large"])
-        .where(_may_agree(F.col("parity"), F.col("other_parity"), sizes, percent))
-    )
-    return _distinct_pairs(met, "node", "other")
 
 
 def _pairs_by_tile(entries: DataFrame, percent: int, tile_entries: int) -> DataFrame:
     """The pairs of a bucket that no exact bound rules out. Many tasks share a long bucket."""
-    lengths = stored(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    strips = F.ceil(F.col("count") / tile_entries)
-    tiled = entries.join(lengths, "bucket").select(
-        "bucket",
-        F.struct("node", "size", "room", "scans", "parity"),
-        F.pmod(F.xxhash64("node"), strips),
-        F.explode(F.sequence(F.lit(0), strips - 1)),
+    shared = broadcast_if_small(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    members = stored(
+        entries.join(shared, "bucket", "left_semi").select(
+            "bucket", F.struct("node", "size", "room", "scans", "parity").alias("one")
+        )
     )
     one, other = F.col("one"), F.col("other")
     met = (
-        tiled.toDF("bucket", "one", "row", "column")
-        .join(tiled.toDF("bucket", "other", "column", "row"), ["bucket", "row", "column"])
+        tiled_join(members, members.toDF("bucket", "other"), ["bucket"], tile_entries)
         .where((one["node"] < other["node"]) & (one["scans"] | other["scans"]))
         .where(_has_room(one, other, percent))
         .where(_may_agree(one["parity"], other["parity"], one["size"] + other["size"], percent))

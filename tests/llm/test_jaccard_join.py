@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm import jaccard_join, queries, queries_sql
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.shingles import Similarity
+from ebbtide.llm.tiling import TILE_ROWS, tiled_join
 from tests.llm.support import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -83,7 +85,9 @@ def test_the_join_counts_repeated_rows_and_null_ids(spark):
     assert rows(join.links) == [(4, None, 96, 96 / 97)]
 
 
-def test_the_second_comparison_alone_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("tile_rows", [2, TILE_ROWS])
+def test_the_second_comparison_alone_loses_no_link(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(jaccard_join, "tiled_join", partial(tiled_join, tile_rows=tile_rows))
     no_pairs = table(spark, [], "left bigint, right bigint")
     monkeypatch.setattr(jaccard_join, "_pairs_with_centres", lambda *_: no_pairs)
     shared = prose(1, 17, 10**6)
@@ -110,6 +114,34 @@ def test_a_large_family_is_joined_without_listing_its_pairs(spark, monkeypatch):
     assert sum(compared) < 5 * len(family)
 
 
+def test_unrelated_sets_of_a_long_bucket_leave_no_pairs(spark, monkeypatch):
+    listed, pair_kinds = [], jaccard_join._kind_pairs
+
+    def counting(*arguments):
+        pairs = pair_kinds(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_kind_pairs", counting)
+    texts = [prose(seed, 40, vocabulary=90) for seed in range(600)]
+    texts += [f"{text} extra" for text in texts[:20]]
+    groups = jaccard_join.similarity_groups(corpus(spark, texts), Similarity(1, 80), boundary=0)
+    assert rows(groups, *RESULT) == brute_components(texts, 1, 80)
+    assert 0 < sum(listed) < len(texts)
+
+
+def test_a_family_meets_a_set_that_only_one_member_is_near(spark):
+    def member(component, node, parity):
+        return 7, (component, 40, 40, True), node, [parity, 0, 0, 0]
+
+    kind = "struct<component: bigint, size: bigint, room: bigint, scans: boolean>"
+    family = [member(0, 0, 0), member(0, 1, 2**20 - 1)]
+    records = [*family, member(2, 2, 2**21 - 1), member(3, 3, -(2**30))]
+    schema = f"bucket bigint, kind {kind}, node bigint, parity array<bigint>"
+    pairs = jaccard_join._kind_pairs(spark.createDataFrame(records, schema), 80)
+    assert [(row.small.component, row.large.component) for row in pairs.collect()] == [(0, 2)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other, third = (prose(seed, 100) for seed in (1, 2, 3))
     texts = [f"{one} more", one, one, other, third, third, f"{one} else", None, ""]
