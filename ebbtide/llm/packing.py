@@ -30,12 +30,16 @@ class Capacity:
 
     ``attention`` is a share of the cost of one piece that fills a sequence. At 1 it only steers
     the choice. Below that it is a limit too, and a piece that exceeds it alone stays alone.
+
+    Copies of a piece, such as the epochs of a mix, are placed one after the other and would mostly
+    share a sequence. Up to ``copies_apart`` of them in a row go to different ones.
     """
 
     tokens: int = MAX_TOKENS
     documents: int = 128
     attention: float = 1.0
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
+    copies_apart: int = 1
 
     def limits(self) -> np.ndarray:
         """The three capacities as counts."""
@@ -56,7 +60,7 @@ def pack_pieces(
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("draw", "ascending")])
-        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
+        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity, pool["draw"].to_numpy())
         sequences += pool["pool"][0].as_py() * _IDS_PER_POOL
         return pa.table({"row": pool["row"], "sequence_id": sequences, "offset": offsets})
 
@@ -81,8 +85,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each piece, when they are placed in the given order."""
+def best_fit(
+    lengths: np.ndarray, capacity: Capacity, names: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each piece, when they are placed in the given order.
+
+    Neighbours with equal ``names`` are copies of one piece.
+    """
     if np.any((lengths < 0) | (lengths > capacity.tokens)):
         raise ValueError(f"a piece must have from 0 to {capacity.tokens} tokens")
     limits = capacity.limits()
@@ -95,6 +104,9 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         candidates = np.flatnonzero(residuals[0, :opened] >= demand[0])
         left = residuals[:, candidates] - demand[:, None]
         fits = (left >= 0).all(axis=0)
+        for earlier in range(max(piece - capacity.copies_apart + 1, 0), piece):
+            if names is not None and names[earlier] == names[piece]:
+                fits &= candidates != sequences[earlier]
         if fits.any():
             norms = scales @ np.square(left, dtype=float)
             chosen = candidates[np.where(fits, norms, np.inf).argmin()]
