@@ -36,8 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's token ids in sequences of 2,048; one result row per piece."""
-    return packing.pack_pieces(token_pieces(docs))
+    """Place every row's token ids in sequences of 2,048; one result row per piece.
+
+    The copies that the mix made of a row go to different sequences.
+    """
+    capacity = packing.Capacity(copies_apart=mixing.DEFAULT_SETTINGS.max_epochs)
+    return packing.pack_pieces(token_pieces(docs), capacity)
 
 
 STAGES = [
