@@ -33,6 +33,7 @@ def test_every_decision_takes_effect(spark):
     assert Counter(source for (source,) in rows(mixed, "source")) == {"small": 3 * 7, "large": 12}
     assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
     assert max(row[1] for row in rows(packed.groupBy("sequence_id").sum("length"))) <= 2048
+    assert set(Counter(rows(packed, "sequence_id", "doc_id", "piece")).values()) == {1}
 
 
 def test_odd_repeated_and_long_rows_pass_through(spark):
