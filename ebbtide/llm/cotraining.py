@@ -8,6 +8,7 @@ evidence: their log-odds are added, and the prior is counted once.
 
 Hashed words show how a text is written, but drown a few telling words, such as insults. So the text
 view also counts *cues*: the terms that go with a label far more often than chance would have it.
+Every cue counts. All are pooled by their log-odds, and the strongest also have a feature each.
 
 Spark reads every text once into a compact stored table of views, and scores and samples from that.
 Only the cues and the examples are collected: ``max_labelled``, and ``pseudo_labels`` per view and
@@ -19,6 +20,7 @@ import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,13 @@ from ebbtide.llm.arrays import Cells
 from ebbtide.llm.logistic import Linear
 from ebbtide.llm.quality_rules import measure
 from ebbtide.llm.words import Words
-from ebbtide.sources.scratch import stored, stored_with
+from ebbtide.sources.scratch import stored
 
 VIEWS = ("text", "metadata")
 WORD_BUCKETS = 128
 METADATA_BUCKETS = 128
-MAX_CUES = 96
+# So many cues have a feature of their own, beside the features that all cues share.
+CUE_SLOTS = 96
 # The G statistic from which a term is a cue. About one unrelated term in 100,000 reaches it.
 MIN_CUE_EVIDENCE = 20
 # SQL expressions whose values are categories. With a URL, add its host and the depth of its path.
@@ -54,7 +57,7 @@ _SHARES = (
     ("n_dup_lines", "n_lines"),
 )
 _RIDGE = {"text": 0.02, "metadata": 1.0}
-_TEXT_FEATURES = len(_SHARES) + WORD_BUCKETS + MAX_CUES + 1
+_TEXT_FEATURES = len(_SHARES) + WORD_BUCKETS + CUE_SLOTS + 4
 # Terms are the words of a text once A to Z are in lower case and punctuation is white space.
 _TO_TERMS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -77,6 +80,13 @@ class CoTraining:
 DEFAULT_SETTINGS = CoTraining()
 
 
+class Cue(NamedTuple):
+    """A term's hash, and the log of the ratio of the label's odds with and without the term."""
+
+    term: int
+    log_odds: float
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Each view's calibrated classifier, the prior log-odds, and how many labels each view gave."""
@@ -96,36 +106,43 @@ def select_cues(
     labels: DataFrame,
     label: str,
     settings: CoTraining = DEFAULT_SETTINGS,
-) -> list[int]:
-    """Hashes of up to ``MAX_CUES`` terms whose presence says most about ``label``.
+) -> list[Cue]:
+    """Every term whose presence gives ``MIN_CUE_EVIDENCE`` about ``label``, the strongest first.
 
-    They are learned from the whole texts of the examples that :func:`co_train` starts from. Rows
-    that share an id count as one document. With one class or none there are no cues.
+    They are learned from the whole texts of the examples that :func:`co_train` starts from. Equal
+    texts with the same label count once, and rows that share an id count as one document. With one
+    class or none there are no cues.
     """
+    distinct_texts = (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .join(F.broadcast(stored(_known(docs, labels, label, settings))), "doc_id")
+        .groupBy("text", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    texts = stored(distinct_texts)
     tallies = F.count_if(F.col("label") == 1).alias("ones"), F.count("*").alias("documents")
-    known, totals = stored_with(_known(docs, labels, label, settings), F.struct(*tallies))
+    totals = texts.select("doc_id", "label").distinct().agg(*tallies).first()
     ones, documents = F.col("ones"), F.col("documents")
     evidence = 2 * (
         _log_likelihood(ones, documents)
         + _log_likelihood(totals.ones - ones, totals.documents - documents)
         - _log_likelihood(F.lit(totals.ones), F.lit(totals.documents))
     )
-    strongest = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(F.broadcast(known), "doc_id")
-        .select("doc_id", "label", F.explode(_distinct_terms("text")).alias("term"))
+    with_term = _smoothed_log_odds(ones, documents)
+    without_term = _smoothed_log_odds(totals.ones - ones, totals.documents - documents)
+    telling = (
+        texts.select("doc_id", "label", F.explode(_distinct_terms("text")).alias("term"))
         .distinct()
         .groupBy("term")
         .agg(*tallies)
         .where(evidence >= MIN_CUE_EVIDENCE)
-        .orderBy(evidence.desc(), "term")
-        .limit(MAX_CUES)
+        .select(-evidence, "term", with_term - without_term)
     )
-    return [row.term for row in strongest.collect()]
+    return [Cue(term, log_odds) for _, term, log_odds in sorted(telling.collect())]
 
 
 def extract_views(
-    docs: DataFrame, metadata: Sequence[str] = METADATA, cues: Sequence[int] = ()
+    docs: DataFrame, metadata: Sequence[str] = METADATA, cues: Sequence[Cue] = ()
 ) -> DataFrame:
     """Store ``doc_id`` with both views of every row; other columns are ignored.
 
@@ -133,8 +150,6 @@ def extract_views(
     its counts of the ``cues``, all 0 for a null or empty text. The metadata view holds hashed
     categories, of which null is one. A model needs views with its own ``metadata`` and ``cues``.
     """
-    if len(cues) > MAX_CUES:
-        raise ValueError(f"the text view holds at most {MAX_CUES} cues")
     hashes = (F.xxhash64(F.lit(name), F.expr(name)) for name in metadata)
     categories = F.array(*(F.pmod(value, F.lit(METADATA_BUCKETS)) for value in hashes))
     views = docs.select(
@@ -153,12 +168,13 @@ def co_train(
 ) -> QualityModel:
     """Train on ``labels``, a table of ``doc_id`` and a ``label`` that is 1 or 0.
 
-    Null, other and contradictory labels count as absent, and of rows that share an id one is the
-    example. Each unlabelled document is on offer in one exchange. Without labels, scores are 0.5.
+    Null, other and contradictory labels count as absent. Of rows that share an id, or a text view
+    and a label, one is the example. Each unlabelled document is on offer in one exchange. Without
+    labels, scores are 0.5.
     """
     draw, known = _draw(settings), stored(_known(views, labels, label, settings))
     unlabelled = views.join(F.broadcast(known), "doc_id", "left_anti").dropna(subset="doc_id")
-    examples = _examples(views, known.withColumn("teacher", F.lit("labels")))
+    examples = _without_copies(_examples(views, known.withColumn("teacher", F.lit("labels"))))
     n_known, good = examples.num_rows, int(examples["label"].to_numpy().sum())
 
     classifiers = _fit_views(examples, n_known, settings)
@@ -216,6 +232,11 @@ def _log_likelihood(ones: Column, documents: Column) -> Column:
     return with_one + with_zero
 
 
+def _smoothed_log_odds(ones: Column, documents: Column) -> Column:
+    """Half a document more of either label keeps the odds finite."""
+    return F.log((ones + 0.5) / (documents - ones + 0.5))
+
+
 def _terms(texts: Cells) -> Words:
     data, bounds = arrays.bytes_of(texts)
     return Words(arrays.cells_of(np.frombuffer(_TO_TERMS, np.uint8).take(data), bounds))
@@ -231,7 +252,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([of_portion(_terms(texts[rows])) for rows in arrays.portions(texts)])
 
 
-def _text_view(text: Column | str, cues: Sequence[int]) -> Column:
+def _text_view(text: Column | str, cues: Sequence[Cue]) -> Column:
     @F.arrow_udf(BinaryType())
     def view_of(texts: pa.Array) -> pa.Array:
         parts = [_text_features(texts[rows], cues) for rows in arrays.portions(texts)]
@@ -240,7 +261,7 @@ def _text_view(text: Column | str, cues: Sequence[int]) -> Column:
     return view_of(text)
 
 
-def _text_features(texts: Cells, cues: Sequence[int]) -> pa.Array:
+def _text_features(texts: Cells, cues: Sequence[Cue]) -> pa.Array:
     words = Words(texts)
     measures, buckets = measure(words), (words.hashes % WORD_BUCKETS).view(np.int64)
     shares = np.column_stack(
@@ -249,16 +270,28 @@ def _text_features(texts: Cells, cues: Sequence[int]) -> pa.Array:
             _bucket_counts(words, buckets, WORD_BUCKETS) / np.maximum(words.counts, 1)[:, None],
         ]
     )
-    features = np.hstack([np.sqrt(shares), np.log1p(_cue_counts(_terms(texts), cues))])
+    features = np.hstack([np.sqrt(shares), np.log1p(_cue_features(_terms(texts), cues))])
     bounds = np.arange(len(texts) + 1) * _TEXT_FEATURES
     return arrays.cells_of(features.astype(np.float16).ravel(), bounds)
 
 
-def _cue_counts(terms: Words, cues: Sequence[int]) -> np.ndarray:
-    """Per text, each cue's count and their sum, through which rare cues learn from each other."""
-    slots = pc.index_in(terms.hashes.view(np.int64), pa.array(cues, pa.int64())).fill_null(MAX_CUES)
-    counts = _bucket_counts(terms, slots.to_numpy(), MAX_CUES + 1)[:, :MAX_CUES]
-    return np.column_stack([counts, counts.sum(axis=1)])
+def _cue_features(terms: Words, cues: Sequence[Cue]) -> np.ndarray:
+    """Per text, the count of each cue that has a slot, and four figures that cues share.
+
+    Through the sum of those counts, rare cues learn from each other. All cues, with a slot or not,
+    give the sums of their log-odds for and against the label, and the highest, which many weak cues
+    cannot drown.
+    """
+    hashes = pa.array([cue.term for cue in cues], pa.int64())
+    matches = pc.index_in(terms.hashes.view(np.int64), hashes)
+    slots = np.minimum(matches.fill_null(CUE_SLOTS).to_numpy(), CUE_SLOTS)
+    counts = _bucket_counts(terms, slots, CUE_SLOTS + 1)[:, :CUE_SLOTS]
+    owners = terms.owners[np.asarray(matches.is_valid())]
+    log_odds = np.array([cue.log_odds for cue in cues])[matches.drop_null().to_numpy()]
+    sums = (np.bincount(owners, np.maximum(side, 0), len(counts)) for side in (log_odds, -log_odds))
+    highest = np.zeros(len(counts))
+    np.maximum.at(highest, owners, log_odds)
+    return np.column_stack([counts, counts.sum(axis=1), *sums, highest])
 
 
 def _bucket_counts(words: Words, buckets: np.ndarray, width: int) -> np.ndarray:
@@ -315,6 +348,13 @@ def _examples(views: DataFrame, chosen: DataFrame) -> pa.Table:
     return one_each.select(*keys, "views.*").toArrow().sort_by([(key, "ascending") for key in keys])
 
 
+def _without_copies(examples: pa.Table) -> pa.Table:
+    """The first example of each text and label. Its copies would vouch for it in calibration."""
+    numbered = examples.append_column("row", pa.array(np.arange(examples.num_rows)))
+    firsts = numbered.group_by(["text", "label"], use_threads=False).aggregate([("row", "min")])
+    return examples.take(np.sort(firsts["row_min"].to_numpy()))
+
+
 def _fit_views(examples: pa.Table, n_known: int, settings: CoTraining) -> dict[str, Linear]:
     """Fit each view to the true labels, which come first, and to the other view's pseudo-labels."""
     classifiers = {}

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.llm import cotraining, logistic, queries
 from ebbtide.llm.corpus import read_corpus
@@ -51,6 +52,23 @@ def test_cues_reveal_a_rare_word_in_any_case_and_beside_punctuation(spark):
     assert fmean(is_rude == rude[doc_id] for doc_id, is_rude in flagged[200:]) > 0.97
 
 
+def test_every_telling_term_is_a_cue_however_many_there_are(spark):
+    # The words that begin with "z" are made-up insults.
+    insults = [f"zor{first}{second}" for first in "abcdefghijklmno" for second in "abcdefghij"]
+    rude = [int(number % 4 == 0) for number in range(7200)]
+    texts = [f"{prose(n, 60 - rude[n])} {insults[n // 4 % 150] * rude[n]}" for n in range(7200)]
+    docs = corpus(spark, texts)
+    labels = table(spark, list(enumerate(rude[:6000])), "doc_id bigint, rude int")
+    cues = cotraining.select_cues(docs, labels, "rude")
+    assert len(cues) >= len(insults)
+
+    views = cotraining.extract_views(docs, cues=cues)
+    model = cotraining.co_train(views, labels, "rude", ONE_EXCHANGE)
+    flagged = rows(cotraining.score_views(views, model, rude=model), "doc_id", "is_rude")[6000:]
+    assert fmean(is_rude for doc_id, is_rude in flagged if rude[doc_id]) > 0.97
+    assert fmean(is_rude for doc_id, is_rude in flagged if not rude[doc_id]) < 0.02
+
+
 @pytest.mark.parametrize("given", [[], [(n, n % 2) for n in range(len(ODD_TEXTS) + 1)]])
 def test_odd_rows_and_absent_labels_give_no_cues(spark, given):
     docs = with_clashing_columns(corpus(spark, [*ODD_TEXTS, LONG_TEXT]))
@@ -123,6 +141,30 @@ def test_held_out_accuracy_on_both_labels(spark):
     assert fmean(is_toxic for toxic, is_toxic in flagged if not toxic) < 0.02
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_a_large_group_of_labelled_copies_does_not_hide_toxic_words(spark, exact):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    seen = labels.where("doc_id < 5000")
+    clean = docs.join(seen.where("quality = 1 AND toxic = 0"), "doc_id")
+    by_length = rows(clean, "n_chars", "doc_id")
+    copied = clean.where(F.col("doc_id") == by_length[len(by_length) // 2][1])
+    copies = copied.withColumn("doc_id", F.explode(F.sequence(F.lit(-1000), F.lit(-1))))
+    if not exact:
+        copies = copies.withColumn("text", F.concat_ws(" ", "text", "doc_id"))
+    all_docs, all_seen = (given.union(copies.select(given.columns)) for given in (docs, seen))
+
+    cues = cotraining.select_cues(all_docs, all_seen, "toxic")
+    views = cotraining.extract_views(all_docs, cues=cues)
+    model = cotraining.co_train(views, all_seen, "toxic")
+    scores = cotraining.score_views(views, model, toxic=model)
+    flagged = rows(scores.join(labels.where("doc_id >= 5000"), "doc_id"), "toxic", "is_toxic")
+    assert fmean(is_toxic for toxic, is_toxic in flagged if toxic) > 0.85
+    assert fmean(is_toxic for toxic, is_toxic in flagged if not toxic) < 0.02
+    if exact:
+        assert cues == cotraining.select_cues(docs, seen, "toxic")
+
+
 def test_every_sample_document_gets_a_score(spark, sample_dir):
     scores = queries.cotrained_quality(spark, sample_dir).where("score BETWEEN 0 AND 1")
     assert rows(scores, "doc_id") == rows(read_corpus(spark, sample_dir), "doc_id")
