@@ -6,18 +6,19 @@ does not begin with the one before, the template rewrites history, as those do t
 reasoning. The conversation is then flagged, and its turns are located by probing the final text.
 """
 
+import math
 import re
-from collections.abc import Callable, Sequence
-from itertools import accumulate, count
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, batched, count, groupby, pairwise
+from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbtide.functions.columns import floor_div
 from ebbtide.llm.corpus import or_empty
 
 Message = dict[str, str]
@@ -26,10 +27,11 @@ Template = Callable[[Sequence[Message]], str]
 # The markers of the default template, and those of other common ones that tokenizers act on.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
 MAX_TURNS = 512
+_CHARS_PER_BATCH = 2**20
 _TAGGED_TURN = r"(?s)<\|(.*?)\|>\n(.*?)</s>\n"
 _SPAN = ("start", "end", "text_start", "text_end")
 _RENDERED = (
-    "text string, rewrites_history boolean, "
+    "part bigint, text string, rewrites_history boolean, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>"
 )
 
@@ -76,37 +78,43 @@ def format_conversations(
     exclude their end. The template gets escaped messages with a ``role`` and a ``content``.
 
     Rows go by turn, with null last, and ties by role and text. Repeated rows are repeated turns, a
-    null role or text is empty, and the null id is one conversation. Texts are never cut. Each range
-    of ``max_turns`` turn numbers, and each further ``max_turns`` rows within one, is rendered as a
-    part of its own, and ``part`` sorts them. So an endless conversation neither fills one task nor
-    costs the square of its length.
-    """
+    null role or text is empty, and the null id is one conversation. Texts are never cut.
 
-    @F.arrow_udf(_RENDERED)
-    def render(conversations: pa.Array) -> pa.Array:
-        return pa.array([render_with_spans(template, c.as_py()) for c in conversations], rendered)
+    A conversation comes in the parts of :func:`render_in_parts`, which ``part`` numbers from 0.
+    One task renders them all, so they are consecutive rows of one partition, in that order.
+    """
 
-    rendered = to_arrow_type(StructType.fromDDL(_RENDERED))
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    row = F.struct(turn, or_empty("role").alias("role"), or_empty("text").alias("text"))
-    rows = turns.select("conv_id", floor_div(turn, max_turns).alias("band"), row.alias("said"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "band").orderBy("said")) - 1
+    def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        ready, chars = [], 0
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            parts = render_in_parts(template, map(itemgetter("message"), own), max_turns)
+            for number, part in enumerate(parts):
+                ready.append({"conv_id": conv_id, "part": number, **part})
+                chars += len(part["text"])
+                if chars >= _CHARS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+                    ready, chars = [], 0
+        if ready:
+            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
+
+    role, text = or_empty("role"), or_empty("text")
     message = F.struct(
-        escape("said.role", controls).alias("role"), escape("said.text", controls).alias("content")
+        escape(role, controls).alias("role"), escape(text, controls).alias("content")
+    )
+    messages = (
+        turns.select("conv_id", F.col("turn").cast("long"), "role", "text")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), role, text)
+        .select("conv_id", message.alias("message"))
     )
-    messages = F.sort_array(F.collect_list(F.struct("place", message.alias("message"))))["message"]
+    schema = StructType([messages.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
+    arrow_schema = to_arrow_schema(schema)
     loss_spans = F.transform(
         F.filter("turns", lambda span: span["role"].isin(*loss_roles)),
         lambda span: F.struct(span["text_start"].alias("start"), span["text_end"].alias("end")),
     )
-    return (
-        rows.withColumn("place", place)
-        .groupBy("conv_id", "band", floor_div(F.col("place"), max_turns).alias("run"))
-        .agg(messages.alias("messages"))
-        .select("conv_id", F.struct("band", "run").alias("part"), render("messages").alias("out"))
-        .select("conv_id", "part", "out.*")
-        .withColumn("loss_spans", loss_spans)
-    )
+    return messages.mapInArrow(render, schema).withColumn("loss_spans", loss_spans)
 
 
 def loss_text(text: Column | str = "text", spans: Column | str = "loss_spans") -> Column:
@@ -115,6 +123,27 @@ def loss_text(text: Column | str = "text", spans: Column | str = "loss_spans") -
     return F.array_join(F.transform(masked, unescape), "")
 
 
+def render_in_parts(
+    template: Template, messages: Iterable[Message], max_turns: int = MAX_TURNS
+) -> Iterator[dict]:
+    """One conversation in parts of ``max_turns`` messages, which join to its single rendering.
+
+    Spans count from the start of their part. Where a template moves a message's text ahead of a
+    cut, the parts on both sides stay one. An unknown template may look at any earlier turn, so it
+    gets them all: that holds the conversation in memory, and costs the square of its length.
+    """
+    if template is tagged_turns:
+        # This template writes a turn the same after any history, so one earlier turn is enough.
+        earlier = ()
+        for own in batched(messages, max_turns):
+            yield _excerpt(render_with_spans(template, earlier + own), slice(len(earlier), None))
+            earlier = own[-1:]
+    else:
+        whole = render_with_spans(template, list(messages))
+        for first, last in pairwise(_part_bounds(whole["turns"], max_turns)):
+            yield _excerpt(whole, slice(first, last))
+
+
 def render_with_spans(template: Template, messages: Sequence[Message]) -> dict:
     """One conversation's ``text``, ``rewrites_history`` and ``turns``."""
     text, spans, rewrites = "", [], False
@@ -133,6 +162,22 @@ def render_with_spans(template: Template, messages: Sequence[Message]) -> dict:
     return {"text": text, "rewrites_history": rewrites, "turns": turns}
 
 
+def _part_bounds(turns: Sequence[dict], max_turns: int) -> list[int]:
+    """The multiples of ``max_turns`` that no later turn's text lies before, and the end."""
+    starts = [at["text_start"] if at["text_end"] > at["text_start"] else math.inf for at in turns]
+    earliest = list(accumulate(reversed(starts), min))[::-1]
+    firsts = range(0, len(turns), max_turns)
+    return [*(first for first in firsts if earliest[first] >= turns[first]["start"]), len(turns)]
+
+
+def _excerpt(rendered: dict, numbers: slice) -> dict:
+    """What some turns add to a rendering. An empty span outside of that moves to its edge."""
+    turns = rendered["turns"][numbers]
+    start, end = turns[0]["start"], turns[-1]["end"]
+    moved = [at | {key: min(max(at[key], start), end) - start for key in _SPAN} for at in turns]
+    return rendered | {"text": rendered["text"][start:end], "turns": moved}
+
+
 def _text_span(
     template: Template, messages: Sequence[Message], number: int, text: str
 ) -> tuple[int, int]:

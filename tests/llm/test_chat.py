@@ -89,5 +89,35 @@ def test_an_endless_conversation_is_rendered_in_bounded_parts(spark, turn):
     assert rows(formatted, F.size("turns")) == [(50,)] * 100
 
 
+def test_a_short_conversation_is_one_part_whatever_its_turn_numbers(spark):
+    numbers = [-3, 0, 600, 10**12, None]
+    turns = [(1, turn, *said.values()) for turn, said in zip(numbers, DIALOGUE, strict=True)]
+    formatted = chat.format_conversations(conversations(spark, turns))
+    assert rows(formatted, "text") == [(chat.tagged_turns(DIALOGUE),)]
+
+
+@pytest.mark.parametrize("kind", ["default", "numbered", "forgetful", "newest_first"])
+def test_parts_join_to_the_single_rendering(spark, kind):
+    def numbered(messages):
+        return "".join(f"{at}. {turn['content']}\n" for at, turn in enumerate(messages))
+
+    def forgetful(messages):
+        return chat.tagged_turns(messages[-8:])
+
+    def newest_first(messages):
+        return chat.tagged_turns(messages[::-1])
+
+    others = {"numbered": numbered, "forgetful": forgetful, "newest_first": newest_first}
+    template, messages = others.get(kind, chat.tagged_turns), DIALOGUE * 2
+    turns = conversations(spark, [(1, at, *said.values()) for at, said in enumerate(messages)])
+    parts = chat.format_conversations(turns, template, max_turns=2).orderBy("part").collect()
+    assert "".join(part.text for part in parts) == template(messages)
+    assert len(parts) == (1 if kind == "newest_first" else 5)
+    assert {part.rewrites_history for part in parts} == {kind in ("forgetful", "newest_first")}
+    whole = chat.render_with_spans(template, messages)
+    for span in (("start", "end"), ("text_start", "text_end")):
+        assert [text for part in parts for text in spans_of(part, *span)] == spans_of(whole, *span)
+
+
 def test_no_conversations(spark):
     assert chat.format_conversations(conversations(spark, [])).isEmpty()
