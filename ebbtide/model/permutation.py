@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.model import leaf_masks
 from ebbtide.model.boosting import Booster
 from ebbtide.operators.metrics import ranking_metrics
 from ebbtide.operators.ordering import GlobalOrder
@@ -12,6 +15,9 @@ from ebbtide.operators.series import VIEWS, Series
 from ebbtide.operators.splits import DEFAULT_SEED
 from ebbtide.sources.tables import small_table
 
+# Executors then need NumPy and PyArrow, but no copy of this package.
+cloudpickle.register_pickle_by_value(leaf_masks)
+
 IMPORTANCE_SCHEMA = (
     "feature string, rows_scored bigint, baseline_ap double, permuted_ap double, importance double"
 )
@@ -31,6 +37,28 @@ def with_donors(
     return receivers.join(gifts, "_position").drop("_position")
 
 
+def score_variants(booster: Booster, rows: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """The ``churn`` and ``risk_score`` of every row, as it is and with single ``donor`` features.
+
+    ``variant`` is the position of the feature that was taken from the donor, or -1 for none.
+    """
+    masks = leaf_masks.LeafMasks(booster.trees, list(map(booster.thresholds, booster.features)))
+
+    @F.arrow_udf("array<double>")
+    def log_odds(own: pa.Array, donor: pa.Array) -> pa.Array:
+        columns = ([field.to_numpy() for field in struct.flatten()] for struct in (own, donor))
+        values = masks.exchanged_log_odds(*columns, positions)
+        per_row = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
+        return per_row.cast(pa.list_(pa.float64()))
+
+    scored = rows.select("churn", log_odds(F.struct(*booster.features), "donor").alias("variants"))
+    return scored.select("churn", F.posexplode("variants").alias("place", "log_odds")).select(
+        F.lit([_UNSHUFFLED, *positions])[F.col("place")].alias("variant"),
+        "churn",
+        (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk_score"),
+    )
+
+
 def permutation_importance(
     booster: Booster, labelled: DataFrame, seed: int = DEFAULT_SEED, series: Series = VIEWS
 ) -> DataFrame:
@@ -41,20 +69,8 @@ def permutation_importance(
     """
     features = booster.features
     used = [number for number, name in enumerate(features) if booster.thresholds(name)]
-    variant = F.col("variant")
-    variants = (
-        with_donors(labelled, features, seed, series)
-        .withColumn("variant", F.explode(F.lit([_UNSHUFFLED, *used])))
-        .select(
-            variant,
-            "churn",
-            *(
-                F.when(variant == number, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
-                for number, name in enumerate(features)
-            ),
-        )
-    )
-    measures = ranking_metrics(booster.score(variants), by=["variant"]).collect()
+    variants = score_variants(booster, with_donors(labelled, features, seed, series), used)
+    measures = ranking_metrics(variants, by=["variant"]).collect()
     precision = {row.variant: row.average_precision for row in measures}
     if precision.get(_UNSHUFFLED) is None:
         raise ValueError("average precision needs at least one churn row")
