@@ -127,6 +127,12 @@ def test_fits_run_one_by_one_if_their_rows_fill_the_cache(many_rows, monkeypatch
     assert tuning._affordable_fits(many_rows) == 1
 
 
+def test_fits_of_a_few_million_rows_leave_no_core_idle(spark, monkeypatch):
+    folded = spark.range(3_500_000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    assert tuning._affordable_fits(folded) == 5
+
+
 def test_a_higher_churn_weight_raises_the_scores(data):
     light, heavy = (train_gbt(data.matrix, SMALL, weight).score(data.matrix) for weight in (1, 20))
     assert fmean(risk for risk, _ in pairs(light)) < fmean(risk for risk, _ in pairs(heavy))
