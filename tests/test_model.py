@@ -19,7 +19,16 @@ from ebbtide.operators.features import calendar_features, feature_names
 from ebbtide.operators.labels import ChurnRule
 from ebbtide.operators.predictions import prediction_table
 from ebbtide.sources.scratch import stored
-from tests.support import assert_same_rows, brute_ap, brute_auc, daily_table, day, rows, table
+from tests.support import (
+    assert_same_rows,
+    brute_ap,
+    brute_auc,
+    daily_table,
+    day,
+    plan_of,
+    rows,
+    table,
+)
 
 SMALL = BoostingParams(rounds=5, max_depth=3)
 TWO_FEATURES = replace(SMALL, features=("a", "b"), rounds=3)
@@ -239,6 +248,11 @@ def test_shapley_summary(model, explained):
     assert_same_rows(rows(explain.shap_summary(model.booster, explained)), expected)
 
 
+def test_bands_are_found_without_filtering_every_threshold(model, explained):
+    summary = explain.shap_summary(model.booster, stored(explained))
+    assert "lambdafunction" not in plan_of(summary)
+
+
 def test_reasons_are_the_highest_contributions(explained):
     expected = [
         (row.domain_code, row.event_date, rank, name, row[name], row[f"shapley_{name}"])
