@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.sigma import DEFAULT_SIGMAS, with_sigma_bound
 from ebbtide.operators.engagement import daily_views
 from ebbtide.operators.series import VIEWS, Series, fill_gaps
+from ebbtide.operators.spreading import spread
 from ebbtide.sources.scratch import broadcast_if_small
 
 
@@ -22,7 +23,7 @@ def mitigate_quirks(
     of_key = Window.partitionBy(*series.keys)
     of_weekday = Window.partitionBy(*series.keys, F.weekday(series.date))
     days = (
-        fill_gaps(daily, series=series)
+        fill_gaps(spread(daily, series.keys), series=series)
         .join(broadcast_if_small(daily_views(daily, series)), series.date, "left")
         .withColumn("is_outage", F.zeroifnull("dau_views") == 0)
     )
