@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import emit_rows, evaluate_once, sum_or_zero
 from ebbtide.operators import parsing
 from ebbtide.operators.ordering import GlobalOrder
+from ebbtide.operators.spreading import spread
 
 # A valid code wholly matches [a-z]+(\.[a-z]+)*. Unlike $, \z accepts no trailing line break, and
 # possessive quantifiers keep a very long code from overflowing the stack.
@@ -153,9 +154,14 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that compares the row count with the number of distinct keys, null ones included."""
+    """One row that compares the row count with the number of distinct keys, null ones included.
+
+    Keys are expected to be nearly unique, so counting them before the shuffle would hold a whole
+    input split in memory and save nothing. The rows are read twice, so pass a stored table.
+    """
     return (
-        df.groupBy(*keys)
+        spread(df.select(*keys), keys)
+        .groupBy(*keys)
         .agg(F.count("*").alias("_copies"))
         .agg(sum_or_zero("_copies").alias("row_count"), F.count("*").alias("distinct_keys"))
         .withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
