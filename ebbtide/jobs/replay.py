@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators import quality
 from ebbtide.operators.parsing import with_event_date
 from ebbtide.operators.series import VIEWS, daily_rollup
+from ebbtide.operators.spreading import task_count
 from ebbtide.sources import schemas, tables
 from ebbtide.sources.scratch import stored_with
 from ebbtide.sources.tables import DATE_PARTITION
@@ -51,7 +52,13 @@ class RoutedTables:
         """Start all three tables afresh from parsed rows."""
         rows = with_event_date(parsed).withColumn("replay", F.lit(0))
         valid = quality.keep_valid(rows, self.rules)
-        tables.replace_table(valid, f"{self.root}/clean", ["replay", DATE_PARTITION])
+        # A writer sorts all its rows. Ranges give each equally many, even of a hot domain's day.
+        tasks = task_count(self.spark, parsed.count())
+        ranges = valid.repartitionByRange(
+            tasks, DATE_PARTITION, *VIEWS.keys, F.xxhash64(*parsed.columns)
+        )
+        partitions = ["replay", DATE_PARTITION]
+        tables.replace_table(ranges, f"{self.root}/clean", partitions, rebalance=False)
         tables.replace_table(quality.quarantine(rows, self.rules), f"{self.root}/quarantine")
         self.daily.replace(daily_rollup(self.clean()))
 
