@@ -10,11 +10,24 @@ from ebbtide.operators.encoding import domain_dictionary
 from ebbtide.operators.features import model_input
 from ebbtide.operators.labels import NEXT_MONTH, ChurnRule
 from ebbtide.operators.predictions import apply_threshold
-from ebbtide.operators.series import VIEWS, fill_to_end, latest_rows
+from ebbtide.operators.series import (
+    VIEWS,
+    fill_gaps,
+    fill_to_end,
+    last_date,
+    latest_rows,
+    recent_rows,
+)
 from ebbtide.sources.scratch import stored
 from ebbtide.sources.tables import materialize
 
 
+def active_on_last_date(daily: DataFrame, rule: ChurnRule = NEXT_MONTH) -> DataFrame:
+    """The table's last date for every domain whose trailing mean is above 0 then."""
+    recent = fill_gaps(recent_rows(daily, rule.baseline_days + 1), through=last_date(daily))
+    return latest_rows(labels.trailing_mean(recent, rule)).where(F.col(rule.baseline_column) > 0)
+
+
 def publish_forecast(
     daily: DataFrame,
     store: ModelStore,
@@ -25,13 +38,12 @@ def publish_forecast(
 
     The model learns from complete horizons only, in which a vanished domain counts as churned.
     """
-    dense, dictionary = fill_to_end(daily), stored(domain_dictionary(daily))
-    labelled = labels.churn_label(dense, rule, full_horizon=True)
+    dictionary = stored(domain_dictionary(daily))
+    labelled = labels.churn_label(fill_to_end(daily), rule, full_horizon=True)
     data = TrainingSet(stored(model_input(labelled, dictionary, rule)), dictionary, rule)
     model = data.fit(params)
     store.save(model)
-    today = latest_rows(labels.trailing_mean(dense, rule))
-    scored = model.score_risk(today.where(F.col(rule.baseline_column) > 0))
+    scored = model.score_risk(active_on_last_date(daily, rule))
     forecast = apply_threshold(scored, store.threshold).select(
         *VIEWS.columns, rule.baseline_column, "risk_score", "predicted_churn"
     )

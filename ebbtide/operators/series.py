@@ -55,6 +55,16 @@ def last_date(daily: DataFrame, series: Series = VIEWS) -> Column:
     return daily.agg(F.max(series.date)).scalar()
 
 
+def recent_rows(daily: DataFrame, count: int, series: Series = VIEWS) -> DataFrame:
+    """Each key's last ``count`` rows, and any that share a date with them.
+
+    Spark applies the rank limit before the shuffle too, so older rows stay in their task.
+    """
+    newest_first = Window.partitionBy(*series.keys).orderBy(F.desc(series.date))
+    ranked = daily.withColumn("_age", F.rank().over(newest_first))
+    return ranked.where(F.col("_age") <= count).drop("_age")
+
+
 def latest_rows(daily: DataFrame, series: Series = VIEWS) -> DataFrame:
     """Each key's last row."""
     is_last = F.lead(series.date).over(series.timeline).isNull()
