@@ -234,6 +234,14 @@ def test_shapley_importance(explained):
     assert means["event_date_year"] == 0
 
 
+def test_rows_that_no_split_tells_apart_are_explained_once(model, data, explained):
+    quiet = "count_views < 10"
+    cells = explain.shap_cells(model.booster, data.matrix.union(data.matrix.where(quiet)))
+    one_by_one = explain.shap_importance(explained.union(explained.where(quiet)), FEATURES)
+    assert cells.count() < data.matrix.count()
+    assert_same_rows(rows(explain.shap_importance(cells, FEATURES, "rows")), rows(one_by_one))
+
+
 def test_shapley_summary(model, explained):
     bands = defaultdict(list)
     for name in FEATURES:
