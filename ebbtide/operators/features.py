@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.dates import CALENDAR_PARTS, utc_date
 from ebbtide.operators.labels import DEFAULT_RULE, ChurnRule, looks_ahead, trailing_mean
-from ebbtide.operators.series import VIEWS, fill_gaps, latest_rows
+from ebbtide.operators.series import VIEWS, fill_gaps, latest_rows, recent_rows
 
 
 def calendar_columns(date: str = VIEWS.date) -> list[str]:
@@ -49,4 +49,4 @@ def model_input(
 
 def latest_days(daily: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
     """Each domain's last day, which has no label yet, with its trailing mean and threshold."""
-    return latest_rows(trailing_mean(fill_gaps(daily), rule))
+    return latest_rows(trailing_mean(fill_gaps(recent_rows(daily, rule.baseline_days + 1)), rule))
