@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.labels import DEFAULT_RULE, FUTURE_MIN, ChurnRule, label_days
 from ebbtide.operators.series import VIEWS, key_span
+from ebbtide.operators.spreading import spread
 from ebbtide.sources import files, schemas, tables
 from ebbtide.sources.scratch import stored
 from ebbtide.streaming.daily_table import DailyBatch, DailyTable
@@ -37,11 +38,17 @@ class LabelTable:
     max_revisions: int = 50
 
     def read(self) -> DataFrame:
-        """The current label of every labelled day."""
+        """The current label of every labelled day.
+
+        Revisions are written in order of domain and date. Shuffling by domain keeps those runs
+        whole, so one sort that merges them finds each day's newest row.
+        """
         revisions = tables.scan_if_present(self.daily.spark, self.path, schemas.LABEL_REVISIONS)
-        newest_first = Window.partitionBy(VIEWS.identity).orderBy(F.desc("revision"))
-        ranked = revisions.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where(F.col("age") == 1).select(_COLUMNS)
+        in_order = Window.partitionBy(*VIEWS.keys).orderBy(VIEWS.date, F.desc("revision"))
+        is_same_day = F.lag(VIEWS.date).over(in_order).eqNullSafe(F.col(VIEWS.date))
+        is_outdated = is_same_day & F.lag("revision").over(in_order).isNotNull()
+        marked = spread(revisions, VIEWS.keys).withColumn("is_outdated", is_outdated)
+        return marked.where(~F.col("is_outdated")).select(_COLUMNS)
 
     def rebuild(self) -> None:
         """Label the whole daily table afresh."""

@@ -24,6 +24,7 @@ from tests.support import (
     daily_table,
     data_files,
     day,
+    plan_of,
     random_arrivals,
     random_histories,
     rows,
@@ -149,6 +150,16 @@ def test_refreshed_labels_equal_labels_from_scratch(spark, daily, tmp_path):
         assert len(files.matching_names(spark, labels.path, "revision=*")) == revisions
 
 
+def test_the_newest_labels_are_found_in_one_sort(spark, daily, tmp_path):
+    labels = LabelTable(daily, str(tmp_path / "labels"))
+    newest = {("aa", None): 1, ("aa", day(1)): 0, ("aa", day(2)): 11, (None, day(2)): 2}
+    revisions = [(*key, n, 0, 0.0, 1, n) for key, last in newest.items() for n in range(last + 1)]
+    twice = table(spark, 2 * revisions, schemas.LABEL_REVISIONS)
+    tables.replace_table(twice, labels.path, ["revision"])
+    assert plan_of(labels.read()).count("Sort [") == 1
+    assert_same_rows(rows(labels.read()), [(*key, n, 0, 0.0, 1) for key, n in newest.items()])
+
+
 def test_a_late_row_revises_only_the_days_around_it(spark, daily, tmp_path):
     labels = LabelTable(daily, str(tmp_path / "labels"))
     daily.replace(daily_table(spark, {"aa": [10] * 60, "bb": [10] * 60}))
