@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ebbtide.concurrency import side_by_side
 from ebbtide.jobs import gold
 from ebbtide.jobs.modelling import ModelStore, TrainingSet, train_and_publish
 from ebbtide.model.boosting import DEFAULT_PARAMS, BoostingParams
@@ -34,13 +35,21 @@ def refresh_dashboard(
 
     Returns the stored overview, which has one row per labelled domain.
     """
-    labelled = stored(drop_future_columns(label_days(daily)))
-    write_dashboard(gold.write_retention(labelled, root), root)
-    store = ModelStore(daily.sparkSession, f"{root}/model", threshold)
-    predictions = train_and_publish(TrainingSet.from_features(labelled), store, params)
-    store.assess(predictions)
+    spark, labelled = daily.sparkSession, stored(drop_future_columns(label_days(daily)))
+    from_labels = [
+        lambda: write_dashboard(gold.write_retention(labelled, root), root),
+        lambda: TrainingSet.from_features(labelled),
+    ]
+    _, data = side_by_side(spark, from_labels)
+    store = ModelStore(spark, f"{root}/model", threshold)
+    predictions = train_and_publish(data, store, params)
     overview = retention.key_overview(
         predictions.withColumnRenamed("domain_code_original", "domain_code"),
         latest=("count_views", "risk_score", "predicted_churn"),
     )
-    return materialize(overview, f"{root}/overview")
+    from_predictions = [
+        lambda: store.assess(predictions),
+        lambda: materialize(overview, f"{root}/overview"),
+    ]
+    _, stored_overview = side_by_side(spark, from_predictions)
+    return stored_overview
