@@ -7,13 +7,13 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
 from ebbtide.jobs.modelling import ModelStore, TrainingSet, score_current
 from ebbtide.model import early_stopping, explain, permutation, tuning
-from ebbtide.model.boosting import BoostingParams, train_gbt
+from ebbtide.model.boosting import BoostingParams, Examples, train_gbt
 from ebbtide.model.early_stopping import RoundScore
 from ebbtide.operators.features import calendar_features, feature_names
 from ebbtide.operators.labels import ChurnRule
@@ -112,6 +112,21 @@ def test_the_estimator_gets_every_row_unaltered(many_rows, monkeypatch):
     assert given == [([a, b], churn, 1 + 2 * churn) for a, b, _, churn in rows(many_rows)]
 
 
+def test_a_fit_keeps_its_sorted_rows_on_disk_until_it_ends(many_rows, monkeypatch):
+    uncached = tuning.prepare_examples(many_rows, TWO_FEATURES.features).fit(TWO_FEATURES)
+    seen, fit = [], Examples.fit
+
+    def watching(examples, *arguments):
+        seen.append((examples.rows, examples.rows.storageLevel))
+        return fit(examples, *arguments)
+
+    monkeypatch.setattr(Examples, "fit", watching)
+    booster = train_gbt(many_rows, TWO_FEATURES)
+    [(examples, during)] = seen
+    assert (during, examples.storageLevel) == (StorageLevel.DISK_ONLY, StorageLevel.NONE)
+    assert_same_rows(rows(booster.score(many_rows)), rows(uncached.score(many_rows)))
+
+
 def test_a_fit_does_not_depend_on_the_cores(many_rows, monkeypatch):
     def scores_with(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
