@@ -7,20 +7,24 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import constant_array
+from ebbtide.model import leaf_masks
 from ebbtide.model.trees import Tree, read_trees
 from ebbtide.operators.features import feature_names
 from ebbtide.operators.labels import looks_ahead
 from ebbtide.operators.splits import DEFAULT_SEED, class_balance
 from ebbtide.sources.scratch import ensure_checkpoint_dir
 
+# Executors then need NumPy and PyArrow, but no copy of this package.
+cloudpickle.register_pickle_by_value(leaf_masks)
+
 # Every tree level is one pass over the rows. Scheduling a task costs about as much as this many.
 TASK_OVERHEAD_ROWS = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -68,27 +72,18 @@ class Booster:
         return sorted(set().union(*(tree.thresholds(position) for tree in self.trees)))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``risk_score``, the probability of churn."""
-        if self.rounds == self.ensemble.getNumTrees:
-            scored = self.ensemble.transform(_assemble(rows, self.features))
-            risk = vector_to_array(F.col("probability"))[1]
-        else:
-            scored = self.with_tree_outputs(rows)
-            risk = 1 / (1 + F.exp(-F.aggregate("tree_outputs", F.lit(0.0), lambda a, b: a + b)))
-        return scored.select(*rows.columns, risk.alias("risk_score"))
-
-    def with_tree_outputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``tree_outputs``, the array of what each tree adds to the row's log-odds."""
-        log_odds = constant_array([tree.log_odds.tolist() for tree in self.trees], "array<double>")
-        routed = self.ensemble.transform(
-            _assemble(rows, self.features), {self.ensemble.leafCol: "_leaves"}
-        )
-        leaves = F.slice(vector_to_array(F.col("_leaves")), 1, self.rounds)
-
-        def output(leaf: Column, tree: Column) -> Column:
-            return log_odds[tree][leaf.cast("int")]
-
-        return routed.select(*rows.columns, F.transform(leaves, output).alias("tree_outputs"))
+        """Add ``risk_score``, the probability of churn, one Arrow batch at a time."""
+        masks = leaf_masks.RoundMasks(self.trees, list(map(self.thresholds, self.features)))
+
+        @F.arrow_udf("double")
+        def log_odds(*features: pa.Array) -> pa.Array:
+            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+            if np.isnan(columns).any():
+                raise ValueError("cannot score a row with a null or NaN feature")
+            return pa.array(masks.log_odds(columns))
+
+        total = log_odds(*(F.col(name).cast("double") for name in self.features))
+        return rows.select(*rows.columns, (1 / (1 + F.exp(-total))).alias("risk_score"))
 
 
 @dataclass(frozen=True)

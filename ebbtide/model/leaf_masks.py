@@ -1,4 +1,4 @@
-"""Scoring a batch of rows many times over: with one feature exchanged, or after every tree.
+"""Scoring a batch of rows: as it is, with one feature exchanged, or after every tree.
 
 A feature's value rules out some leaves of the ensemble, and the values of all features together
 leave one leaf per tree (Lucchese et al. 2015). With a bit per leaf, exchanging a feature exchanges
@@ -58,10 +58,17 @@ class RoundMasks:
         self._cuts = cuts
         self._trees = [LeafMasks([tree], cuts) for tree in trees]
 
+    def log_odds(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The rows' log-odds after the last tree."""
+        return sum(self._tree_log_odds(columns))
+
     def running_log_odds(self, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """The rows' log-odds after the first tree, after the first two, and so on."""
+        return accumulate(self._tree_log_odds(columns))
+
+    def _tree_log_odds(self, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         bands = [np.searchsorted(*feature) for feature in zip(self._cuts, columns, strict=True)]
-        return accumulate(tree.banded_log_odds(bands) for tree in self._trees)
+        return (tree.banded_log_odds(bands) for tree in self._trees)
 
 
 def _band_masks(trees: Sequence, position: int, cuts: np.ndarray) -> np.ndarray:
