@@ -3,12 +3,15 @@
 import math
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from ebbtide.model import leaf_masks
 from ebbtide.model.boosting import BoostingParams, train_gbt
+from ebbtide.model.trees import Tree
 from ebbtide.operators.predictions import apply_threshold
 from ebbtide.sources.scratch import stored
 from tests.support import assert_same_rows, plan_of, rows, table
@@ -41,6 +44,16 @@ def test_scores_equal_those_of_mllib_on_both_sides_of_every_threshold(spark, boo
     assert len({row[-1] for row in found}) == len({row[-1] for row in expected})
 
 
+@pytest.mark.parametrize("leaves", [1, 8, 9, 64, 65, 136])
+def test_a_tree_has_masks_only_for_the_features_that_it_tests(leaves):
+    edges = np.r_[-np.inf, np.arange(leaves - 1), np.inf][:, None]
+    values, ones = np.arange(leaves) + 0.5, np.ones((leaves, 1), int)
+    tree, cuts = Tree(values, ones, edges[:-1], edges[1:], ones), [[3.0], edges[1:-1, 0]]
+    assert {tuple(masks) for masks, _ in leaf_masks._words(tree, cuts)} == {(1,)}
+    found = leaf_masks.RoundMasks([tree], cuts).log_odds([values, np.arange(leaves)])
+    assert found.tolist() == values.tolist()
+
+
 def test_rows_are_scored_once_and_in_batches(booster, labelled):
     plan = plan_of(apply_threshold(booster.score(labelled)))
     assert plan.count("ArrowEvalPython") == plan.count("log_odds(") == 1
