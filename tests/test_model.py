@@ -19,6 +19,7 @@ from ebbtide.operators.features import calendar_features, feature_names
 from ebbtide.operators.labels import ChurnRule
 from ebbtide.operators.predictions import prediction_table
 from ebbtide.sources.scratch import stored
+from tests.large_fits import use_cells
 from tests.support import (
     assert_same_rows,
     brute_ap,
@@ -315,6 +316,14 @@ def test_the_newest_saved_model_scores_the_latest_days(spark, model, daily, tmp_
     assert rows(current.where("domain_code = 'gap'"))[0][1:4] == (day(3), 6, 4.5)
 
 
+def test_a_model_from_cells_scores_alike_once_saved(spark, data, daily, tmp_path, monkeypatch):
+    params, store = replace(SMALL, rounds=2), ModelStore(spark, str(tmp_path))
+    expected = rows(data.fit(params).score_latest(daily))
+    use_cells(monkeypatch)
+    store.save(data.fit(params))
+    assert_same_rows(rows(store.load().score_latest(daily)), expected)
+
+
 def test_predictions_restore_code_and_date(model, data):
     scored = model.booster.score(data.matrix)
     direct = prediction_table(scored, model.dictionary)
