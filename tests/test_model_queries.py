@@ -13,6 +13,7 @@ from ebbtide.operators.features import feature_names
 from ebbtide.plans import churn_sql, modelling
 from ebbtide.plans.inputs import daily_counts
 from ebbtide.plans.preparation_sql import MODEL_INPUT_MATRIX, TIME_SPLIT
+from tests.large_fits import use_cells
 from tests.support import assert_matches_sql, brute_ap, brute_auc, plan_of, rows, run_sql
 
 FEW_TREES = BoostingParams(rounds=3)
@@ -63,6 +64,16 @@ def test_only_the_test_period_is_scored_as_holdout(spark, sample_dir, tmp_path):
     ]
 
 
+def test_holdout_scores_are_the_same_from_cells(spark, sample_dir, monkeypatch):
+    def scores():
+        scored = rows(modelling.holdout_scores(spark, sample_dir, FEW_TREES), *LABEL, "risk_score")
+        return {row[:3]: row[3] for row in scored}
+
+    expected = scores()
+    use_cells(monkeypatch)
+    assert scores() == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_whole_run_publishes_predictions_and_reports(spark, sample_dir, labels, tmp_path):
     explanation = modelling.tuned_model_explanation(spark, sample_dir, FEW_TREES, str(tmp_path))
     predictions = spark.read.parquet(f"{tmp_path}/predictions")
